@@ -2,14 +2,15 @@
 
 A log line (log_id) may be loaded several times: exact repeats and later
 corrections. The *current* row of a line is its version with the latest
-`loaded_at`. It is chosen with one hash aggregation on log_id whose partial
-(map-side) phase already collapses repeats, so a line loaded many times cannot
-overload a single task.
+`loaded_at`. It is picked with one hash shuffle on log_id and a sorted
+`row_number` window; Spark also inserts a map-side group limit, so each task
+ships at most one version per line. Catalyst prunes the columns a report does
+not use below the window, so narrow reports shuffle narrow rows.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from yieldcast.functions import rules
@@ -17,24 +18,19 @@ from yieldcast.functions.rounding import as_decimal
 from yieldcast.sources.tables import LOG_COLUMNS
 
 
-def latest_version(df: DataFrame, key: str, order: str, columns: list[str] | None = None) -> DataFrame:
+def latest_version(df: DataFrame, key: str, order: str) -> DataFrame:
     """One row per `key`: the row with the greatest `order` value.
 
-    Rows equal in (key, order) must be identical; exact repeats count once.
-    Uses `max_by` over a struct in a grouped aggregation, which Spark combines
-    map-side before the shuffle.
+    Rows equal in (key, order) must be identical, so exact repeats count once
+    whichever copy wins.
     """
-    cols = columns or df.columns
-    payload = [c for c in cols if c != key]
-    picked = df.groupBy(key).agg(
-        F.max_by(F.struct(*[F.col(c) for c in payload]), F.col(order)).alias("_row")
-    )
-    return picked.select(F.col(key), *[F.col("_row")[c].alias(c) for c in payload]).select(*cols)
+    w = Window.partitionBy(key).orderBy(F.col(order).desc())
+    return df.withColumn("_version", F.row_number().over(w)).filter(F.col("_version") == 1).drop("_version")
 
 
 def current_rows(log: DataFrame) -> DataFrame:
     """The current version of every log line, with the 13 stored columns."""
-    return latest_version(log.select(*LOG_COLUMNS), "log_id", "loaded_at", LOG_COLUMNS)
+    return latest_version(log.select(*LOG_COLUMNS), "log_id", "loaded_at")
 
 
 def with_ivt_flag(
@@ -44,9 +40,11 @@ def with_ivt_flag(
     return log.withColumn("is_ivt_flag", rules.ivt_flag(max_ctr, max_velocity))
 
 
-def flagged_current(log: DataFrame) -> DataFrame:
+def flagged_current(
+    log: DataFrame, max_ctr: float = rules.MAX_CTR, max_velocity: float = rules.MAX_VELOCITY
+) -> DataFrame:
     """Current rows with `is_ivt_flag`."""
-    return with_ivt_flag(current_rows(log))
+    return with_ivt_flag(current_rows(log), max_ctr, max_velocity)
 
 
 def flag_invalid_traffic(
@@ -65,28 +63,33 @@ def flag_invalid_traffic(
     )
 
 
-def valid_traffic(log: DataFrame) -> DataFrame:
+def valid_traffic(
+    log: DataFrame, max_ctr: float = rules.MAX_CTR, max_velocity: float = rules.MAX_VELOCITY
+) -> DataFrame:
     """Current lines that no rule flags; a flagged line is dropped whole."""
-    return current_rows(log).filter(~rules.is_flagged())
+    return current_rows(log).filter(~rules.is_flagged(max_ctr, max_velocity))
 
 
 def campaign_window(log: DataFrame, start: str, end: str) -> DataFrame:
     """Valid current lines whose delivery week lies in [start, end].
 
-    The window predicate is applied before the dedup so that Parquet can skip
-    row groups: every version of a line shares its week_start.
+    The window predicate is applied before the dedup: every version of a line
+    shares its week_start, so this is exact, and Parquet skips row groups (or
+    whole week partitions of a stored log) outside the window.
     """
     windowed = log.filter(F.col("week_start").between(F.to_date(F.lit(start)), F.to_date(F.lit(end))))
     return valid_traffic(windowed)
 
 
 def delivery_metrics(log: DataFrame) -> DataFrame:
-    """Computed revenue and sell-through beside each current line's reported values."""
+    """Computed revenue and sell-through beside each current line's reported values.
+
+    expected revenue = served / 1000 × CPM on the exact decimal value, rounded
+    to 2 dp half to even; computed sell-through = served / available.
+    """
     cur = current_rows(log)
     served = F.col("impressions_served")
-    expected = F.bround(
-        served.cast("decimal(30,0)") * as_decimal("cpm_inr") / F.lit(1000), 2
-    ).cast("double")
+    expected = F.bround(served.cast("decimal(20,0)") * as_decimal("cpm_inr") / F.lit(1000), 2)
     computed_str = F.try_divide(served.cast("double"), F.col("impressions_available").cast("double"))
     return cur.select(
         "log_id",
@@ -97,20 +100,19 @@ def delivery_metrics(log: DataFrame) -> DataFrame:
         "revenue_inr",
         "cpm_inr",
         "sell_through_rate",
-        expected.alias("expected_revenue_inr"),
+        expected.cast("double").alias("expected_revenue_inr"),
         F.when(F.col("impressions_available") != 0, computed_str).alias("computed_sell_through"),
-    ).withColumn(
-        "revenue_gap_inr",
-        (as_decimal("revenue_inr") - F.col("expected_revenue_inr").cast("decimal(30,8)")).cast("double"),
+        (as_decimal("revenue_inr") - expected).cast("double").alias("revenue_gap_inr"),
     )
 
 
 def sample_rows(log: DataFrame, n: int = 400, seed: int = 42) -> DataFrame:
     """A repeatable sample of exactly min(n, valid lines) valid lines, without replacement.
 
-    Each line gets a hash of (seed, log_id); the n smallest win. Spark plans
-    this as a top-k (TakeOrderedAndProject): every task keeps only its own n
-    best rows, so the sample never needs a global sort.
+    Each line gets a hash of (seed, log_id); the n smallest win, ties broken by
+    log_id. Spark plans this as a top-k (TakeOrderedAndProject): every task
+    keeps only its own n best rows, so the sample needs no global sort and its
+    result does not depend on partitioning or input order.
     """
     valid = valid_traffic(log)
     key = F.xxhash64(F.lit(seed), F.col("log_id"))
