@@ -41,13 +41,24 @@ def calendar_week(first_week: str, step: Column) -> Column:
 def supply_forecast(
     log: DataFrame,
     keys: Sequence[str] = (),
-    weights: tuple[float, float, float] = DEFAULT_WEIGHTS,
+    weights: tuple[float, float, float] | str = DEFAULT_WEIGHTS,
     horizon: int = fc.HORIZON,
 ) -> DataFrame:
-    """raw_forecast per (keys, step) from Holt-Winters with fixed weights."""
+    """raw_forecast per (keys, step) from Holt-Winters.
+
+    `weights` fixes (alpha, beta, gamma); "grid" and "estimated" fit them per
+    series instead (grid search, or least squares with a fitted start state).
+    """
     series = fc.weekly_series(weekly_history(log, keys), keys)
-    state = fc.holt_winters_smooth(series, keys, *weights)
-    return fc.holt_winters_forecast(state, keys, horizon).withColumnRenamed("forecast", "raw_forecast")
+    if weights == "grid":
+        state = fc.holt_winters_grid_fit(series, keys)
+    elif weights == "estimated":
+        state = fc.holt_winters_estimated_fit(series, keys)
+    else:
+        state = fc.holt_winters_smooth(series, keys, *weights)
+    return fc.holt_winters_forecast(state, keys, horizon).select(
+        *keys, "step", F.col("forecast").alias("raw_forecast")
+    )
 
 
 def event_uplift(forecast: DataFrame, multipliers: DataFrame, horizon: int = fc.HORIZON) -> DataFrame:
@@ -130,7 +141,7 @@ def net_availability(
     log: DataFrame,
     deals: DataFrame,
     multipliers: DataFrame,
-    weights: tuple[float, float, float] = DEFAULT_WEIGHTS,
+    weights: tuple[float, float, float] | str = DEFAULT_WEIGHTS,
     first_week: str = DEFAULT_FIRST_WEEK,
     buffer: float = DEFAULT_BUFFER,
     horizon: int = fc.HORIZON,
@@ -167,7 +178,7 @@ def cell_plan_exact(
     log: DataFrame,
     deals: DataFrame,
     multipliers: DataFrame,
-    weights: tuple[float, float, float] = DEFAULT_WEIGHTS,
+    weights: tuple[float, float, float] | str = DEFAULT_WEIGHTS,
     first_week: str = DEFAULT_FIRST_WEEK,
     buffer: float = DEFAULT_BUFFER,
     horizon: int = fc.HORIZON,
@@ -196,7 +207,7 @@ def cell_net_availability(
     log: DataFrame,
     deals: DataFrame,
     multipliers: DataFrame,
-    weights: tuple[float, float, float] = DEFAULT_WEIGHTS,
+    weights: tuple[float, float, float] | str = DEFAULT_WEIGHTS,
     first_week: str = DEFAULT_FIRST_WEEK,
     buffer: float = DEFAULT_BUFFER,
     horizon: int = fc.HORIZON,
@@ -293,7 +304,7 @@ def deal_feasibility(
     log: DataFrame,
     deals: DataFrame,
     multipliers: DataFrame,
-    weights: tuple[float, float, float] = DEFAULT_WEIGHTS,
+    weights: tuple[float, float, float] | str = DEFAULT_WEIGHTS,
     first_week: str = DEFAULT_FIRST_WEEK,
     buffer: float = DEFAULT_BUFFER,
     horizon: int = fc.HORIZON,
