@@ -26,6 +26,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from yieldcast.session import ship_package
+
 PERIOD = 4
 HORIZON = 6
 # Relative tolerance under which two grid candidates' errors count as equal.
@@ -280,6 +282,7 @@ def holt_winters_estimated_fit(series: DataFrame, keys: Sequence[str]) -> DataFr
     is one row holding one short array, so no task ever receives more than one
     series at a time.
     """
+    ship_package(series.sparkSession)
     schema = estimated_fit_schema([series.schema[k] for k in keys])
     key_list = list(keys)
 

@@ -47,14 +47,14 @@ def presales_report(
     bands = R.sell_through_bands(log)
     weekly = history.join(bands, "week_start", "left")
     kpis = R.sell_through_kpis(log)
-    cells = R.segment_analysis(log)
-    match = B.rfp_match(log, deals).select(*R.CELL, "rfp_match", "tier")
-    estimate = B.segment_revenue_estimate(log).select(*R.CELL, "estimated_revenue_inr")
+    estimate = B.segment_revenue_estimate(log)
+    match = B.rfp_match(log, deals).select(
+        F.col("user_segment").alias("_seg"), F.col("device_type").alias("_dev"), "rfp_match", "tier"
+    )
+    same_cell = F.col("user_segment").eqNullSafe(F.col("_seg")) & F.col("device_type").eqNullSafe(F.col("_dev"))
     audience = (
-        cells.join(match, [cells[c].eqNullSafe(match[c]) for c in R.CELL], "left")
-        .drop(*[match[c] for c in R.CELL])
-        .join(estimate, [cells[c].eqNullSafe(estimate[c]) for c in R.CELL], "left")
-        .drop(*[estimate[c] for c in R.CELL])
+        estimate.join(match, same_cell, "left")
+        .drop("_seg", "_dev")
         .withColumns({"segment_label": B.label("user_segment"), "device_label": B.label("device_type")})
     )
     benchmarks = R.pricing_benchmarks(history)

@@ -32,14 +32,22 @@ from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 from yieldcast.functions import rules
 from yieldcast.functions.rounding import as_decimal
 from yieldcast.sources.ingest import committed_versions, read_latest
+from yieldcast.session import ship_package
 from yieldcast.sources.tables import LOG_COLUMNS, LOG_SCHEMA
 
 
 def read_log_stream(spark: SparkSession, source: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """The delivery log at `source` (Parquet files) as a stream."""
+    """The delivery log at `source` as a stream: a folder (or glob) of Parquet
+    files, or a single Parquet file, which is watched inside its folder."""
     reader = spark.readStream.schema(LOG_SCHEMA)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(source)
+    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if fs.isFile(p):
+        reader = reader.option("pathGlobFilter", p.getName())
+        source = p.getParent().toString()
     return reader.parquet(source)
 
 
@@ -128,6 +136,7 @@ def _newest_version(
 
 def line_changes(stream: DataFrame) -> DataFrame:
     """Signed changes of each line's current version (see the module notes)."""
+    ship_package(stream.sparkSession)
     prepared = stream.select(
         "log_id",
         "loaded_at",
