@@ -417,12 +417,10 @@ def log_stream_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_ivt_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
     out = work_dir(spark, "ivt-monitor")
-    return log_stream.stream_ivt_monitor(spark, table_path(data_dir, "inventory_log"), f"{out}/result", f"{out}/checkpoint")
+    return log_stream.stream_ivt_monitor(spark, table_path(data_dir, "inventory_log"), out)
 
 
 def stream_weekly_supply(spark: SparkSession, data_dir: str) -> DataFrame:
     out = work_dir(spark, "weekly-supply")
-    return log_stream.stream_weekly_supply(
-        spark, table_path(data_dir, "inventory_log"), f"{out}/result", f"{out}/checkpoint"
-    )
+    return log_stream.stream_weekly_supply(spark, table_path(data_dir, "inventory_log"), out)
 

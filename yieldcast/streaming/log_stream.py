@@ -6,33 +6,30 @@
   anti-joined with the rows already in the sink; the join carries week_start,
   so only the batch's week partitions of the sink are read. A replayed batch
   therefore writes nothing twice.
-* `line_changes` keeps, per log_id, the version with the latest loaded_at in
-  the streaming state store (`applyInPandasWithState`). When a newer version
-  arrives it emits the old version with sign −1 and the new one with +1, so
-  downstream sums can be corrected incrementally; repeats and older versions
-  emit nothing.
+* `batch_changes` turns each micro-batch into signed changes of the lines'
+  current versions: a version later than the line's current one yields the
+  old version with sign −1 and itself with +1; repeats and older versions
+  yield nothing. The accepted versions form the job's state, a Parquet table
+  partitioned by micro-batch id, so everything runs as JVM-side joins and
+  aggregates; only earlier batches' partitions are read as state.
 * `stream_ivt_monitor` and `stream_weekly_supply` fold those signed changes
   into small result tables (week × ad unit, or week). Each micro-batch writes
   a new complete version of the result derived from the previous version, so
   a replayed batch rewrites the same version with the same rows.
 
-Progress and state live under the given checkpoint folder, which must be on
+Progress, state and results live under the given folders, which must be on
 a shared file system on a cluster.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from yieldcast.functions import rules
 from yieldcast.functions.rounding import as_decimal
 from yieldcast.sources.ingest import committed_versions, read_latest
-from yieldcast.session import ship_package
+from yieldcast.operators.traffic import latest_version
 from yieldcast.sources.tables import LOG_COLUMNS, LOG_SCHEMA
 
 
@@ -82,7 +79,7 @@ def stream_flagged_log(
     return spark.read.parquet(sink).select(*LOG_COLUMNS, "is_ivt_flag")
 
 
-# Columns carried for each line version through the state store.
+# Columns carried for each accepted line version.
 _CHANGE_COLUMNS = [
     "log_id",
     "loaded_at",
@@ -93,70 +90,52 @@ _CHANGE_COLUMNS = [
     "impressions_served",
     "revenue_inr",
 ]
-_STATE_SCHEMA = (
-    "loaded_at timestamp_ntz, week_start date, ad_unit string, flagged int, "
-    "impressions_available long, impressions_served long, revenue_inr double"
-)
-_CHANGE_SCHEMA = (
-    "log_id long, sign int, week_start date, ad_unit string, flagged int, "
-    "impressions_available long, impressions_served long, revenue_inr double"
-)
-
-
-def _newest_version(
-    key: tuple, pdfs: Iterator[pd.DataFrame], state: GroupState
-) -> Iterator[pd.DataFrame]:
-    """Per log_id: emit (−old, +new) when a later version than the stored one arrives."""
-    batch = pd.concat(list(pdfs), ignore_index=True)
-    newest = batch.loc[batch["loaded_at"].idxmax()]
-    old = state.get if state.exists else None
-    if old is not None and not (newest["loaded_at"] > pd.Timestamp(old[0])):
-        return
-    fields = ["week_start", "ad_unit", "flagged", "impressions_available", "impressions_served", "revenue_inr"]
-    rows = []
-    if old is not None:
-        rows.append({"log_id": key[0], "sign": -1, **dict(zip(fields, old[1:]))})
-    rows.append({"log_id": key[0], "sign": 1, **{f: newest[f] for f in fields}})
-    state.update(
-        (
-            newest["loaded_at"].to_pydatetime(),
-            newest["week_start"],
-            newest["ad_unit"],
-            int(newest["flagged"]),
-            None if pd.isna(newest["impressions_available"]) else int(newest["impressions_available"]),
-            None if pd.isna(newest["impressions_served"]) else int(newest["impressions_served"]),
-            None if pd.isna(newest["revenue_inr"]) else float(newest["revenue_inr"]),
+
+
+def batch_changes(spark: SparkSession, batch: DataFrame, batch_id: int, store: str) -> DataFrame:
+    """Signed changes of each line's current version caused by one micro-batch.
+
+    `store` holds every version that became current, partitioned by the
+    micro-batch that accepted it. A batch row becomes current when it is the
+    newest version of its line in the batch and later than the line's current
+    version from earlier batches; it then yields the old version with sign −1
+    (if any) and itself with +1. Older versions and exact repeats yield
+    nothing. The batch's accepted versions are written to its own partition
+    with overwrite, and earlier state is read from earlier partitions only, so
+    replaying a batch gives the same changes.
+    """
+    rows = batch.select(*[rules.ivt_flag().alias(c) if c == "flagged" else F.col(c) for c in _CHANGE_COLUMNS])
+    newest = latest_version(rows, "log_id", "loaded_at")
+    earlier = None
+    if _path_exists(spark, store):
+        stored = spark.read.parquet(store)
+        earlier = stored.filter(F.col("batch_id") < batch_id).drop("batch_id")
+    if earlier is None:
+        accepted = newest
+        retracted = None
+    else:
+        prior = latest_version(earlier.join(newest.select("log_id"), "log_id", "left_semi"), "log_id", "loaded_at")
+        prior_time = prior.select("log_id", F.col("loaded_at").alias("_prior_loaded_at"))
+        accepted = (
+            newest.join(prior_time, "log_id", "left")
+            .filter(F.col("_prior_loaded_at").isNull() | (F.col("loaded_at") > F.col("_prior_loaded_at")))
+            .drop("_prior_loaded_at")
         )
-    )
-    out = pd.DataFrame(rows)
-    for c in ("impressions_available", "impressions_served"):
-        out[c] = out[c].astype("Int64")
-    yield out
-
-
-def line_changes(stream: DataFrame) -> DataFrame:
-    """Signed changes of each line's current version (see the module notes)."""
-    ship_package(stream.sparkSession)
-    prepared = stream.select(
-        "log_id",
-        "loaded_at",
-        "week_start",
-        "ad_unit",
-        rules.ivt_flag().alias("flagged"),
-        "impressions_available",
-        "impressions_served",
-        "revenue_inr",
-    )
-    return prepared.groupBy("log_id").applyInPandasWithState(
-        _newest_version, _CHANGE_SCHEMA, _STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout
-    )
+        retracted = prior.join(accepted.select("log_id"), "log_id", "left_semi")
+    accepted.write.mode("overwrite").parquet(f"{store}/batch_id={batch_id}")
+    accepted = spark.read.parquet(f"{store}/batch_id={batch_id}")
+    changes = accepted.withColumn("sign", F.lit(1))
+    if retracted is not None:
+        changes = changes.unionByName(retracted.withColumn("sign", F.lit(-1)))
+    return changes
 
 
-def _versioned_fold(spark: SparkSession, root: str, fold) -> callable:
-    """foreachBatch handler writing result version `batch_id` from the newest
-    complete version before it plus the batch's changes."""
+def _change_handler(spark: SparkSession, store: str, root: str, fold):
+    """foreachBatch handler: the batch's changes folded into result version
+    `batch_id`, built from the newest complete version before it."""
 
-    def handle(changes: DataFrame, batch_id: int) -> None:
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        changes = batch_changes(spark, batch, batch_id, store)
         earlier = [v for v in committed_versions(spark, root) if v < batch_id]
         base = spark.read.parquet(f"{root}/v={earlier[-1]:08d}") if earlier else None
         fold(base, changes).write.mode("overwrite").parquet(f"{root}/v={batch_id:08d}")
@@ -164,12 +143,11 @@ def _versioned_fold(spark: SparkSession, root: str, fold) -> callable:
     return handle
 
 
-def _run_changes(spark: SparkSession, source: str, checkpoint: str, handler, max_files_per_trigger: int | None):
+def _run_changes(spark: SparkSession, source: str, work: str, fold, max_files_per_trigger: int | None) -> None:
     query = (
-        line_changes(read_log_stream(spark, source, max_files_per_trigger))
-        .writeStream.outputMode("append")
-        .foreachBatch(handler)
-        .option("checkpointLocation", checkpoint)
+        read_log_stream(spark, source, max_files_per_trigger)
+        .writeStream.foreachBatch(_change_handler(spark, f"{work}/accepted", f"{work}/result", fold))
+        .option("checkpointLocation", f"{work}/checkpoint")
         .trigger(availableNow=True)
         .start()
     )
@@ -195,12 +173,13 @@ def _fold_ivt(base: DataFrame | None, changes: DataFrame) -> DataFrame:
 
 
 def stream_ivt_monitor(
-    spark: SparkSession, source: str, result_root: str, checkpoint: str, max_files_per_trigger: int | None = None
+    spark: SparkSession, source: str, work: str, max_files_per_trigger: int | None = None
 ) -> DataFrame:
     """Invalid traffic per (week, ad unit) over current line versions, kept
-    current as lines and corrections stream in. Returns the latest result."""
-    _run_changes(spark, source, checkpoint, _versioned_fold(spark, result_root, _fold_ivt), max_files_per_trigger)
-    latest = read_latest(spark, result_root)
+    current as lines and corrections stream in; progress, state and result
+    versions live under `work`. Returns the latest result."""
+    _run_changes(spark, source, work, _fold_ivt, max_files_per_trigger)
+    latest = read_latest(spark, f"{work}/result")
     return latest.select(
         "week_start",
         "ad_unit",
@@ -229,12 +208,13 @@ def _fold_supply(base: DataFrame | None, changes: DataFrame) -> DataFrame:
 
 
 def stream_weekly_supply(
-    spark: SparkSession, source: str, result_root: str, checkpoint: str, max_files_per_trigger: int | None = None
+    spark: SparkSession, source: str, work: str, max_files_per_trigger: int | None = None
 ) -> DataFrame:
     """Weekly supply, sales and revenue of valid current lines, kept current as
-    lines and corrections stream in. Returns the latest result."""
-    _run_changes(spark, source, checkpoint, _versioned_fold(spark, result_root, _fold_supply), max_files_per_trigger)
-    latest = read_latest(spark, result_root)
+    lines and corrections stream in; progress, state and result versions live
+    under `work`. Returns the latest result."""
+    _run_changes(spark, source, work, _fold_supply, max_files_per_trigger)
+    latest = read_latest(spark, f"{work}/result")
     return latest.filter(F.col("valid_lines") > 0).select(
         "week_start",
         F.col("avail").cast("long").alias("avail"),
