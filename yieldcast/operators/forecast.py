@@ -38,17 +38,20 @@ def weekly_series(history: DataFrame, keys: Sequence[str] = (), value: str = "av
     """One row per key: `y`, the weekly values from the key's first week to the
     last week of the whole table, 0.0 for weeks without rows, and `n_weeks`.
 
-    A missing week would otherwise shift the season. The table's last week is a
-    scalar subquery, evaluated once.
+    A missing week would otherwise shift the season. The table's last week is
+    a window maximum over the per-key rows, one row per series.
     """
-    last_week = history.agg(F.max("week_start")).scalar()
     per_key = history.groupBy(*keys).agg(
         F.min("week_start").alias("_first"),
+        F.max("week_start").alias("_last"),
         F.map_from_entries(F.collect_list(F.struct("week_start", F.col(value).cast("double")))).alias("_m"),
     )
-    per_key = per_key.withColumn("_weeks", F.sequence(F.col("_first"), last_week, F.expr("INTERVAL 7 DAYS")))
+    per_key = per_key.withColumn("_table_last", F.max("_last").over(Window.partitionBy()))
+    per_key = per_key.withColumn(
+        "_weeks", F.sequence(F.col("_first"), F.col("_table_last"), F.expr("INTERVAL 7 DAYS"))
+    ).withColumn("n_weeks", F.size("_weeks").cast("long"))
     y = F.transform(F.col("_weeks"), lambda d: F.coalesce(F.col("_m")[d], F.lit(0.0)))
-    return per_key.select(*keys, y.alias("y")).withColumn("n_weeks", F.size("y").cast("long"))
+    return per_key.select(*keys, y.alias("y"), "n_weeks")
 
 
 def _fold(y: Column, alpha: Column, beta: Column, gamma: Column) -> Column:
@@ -104,7 +107,8 @@ def holt_winters_smooth(
     """
     ok = F.col("n_weeks") >= 2 * PERIOD
     state = _fold(F.col("y"), F.lit(float(alpha)), F.lit(float(beta)), F.lit(float(gamma)))
-    return series.select(*keys, "n_weeks", *_state_columns(F.when(ok, state), ok))
+    folded = series.withColumn("_st", F.when(ok, state))
+    return folded.select(*keys, "n_weeks", *_state_columns(F.col("_st"), ok))
 
 
 def weight_grid(df: DataFrame, steps: int = 10) -> DataFrame:
@@ -135,24 +139,21 @@ def holt_winters_grid_fit(series: DataFrame, keys: Sequence[str], steps: int = 1
     for the 0.1 grid), independent of the data volume.
     """
     ok = F.col("n_weeks") >= 2 * PERIOD
-    cand = weight_grid(series.filter(ok), steps)
-    cand = cand.withColumn("_st", _fold(F.col("y"), F.col("alpha"), F.col("beta"), F.col("gamma"))).select(
-        *keys, "alpha", "beta", "gamma", "_st"
-    )
+    cand = weight_grid(series, steps)
+    cand = cand.withColumn("_st", F.when(ok, _fold(F.col("y"), F.col("alpha"), F.col("beta"), F.col("gamma"))))
+    cand = cand.select(*keys, "alpha", "beta", "gamma", "_st")
     per_series = Window.partitionBy(*keys)
     cand = cand.withColumn("_min", F.min(F.col("_st.sse")).over(per_series))
     near = F.abs(F.col("_st.sse") - F.col("_min")) <= F.lit(SSE_TIE_TOLERANCE) * F.abs(F.col("_min"))
-    best = cand.filter(near).withColumn(
+    best = cand.filter(near | F.col("_min").isNull()).withColumn(
         "_rank", F.row_number().over(per_series.orderBy("alpha", "beta", "gamma"))
     ).filter(F.col("_rank") == 1)
-    fitted = best.select(*keys, "alpha", "beta", "gamma", *_state_columns(F.col("_st"), F.lit(True)))
-    short = series.filter(~ok).select(
+    fitted = F.col("_st").isNotNull()
+    return best.select(
         *keys,
-        *[F.lit(None).cast("double").alias(c) for c in ("alpha", "beta", "gamma", "level", "trend")],
-        F.lit(None).cast("array<double>").alias("season"),
-        F.lit(None).cast("double").alias("sse"),
+        *[F.when(fitted, F.col(w)).alias(w) for w in ("alpha", "beta", "gamma")],
+        *_state_columns(F.col("_st"), fitted),
     )
-    return fitted.unionByName(short)
 
 
 def holt_winters_forecast(state: DataFrame, keys: Sequence[str], horizon: int = HORIZON) -> DataFrame:

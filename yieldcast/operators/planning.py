@@ -243,16 +243,15 @@ def deal_scenarios(summary: DataFrame, benchmarks: DataFrame, scenarios: DataFra
     100 × (pmp − open) / open. The one-row inputs enter as scalar subqueries.
     """
     n = summary.select(F.col("committable_total").cast("double")).scalar()
-    s = benchmarks.select("hist_avg_sell_through").scalar()
-    p = benchmarks.select("hist_avg_cpm").scalar()
-    floor = benchmarks.select("pmp_floor_cpm").scalar()
-    fill = F.col("fill_rate").cast("double")
-    base = scenarios.select(
+    bench = benchmarks.select(F.struct("hist_avg_sell_through", "hist_avg_cpm", "pmp_floor_cpm")).scalar()
+    # Each one-row input enters once, as a column, before it is used twice.
+    inputs = scenarios.select("scenario", F.col("fill_rate").cast("double").alias("fill_rate"), n.alias("_n"), bench.alias("_b"))
+    base = inputs.select(
         "scenario",
-        fill.alias("fill_rate"),
-        (n * s * p / F.lit(1000.0)).alias("_open"),
-        (n * fill * floor / F.lit(1000.0)).alias("_pmp"),
-        floor.alias("_floor"),
+        "fill_rate",
+        (F.col("_n") * F.col("_b.hist_avg_sell_through") * F.col("_b.hist_avg_cpm") / F.lit(1000.0)).alias("_open"),
+        (F.col("_n") * F.col("fill_rate") * F.col("_b.pmp_floor_cpm") / F.lit(1000.0)).alias("_pmp"),
+        F.col("_b.pmp_floor_cpm").alias("_floor"),
     )
     uplift = F.try_divide(F.lit(100.0) * (F.col("_pmp") - F.col("_open")), F.col("_open"))
     uplift = F.when(F.col("_open") != 0, uplift)

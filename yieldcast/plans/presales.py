@@ -112,15 +112,50 @@ def run_presales_report(
     first_week: str = P.DEFAULT_FIRST_WEEK,
 ) -> DataFrame:
     """Write the four sections under `out_dir` and return the headline row,
-    computed from the written tables."""
+    computed from the written tables.
+
+    Sections are written in dependency order and later ones are built from
+    the stored earlier ones (plan → summary → scenarios → verdicts; history →
+    benchmarks), so no section recomputes another.
+    """
     spark = log.sparkSession
     current = shared_current_log(log)
+    out = out_dir.rstrip("/")
+
+    def store(name: str, df: DataFrame) -> DataFrame:
+        table_sink(df, f"{out}/{name}")
+        return spark.read.parquet(f"{out}/{name}")
+
     try:
-        paths = write_tables(presales_report(current, deals, multipliers, scenarios, weights, first_week), out_dir)
+        plan = store("forecast_plan", P.net_availability(current, deals, multipliers, weights, first_week))
+        history = store("weekly_history", R.weekly_history(current))
+        bands = R.sell_through_bands(current)
+        store("sell_through_weekly", history.join(bands, "week_start", "left"))
+        kpis = store("sell_through_kpis", R.sell_through_kpis(current))
+        estimate = B.segment_revenue_estimate(current)
+        match = B.rfp_match(current, deals).select(
+            F.col("user_segment").alias("_seg"), F.col("device_type").alias("_dev"), "rfp_match", "tier"
+        )
+        same_cell = F.col("user_segment").eqNullSafe(F.col("_seg")) & F.col("device_type").eqNullSafe(F.col("_dev"))
+        store(
+            "audience",
+            estimate.join(match, same_cell, "left")
+            .drop("_seg", "_dev")
+            .withColumns({"segment_label": B.label("user_segment"), "device_label": B.label("device_type")}),
+        )
     finally:
         current.unpersist()
-    stored = {name: spark.read.parquet(path) for name, path in paths.items()}
-    return report_headlines(stored)
+    summary = store("forecast_summary", P.campaign_summary(plan))
+    bench = store("pricing_benchmarks", R.pricing_benchmarks(history))
+    deal_rows = store("deal_scenarios", P.deal_scenarios(summary, bench, scenarios))
+    store("deal_verdict", P.deal_verdict(deal_rows))
+    report = {
+        "forecast_summary": summary,
+        "sell_through_kpis": kpis,
+        "pricing_benchmarks": bench,
+        "deal_scenarios": deal_rows,
+    }
+    return report_headlines(report)
 
 
 def run_forecast_job(

@@ -137,7 +137,15 @@ def csv_sink(df: DataFrame, path: str) -> None:
 
 
 def table_sink(df: DataFrame, path: str, partition_by: tuple[str, ...] | list[str] = ()) -> None:
-    """Create or replace a stored Parquet table, optionally partitioned."""
+    """Create or replace a stored Parquet table, optionally partitioned.
+
+    A partitioned write is first rebalanced on the partition columns: adaptive
+    execution then sends each partition value to few tasks and splits a large
+    one into advisory-sized pieces, so the table gets a few large files per
+    value rather than one small file per task and value.
+    """
+    if partition_by:
+        df = df.hint("rebalance", *partition_by)
     writer = df.write.mode("overwrite")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
