@@ -269,7 +269,7 @@ def _site_plan(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def net_availability(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _site_plan(spark, data_dir).drop("step")
+    return _site_plan(spark, data_dir)
 
 
 def cell_net_availability(spark: SparkSession, data_dir: str) -> DataFrame:
