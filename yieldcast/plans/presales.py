@@ -221,19 +221,41 @@ def run_chart_datasets(
     multipliers: DataFrame,
     scenarios: DataFrame,
     out_dir: str,
+    weights: tuple[float, float, float] | str = P.DEFAULT_WEIGHTS,
+    first_week: str = P.DEFAULT_FIRST_WEEK,
 ) -> DataFrame:
-    """Write every chart dataset under `out_dir`; returns (dataset, rows) read back."""
+    """Write every chart dataset under `out_dir`; returns (dataset, rows) read back.
+
+    The plan is written first and the forecast and deal charts are built
+    from the stored plan, so it is computed once.
+    """
     spark = log.sparkSession
+    out = out_dir.rstrip("/")
     current = shared_current_log(log)
     try:
-        paths = write_tables(chart_datasets(current, deals, multipliers, scenarios), out_dir)
+        table_sink(P.net_availability(current, deals, multipliers, weights, first_week), f"{out}/_plan")
+        plan = spark.read.parquet(f"{out}/_plan")
+        history = R.weekly_history(current)
+        scen = P.deal_scenarios(P.campaign_summary(plan), R.pricing_benchmarks(history), scenarios)
+        tables = {
+            "trend": R.sell_through_trend(current),
+            "elasticity_sample": T.sample_rows(current).select("log_id", "cpm_inr", "sell_through_rate"),
+            "elasticity_fit": R.price_elasticity(current),
+            "elasticity_line": R.elasticity_trend_line(current),
+            "forecast_vs_commitments": P.forecast_vs_commitments(plan),
+            "deal_comparison": P.deal_comparison(scen),
+            "cpm_matrix": R.cpm_pivot(current).withColumn("segment_label", B.label("user_segment")),
+            "ivt_share": R.ivt_share(current),
+            "ivt_rate_by_unit": R.ivt_rate_by_unit(current),
+        }
+        paths = write_tables(tables, out)
     finally:
         current.unpersist()
     counts = [
         spark.read.parquet(path).agg(F.count(F.lit(1)).alias("rows")).select(F.lit(name).alias("dataset"), "rows")
         for name, path in paths.items()
     ]
-    out = counts[0]
+    result = counts[0]
     for c in counts[1:]:
-        out = out.unionByName(c)
-    return out
+        result = result.unionByName(c)
+    return result

@@ -66,7 +66,8 @@ def stream_flagged_log(
         if _path_exists(spark, f"{sink}/_SUCCESS"):
             stored = spark.read.parquet(sink).select(*key)
             rows = rows.join(stored, key, "left_anti")
-        rows.select(*LOG_COLUMNS, "is_ivt_flag").write.mode("append").partitionBy("week_start").parquet(sink)
+        rows = rows.select(*LOG_COLUMNS, "is_ivt_flag").hint("rebalance", "week_start")
+        rows.write.mode("append").partitionBy("week_start").parquet(sink)
 
     query = (
         read_log_stream(spark, source, max_files_per_trigger)
