@@ -146,3 +146,32 @@ def test_labels(spark):
     df = spark.createDataFrame([("news_enthusiast", "mobile"), ("urban_male_25_44", None)], "user_segment string, device_type string")
     got = df.select(B.label("user_segment").alias("s"), B.label("device_type").alias("d")).collect()
     assert [(r["s"], r["d"]) for r in got] == [("News Enthusiast", "Mobile"), ("Urban Male 25 44", None)]
+
+
+def test_cell_summary_totals_the_cell_plan(spark, tables):
+    from yieldcast import jobs
+
+    summary = {(r["user_segment"], r["device_type"]): r for r in jobs.cell_campaign_summary(spark, tables["dir"]).collect()}
+    plan = P.cell_net_availability(tables["log"], tables["deals"], tables["mult"]).collect()
+    totals = {}
+    for r in plan:
+        t = totals.setdefault((r["user_segment"], r["device_type"]), [0.0, 0.0, 0])
+        t[0] += r["committable_exact"]
+        t[1] += r["committed_exact"]
+        t[2] += r["overbooking_risk"]
+    assert summary.keys() == totals.keys()
+    for k, (c, d, risk) in totals.items():
+        assert summary[k]["committable_total"] == int(c)
+        assert summary[k]["committed_total"] == int(d)
+        assert summary[k]["risk_weeks"] == risk
+
+
+def test_unit_forecast_dates_and_weights(spark, tables):
+    from yieldcast import jobs
+
+    rows = jobs.unit_supply_forecast(spark, tables["dir"]).collect()
+    last = R.weekly_history(tables["log"]).agg(F.max("week_start")).first()[0]
+    assert rows
+    for r in rows:
+        assert r["week_start"] == last + dt.timedelta(days=7 * r["step"])
+        assert round(r["alpha"] * 10) == r["alpha"] * 10 and r["beta"] <= r["alpha"] and r["gamma"] <= 1 - r["alpha"] + 1e-9

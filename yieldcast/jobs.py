@@ -230,14 +230,13 @@ def holt_winters_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     return FC.holt_winters_forecast(state, R.CELL, FC.HORIZON)
 
 
-def cell_supply_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Grid-fitted forecasts per cell, dated from the last week with valid rows."""
-    history = R.cell_weekly_history(_log(spark, data_dir))
+def _grid_forecast(history: DataFrame, keys) -> DataFrame:
+    """Grid-fitted six-week forecasts per key, dated from the table's last week."""
     last_week = history.agg(F.max("week_start")).scalar()
-    state = FC.holt_winters_grid_fit(FC.weekly_series(history, R.CELL), R.CELL)
-    fcst = FC.holt_winters_forecast(state, R.CELL, FC.HORIZON)
+    state = FC.holt_winters_grid_fit(FC.weekly_series(history, keys), keys)
+    fcst = FC.holt_winters_forecast(state, keys, FC.HORIZON)
     return fcst.select(
-        *R.CELL,
+        *keys,
         "step",
         F.date_add(last_week, F.col("step") * 7).alias("week_start"),
         "alpha",
@@ -247,6 +246,16 @@ def cell_supply_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def cell_supply_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Grid-fitted forecasts per cell, dated from the last week with valid rows."""
+    return _grid_forecast(R.cell_weekly_history(_log(spark, data_dir)), R.CELL)
+
+
+def unit_supply_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Grid-fitted six-week supply forecasts per ad unit, for sizing unit-level deals."""
+    return _grid_forecast(R.weekly_history(_log(spark, data_dir), ["ad_unit"]), ["ad_unit"])
+
+
 def event_uplift(spark: SparkSession, data_dir: str) -> DataFrame:
     fcst = P.supply_forecast(_log(spark, data_dir), (), P.DEFAULT_WEIGHTS)
     return P.event_uplift(fcst, _mult(spark, data_dir)).select("step", "raw_forecast", "multiplier", "event_adjusted")
@@ -280,6 +289,12 @@ def campaign_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return P.campaign_summary(_site_plan(spark, data_dir))
 
 
+def cell_campaign_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Horizon totals of the targeted plan per audience cell, with its overbooked weeks."""
+    plan = P.cell_net_availability(_log(spark, data_dir), _deals(spark, data_dir), _mult(spark, data_dir))
+    return P.campaign_summary(plan, R.CELL)
+
+
 def _scenarios(spark: SparkSession, data_dir: str) -> DataFrame:
     log = _log(spark, data_dir)
     summary = P.campaign_summary(P.net_availability(log, _deals(spark, data_dir), _mult(spark, data_dir)))
