@@ -139,7 +139,10 @@ def holt_winters_grid_fit(series: DataFrame, keys: Sequence[str], steps: int = 1
     for the 0.1 grid), independent of the data volume.
     """
     ok = F.col("n_weeks") >= 2 * PERIOD
-    cand = weight_grid(series, steps)
+    # The folds are CPU-bound and few series may sit in one small partition
+    # after aggregation, so candidates are spread over all cores first.
+    spread = series.sparkSession.sparkContext.defaultParallelism
+    cand = weight_grid(series, steps).repartition(spread, *keys, "alpha", "beta", "gamma")
     cand = cand.withColumn("_st", F.when(ok, _fold(F.col("y"), F.col("alpha"), F.col("beta"), F.col("gamma"))))
     cand = cand.select(*keys, "alpha", "beta", "gamma", "_st")
     per_series = Window.partitionBy(*keys)
