@@ -418,35 +418,33 @@ def weekly_restatement(log: DataFrame, cutoff: str) -> DataFrame:
     """How each week's valid served impressions and revenue changed through lines
     loaded at or after `cutoff`.
 
-    Both views come from one shuffle on log_id: in load order (latest first)
-    the final version is row 1 and the as-of version is the first row loaded
-    before the cutoff.
+    The as-of view is the current-version pass over rows loaded before the
+    cutoff, the final view the same pass over all rows; each keeps Spark's
+    map-side group limit, so a line loaded many times never crowds one task.
+    The two weekly aggregates (one row per week) are joined on the week.
     """
     cut = F.to_timestamp_ntz(F.lit(cutoff))
-    cols = ["log_id", "loaded_at", "week_start", "impressions_served", "revenue_inr", "ctr_simulated",
-            "imp_velocity_per_hr"]
-    by_line = Window.partitionBy("log_id").orderBy(F.col("loaded_at").desc())
-    whole = by_line.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    ranked = log.select(*cols).withColumn("_rn", F.row_number().over(by_line))
-    ranked = ranked.withColumn("_asof_rn", F.min(F.when(F.col("loaded_at") < cut, F.col("_rn"))).over(whole))
-    valid = ~rules.is_flagged()
-    is_final = (F.col("_rn") == 1) & valid
-    is_asof = (F.col("_rn") == F.col("_asof_rn")) & valid
-    rel = ranked.filter(is_final | is_asof)
-    rev = as_decimal("revenue_inr")
-    agg = rel.groupBy("week_start").agg(
-        F.coalesce(F.sum(F.when(is_asof, F.col("impressions_served"))), F.lit(0)).cast("long").alias("served_as_of"),
-        F.coalesce(F.sum(F.when(is_final, F.col("impressions_served"))), F.lit(0)).cast("long").alias("served_final"),
-        F.coalesce(F.sum(F.when(is_asof, rev)), F.lit(0)).alias("_rev_asof"),
-        F.coalesce(F.sum(F.when(is_final, rev)), F.lit(0)).alias("_rev_final"),
-    )
-    return agg.select(
+
+    def weekly(view: DataFrame, suffix: str) -> DataFrame:
+        return view.groupBy("week_start").agg(
+            F.coalesce(F.sum("impressions_served"), F.lit(0)).cast("long").alias(f"served_{suffix}"),
+            F.coalesce(F.sum(as_decimal("revenue_inr")), F.lit(0)).alias(f"_rev_{suffix}"),
+        )
+
+    as_of = weekly(valid_traffic(log.filter(F.col("loaded_at") < cut)), "as_of")
+    final = weekly(valid_traffic(log), "final")
+    both = as_of.join(final, "week_start", "full_outer")
+    zero = F.lit(0)
+    served_as_of = F.coalesce("served_as_of", zero).cast("long")
+    served_final = F.coalesce("served_final", zero).cast("long")
+    rev_as_of = F.coalesce(F.col("_rev_as_of"), zero.cast("decimal(38,8)"))
+    rev_final = F.coalesce(F.col("_rev_final"), zero.cast("decimal(38,8)"))
+    return both.select(
         "week_start",
-        "served_as_of",
-        "served_final",
-        (F.col("served_final") - F.col("served_as_of")).alias("served_change"),
-        F.col("_rev_asof").cast("double").alias("revenue_as_of"),
-        F.col("_rev_final").cast("double").alias("revenue_final"),
-        (F.col("_rev_final") - F.col("_rev_asof")).cast("double").alias("revenue_change"),
+        served_as_of.alias("served_as_of"),
+        served_final.alias("served_final"),
+        (served_final - served_as_of).alias("served_change"),
+        rev_as_of.cast("double").alias("revenue_as_of"),
+        rev_final.cast("double").alias("revenue_final"),
+        (rev_final - rev_as_of).cast("double").alias("revenue_change"),
     )
-

@@ -283,6 +283,34 @@ SELECT week_start, CAST(sum(n_rows) AS BIGINT) AS raw_rows, CAST(sum(n_rows) - s
        CAST(sum(nmeas) AS BIGINT) AS null_measures
 FROM per_line GROUP BY week_start"""
 
+_VIEW = """
+{name} AS (
+  SELECT week_start,
+    CAST(coalesce(sum(impressions_served), 0) AS BIGINT) AS served,
+    coalesce(sum(CAST(revenue_inr AS DECIMAL(18,8))), 0) AS revenue
+  FROM (
+    SELECT * EXCLUDE (rn) FROM (
+      SELECT *, row_number() OVER (PARTITION BY log_id ORDER BY loaded_at DESC) AS rn
+      FROM inventory_log {where}
+    ) WHERE rn = 1
+  )
+  WHERE NOT (coalesce(ctr_simulated > 0.35, false) OR coalesce(imp_velocity_per_hr > 400, false)
+             OR coalesce(revenue_inr = 0 AND impressions_served > 0, false))
+  GROUP BY week_start
+)"""
+
+# Weekly valid served and revenue as of 2024-07-01 against the final view.
+WEEKLY_RESTATEMENT_SQL = _with(
+    _VIEW.format(name="as_of", where="WHERE loaded_at < TIMESTAMP '2024-07-01 00:00:00'"),
+    _VIEW.format(name="final", where=""),
+) + """
+SELECT coalesce(a.week_start, f.week_start) AS week_start,
+       coalesce(a.served, 0) AS served_as_of, coalesce(f.served, 0) AS served_final,
+       coalesce(f.served, 0) - coalesce(a.served, 0) AS served_change,
+       CAST(coalesce(a.revenue, 0) AS DOUBLE) AS revenue_as_of, CAST(coalesce(f.revenue, 0) AS DOUBLE) AS revenue_final,
+       CAST(coalesce(f.revenue, 0) - coalesce(a.revenue, 0) AS DOUBLE) AS revenue_change
+FROM as_of a FULL OUTER JOIN final f ON a.week_start = f.week_start"""
+
 # Query name → statement, for every query with a DuckDB statement.
 STATEMENTS = {
     "flag_invalid_traffic": FLAG_INVALID_TRAFFIC_SQL,
@@ -315,4 +343,5 @@ STATEMENTS = {
     "rfp_match": RFP_MATCH_SQL,
     "spread_commitments": SPREAD_COMMITMENTS_SQL,
     "log_quality_report": LOG_QUALITY_REPORT_SQL,
+    "weekly_restatement": WEEKLY_RESTATEMENT_SQL,
 }
