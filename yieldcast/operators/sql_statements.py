@@ -311,6 +311,85 @@ SELECT coalesce(a.week_start, f.week_start) AS week_start,
        CAST(coalesce(f.revenue, 0) - coalesce(a.revenue, 0) AS DOUBLE) AS revenue_change
 FROM as_of a FULL OUTER JOIN final f ON a.week_start = f.week_start"""
 
+# served × CPM / 1000 rounded half to even at 2 dp, in exact integers: N is the
+# product in units of 1e-8 INR-per-mille, so the cents are N / 1e9.
+_EXPECTED = """(CASE WHEN impressions_served IS NULL OR cpm_inr IS NULL THEN NULL ELSE
+  sign(n) * (abs(n) // 1000000000 + CASE
+    WHEN abs(n) % 1000000000 > 500000000 THEN 1
+    WHEN abs(n) % 1000000000 = 500000000 THEN (abs(n) // 1000000000) % 2
+    ELSE 0 END) / 100.0 END)"""
+
+DELIVERY_METRICS_SQL = _with(_CURRENT) + f""",
+products AS (
+  SELECT *, CAST(impressions_served AS HUGEINT)
+            * CAST(CAST(CAST(cpm_inr AS DECIMAL(18,8)) AS DECIMAL(38,8)) * 100000000 AS HUGEINT) AS n
+  FROM cur
+)
+SELECT log_id, week_start, ad_unit, impressions_available, impressions_served, revenue_inr, cpm_inr, sell_through_rate,
+       CAST({_EXPECTED} AS DOUBLE) AS expected_revenue_inr,
+       CASE WHEN impressions_available <> 0 THEN CAST(impressions_served AS DOUBLE) / impressions_available END
+         AS computed_sell_through,
+       CAST(CAST(revenue_inr AS DECIMAL(18,8)) - CAST({_EXPECTED} AS DECIMAL(38,8)) AS DOUBLE) AS revenue_gap_inr
+FROM products"""
+
+_LABEL = "array_to_string(list_transform(string_split(replace({c}, '_', ' '), ' '), lambda w: upper(w[1:1]) || lower(w[2:])), ' ')"
+
+DISPLAY_LABELS_SQL = _with(_CURRENT) + f"""
+SELECT DISTINCT user_segment, device_type, {_LABEL.format(c='user_segment')} AS segment_label,
+       {_LABEL.format(c='device_type')} AS device_label
+FROM valid"""
+
+_LOG_COLUMNS = """log_id, week_start, ad_unit, device_type, user_segment, impressions_available, impressions_served,
+       revenue_inr, cpm_inr, sell_through_rate, ctr_simulated, imp_velocity_per_hr, loaded_at"""
+
+_FLAG = """CAST(CASE WHEN coalesce(ctr_simulated > 0.35, false) OR coalesce(imp_velocity_per_hr > 400, false)
+            OR coalesce(revenue_inr = 0 AND impressions_served > 0, false) THEN 1 ELSE 0 END AS INTEGER)"""
+
+LOG_INGEST_SQL = _with(_CURRENT) + f"""
+SELECT {_LOG_COLUMNS}, {_FLAG} AS is_ivt_flag
+FROM cur
+WHERE impressions_served IS NOT NULL AND revenue_inr IS NOT NULL AND cpm_inr IS NOT NULL
+  AND impressions_served >= 0 AND impressions_served <= impressions_available AND cpm_inr >= 0"""
+
+LOG_CORRECTIONS_MERGE_SQL = _with(_CURRENT) + f"""
+SELECT {_LOG_COLUMNS} FROM cur"""
+
+LOG_STREAM_INGEST_SQL = f"""
+SELECT DISTINCT {_LOG_COLUMNS}, {_FLAG} AS is_ivt_flag FROM inventory_log"""
+
+_DEAL_COLUMNS = """rfp_id, advertiser, target_segment, target_device, start_date, end_date, committed_impressions,
+       agreed_cpm_inr, deal_type, updated_at"""
+
+COMMITMENTS_MERGE_SQL = _with(_DEALS) + f"""
+SELECT {_DEAL_COLUMNS} FROM deals"""
+
+COMMITMENTS_INGEST_SQL = _with(_DEALS) + """
+SELECT rfp_id, advertiser,
+       regexp_replace(lower(trim(target_segment)), ' +', '_', 'g') AS target_segment,
+       regexp_replace(lower(trim(target_device)), ' +', '_', 'g') AS target_device,
+       start_date, end_date, committed_impressions, agreed_cpm_inr, deal_type, updated_at
+FROM deals
+WHERE committed_impressions > 0 AND end_date >= start_date"""
+
+STREAM_WEEKLY_SUPPLY_SQL = _with(_CURRENT) + """
+SELECT week_start, CAST(sum(impressions_available) AS BIGINT) AS avail, CAST(sum(impressions_served) AS BIGINT) AS served,
+       CAST(sum(CAST(revenue_inr AS DECIMAL(18,8))) AS DOUBLE) AS revenue, count(*) AS valid_lines
+FROM valid GROUP BY week_start"""
+
+STREAM_IVT_MONITOR_SQL = _with(_CURRENT) + """
+SELECT week_start, ad_unit, count(*) AS line_count,
+       count(*) FILTER (WHERE ctr_rule OR velocity_rule OR unbillable_rule) AS flagged_rows,
+       CAST(coalesce(sum(impressions_served) FILTER (WHERE ctr_rule OR velocity_rule OR unbillable_rule), 0) AS BIGINT)
+         AS flagged_served,
+       100.0 * count(*) FILTER (WHERE ctr_rule OR velocity_rule OR unbillable_rule) / count(*) AS ivt_rate_pct
+FROM flagged GROUP BY week_start, ad_unit"""
+
+ELASTICITY_TREND_LINE_SQL = _with(_CURRENT, _POINTS) + f""",
+fit AS (SELECT {_FIT}, min(x) AS lo, max(x) AS hi FROM pts)
+SELECT CAST(p.range AS INTEGER) AS point, lo + p.range * (hi - lo) / 99.0 AS cpm_inr,
+       intercept + slope * (lo + p.range * (hi - lo) / 99.0) AS fitted_sell_through_pct
+FROM fit, range(100) p WHERE n > 0"""
+
 # Query name → statement, for every query with a DuckDB statement.
 STATEMENTS = {
     "flag_invalid_traffic": FLAG_INVALID_TRAFFIC_SQL,
@@ -344,4 +423,15 @@ STATEMENTS = {
     "spread_commitments": SPREAD_COMMITMENTS_SQL,
     "log_quality_report": LOG_QUALITY_REPORT_SQL,
     "weekly_restatement": WEEKLY_RESTATEMENT_SQL,
+    "delivery_metrics": DELIVERY_METRICS_SQL,
+    "display_labels": DISPLAY_LABELS_SQL,
+    "log_ingest": LOG_INGEST_SQL,
+    "log_corrections_merge": LOG_CORRECTIONS_MERGE_SQL,
+    "log_stream_ingest": LOG_STREAM_INGEST_SQL,
+    "commitments_merge": COMMITMENTS_MERGE_SQL,
+    "commitments_ingest": COMMITMENTS_INGEST_SQL,
+    "result_csv_export": WEEKLY_HISTORY_SQL,
+    "stream_weekly_supply": STREAM_WEEKLY_SUPPLY_SQL,
+    "stream_ivt_monitor": STREAM_IVT_MONITOR_SQL,
+    "elasticity_trend_line": ELASTICITY_TREND_LINE_SQL,
 }
