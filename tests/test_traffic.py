@@ -113,3 +113,20 @@ def test_weekly_restatement_moves_lines_between_classes(log):
     # As of the cutoff line 7 is flagged (first version); its correction makes it valid.
     assert got[W2]["served_as_of"] == 0 and got[W2]["served_final"] == 950
     assert got[W1]["served_change"] == 0
+
+
+def test_results_ignore_partitioning_and_order(spark):
+    import os
+
+    from yieldcast.sources.tables import read_table
+
+    log = read_table(spark, os.path.join(os.environ["TEST_DATA_DIR"], "odd"), "inventory_log")
+    shuffled = log.repartition(13).orderBy(F.rand(5))
+    for report in (R.weekly_sell_through, R.segment_analysis, R.ivt_impact, R.log_quality_report):
+        a, b = report(log), report(shuffled)
+        assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
+
+
+def test_valid_plus_flagged_is_all(log):
+    share = {r["line_class"]: r["row_count"] for r in R.ivt_share(log).collect()}
+    assert share["valid"] + share["flagged"] == T.current_rows(log).count()

@@ -38,6 +38,12 @@ def calendar_week(first_week: str, step: Column) -> Column:
     return F.date_add(first_monday(first_week), (step - 1) * 7)
 
 
+def forecast_calendar(forecast: DataFrame, first_week: str = DEFAULT_FIRST_WEEK) -> DataFrame:
+    """Labels step-keyed rows with their Monday: step 1 is the first Monday on
+    or after `first_week`, each later step a week on."""
+    return forecast.withColumn("week_start", calendar_week(first_week, F.col("step")))
+
+
 def supply_forecast(
     log: DataFrame,
     keys: Sequence[str] = (),
