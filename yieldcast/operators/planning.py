@@ -22,7 +22,7 @@ from yieldcast.operators.reports import CELL, weekly_history
 
 # Default smoothing weights for plans run with fixed weights.
 DEFAULT_WEIGHTS = (0.3, 0.1, 0.2)
-# The first forecast week the reference plan is labelled from.
+# Default first week of the forecast calendar.
 DEFAULT_FIRST_WEEK = "2024-10-14"
 # Share of forecast supply held back from sale.
 DEFAULT_BUFFER = 0.15
