@@ -3,9 +3,9 @@
 * `stream_flagged_log` appends every distinct (log_id, loaded_at) version,
   flagged, to a Parquet table partitioned by week_start, exactly once across
   stops and restarts. Each micro-batch is deduplicated within itself and
-  anti-joined with the rows already in the sink; the join carries week_start,
-  so only the batch's week partitions of the sink are read. A replayed batch
-  therefore writes nothing twice.
+  anti-joined with the rows already in the sink, whose scan is limited to the
+  week partitions present in the batch. A replayed batch therefore writes
+  nothing twice.
 * `batch_changes` turns each micro-batch into signed changes of the lines'
   current versions: a version later than the line's current one yields the
   old version with sign −1 and itself with +1; repeats and older versions
@@ -62,12 +62,20 @@ def stream_flagged_log(
     key = ["week_start", "log_id", "loaded_at"]
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        rows = batch.dropDuplicates(key).withColumn("is_ivt_flag", rules.ivt_flag())
-        if _path_exists(spark, f"{sink}/_SUCCESS"):
-            stored = spark.read.parquet(sink).select(*key)
-            rows = rows.join(stored, key, "left_anti")
-        rows = rows.select(*LOG_COLUMNS, "is_ivt_flag").hint("rebalance", "week_start")
-        rows.write.mode("append").partitionBy("week_start").parquet(sink)
+        rows = batch.dropDuplicates(key).withColumn("is_ivt_flag", rules.ivt_flag()).persist()
+        try:
+            if _path_exists(spark, f"{sink}/_SUCCESS"):
+                # One value per delivery week in the batch: the sink scan
+                # reads only those week partitions.
+                weeks = [r["week_start"] for r in rows.select("week_start").distinct().collect()]
+                stored = spark.read.parquet(sink).filter(F.col("week_start").isin(weeks)).select(*key)
+                new = rows.join(stored, key, "left_anti")
+            else:
+                new = rows
+            new = new.select(*LOG_COLUMNS, "is_ivt_flag").hint("rebalance", "week_start")
+            new.write.mode("append").partitionBy("week_start").parquet(sink)
+        finally:
+            rows.unpersist()
 
     query = (
         read_log_stream(spark, source, max_files_per_trigger)
