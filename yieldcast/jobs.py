@@ -270,7 +270,7 @@ def committable_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def spread_commitments(spark: SparkSession, data_dir: str) -> DataFrame:
-    return P.spread_commitments(_deals(spark, data_dir), P.DEFAULT_FIRST_WEEK).drop("step")
+    return P.spread_commitments(_deals(spark, data_dir), P.DEFAULT_FIRST_WEEK).drop("step", "_active_volume", "_even_split")
 
 
 def _site_plan(spark: SparkSession, data_dir: str) -> DataFrame:

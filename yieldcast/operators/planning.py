@@ -113,7 +113,19 @@ def spread_commitments(
     else:
         share = volume / F.lit(float(horizon))
     steps = steps.withColumn("weekly_committed", F.when(F.col("active"), share).otherwise(F.lit(0.0)))
-    return steps.select("rfp_id", "week_start", "step", *TARGET, "active", "weekly_committed")
+    return steps.select(
+        "rfp_id", "week_start", "step", *TARGET, "active", "weekly_committed",
+        F.when(F.col("active"), volume).otherwise(F.lit(0.0)).alias("_active_volume"),
+        F.lit(divisor == "horizon").alias("_even_split"),
+    )
+
+
+def committed_total(horizon: int = fc.HORIZON) -> Column:
+    """Σ weekly_committed of a group of spread rows, exact for the even split:
+    the active deals' integer volumes are summed first and divided once, so
+    the result does not depend on summation order."""
+    exact = F.sum(F.col("_active_volume").cast("long")).cast("double") / F.lit(float(horizon))
+    return F.when(F.min("_even_split"), exact).otherwise(F.sum("weekly_committed"))
 
 
 def _plan_columns(df: DataFrame) -> DataFrame:
@@ -159,7 +171,7 @@ def net_availability(
     """
     supply = committable_inventory(event_uplift(supply_forecast(log, (), weights, horizon), multipliers, horizon), buffer)
     committed = spread_commitments(deals, first_week, horizon).groupBy("step").agg(
-        F.sum("weekly_committed").alias("committed_exact")
+        committed_total(horizon).alias("committed_exact")
     )
     plan = supply.join(committed, "step", "left").select(
         calendar_week(first_week, F.col("step")).alias("week_start"),
@@ -194,7 +206,7 @@ def cell_plan_exact(
         event_uplift(supply_forecast(log, CELL, weights, horizon), multipliers, horizon), buffer
     )
     committed = spread_commitments(deals, first_week, horizon).groupBy(*TARGET, "step").agg(
-        F.sum("weekly_committed").alias("_committed")
+        committed_total(horizon).alias("_committed")
     )
     cond = [supply[c] == committed[t] for c, t in zip(CELL, TARGET)] + [supply["step"] == committed["step"]]
     joined = supply.join(committed, cond, "left")
@@ -321,7 +333,7 @@ def deal_feasibility(
     no committable supply, so its net is minus what its deals commit.
     """
     spread = spread_commitments(deals, first_week, horizon)
-    by_target = spread.groupBy(*TARGET, "step").agg(F.sum("weekly_committed").alias("_target_committed"))
+    by_target = spread.groupBy(*TARGET, "step").agg(committed_total(horizon).alias("_target_committed"))
     supply = cell_plan_exact(log, deals, multipliers, weights, first_week, buffer, horizon).select(
         *CELL, "step", "committable_exact"
     )

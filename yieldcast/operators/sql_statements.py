@@ -36,6 +36,10 @@ def _with(*parts: str) -> str:
     return "WITH " + ",".join(parts)
 
 
+def _with_recursive(*parts: str) -> str:
+    return "WITH RECURSIVE " + ",".join(parts)
+
+
 def _round2(num: str, den: str) -> str:
     """num / den for exact integers, rounded half away from zero to 2 dp."""
     return (
@@ -390,6 +394,118 @@ SELECT CAST(p.range AS INTEGER) AS point, lo + p.range * (hi - lo) / 99.0 AS cpm
        intercept + slope * (lo + p.range * (hi - lo) / 99.0) AS fitted_sell_through_pct
 FROM fit, range(100) p WHERE n > 0"""
 
+# Holt-Winters with weights (0.3, 0.1, 0.2) and period 4, as a recursive CTE
+# over each series: weeks from the series' first week to the table's last
+# valid week, empty weeks 0.
+_A, _B, _G = "CAST(0.3 AS DOUBLE)", "CAST(0.1 AS DOUBLE)", "CAST(0.2 AS DOUBLE)"
+_ONE = "CAST(1 AS DOUBLE)"
+
+
+def _holt_winters_ctes(keys: list[str]) -> str:
+    k = ", ".join(keys)
+    kq = "".join(f"{c}, " for c in keys)
+    same = " AND ".join([f"a.{c} IS NOT DISTINCT FROM b.{c}" for c in keys] or ["TRUE"])
+    b_keys = "".join(f"b.{c}, " for c in keys)
+    r_keys = "".join(f"r.{c}, " for c in keys)
+    group = f"GROUP BY {k}" if keys else ""
+    new_level = f"({_A} * (y - s0) + ({_ONE} - {_A}) * (l + b))"
+    return f"""
+hist AS (SELECT {kq}week_start, CAST(sum(impressions_available) AS DOUBLE) AS avail FROM valid GROUP BY {kq}week_start),
+table_last AS (SELECT max(week_start) AS last_week FROM hist),
+firsts AS (SELECT {kq}min(week_start) AS first_week FROM hist {group}),
+weeks AS (
+  SELECT {b_keys}CAST(g.ts AS DATE) AS week_start
+  FROM firsts b, table_last l, LATERAL generate_series(CAST(b.first_week AS TIMESTAMP), CAST(l.last_week AS TIMESTAMP), INTERVAL 7 DAY) AS g(ts)
+),
+series AS (
+  SELECT {"".join(f"a.{c}, " for c in keys)}a.week_start, coalesce(b.avail, 0) AS y,
+         row_number() OVER (PARTITION BY {", ".join(f"a.{c}" for c in keys) or "1"} ORDER BY a.week_start) AS t
+  FROM weeks a LEFT JOIN hist b ON {same} AND a.week_start = b.week_start
+),
+lengths AS (SELECT {kq}count(*) AS n_weeks FROM series {group}),
+starts AS (
+  SELECT {kq}
+    (sum(y) FILTER (WHERE t <= 4)) / 4 AS l0,
+    ((sum(y) FILTER (WHERE t BETWEEN 5 AND 8)) / 4 - (sum(y) FILTER (WHERE t <= 4)) / 4) / 4 AS b0,
+    max(y) FILTER (WHERE t = 1) AS y1, max(y) FILTER (WHERE t = 2) AS y2,
+    max(y) FILTER (WHERE t = 3) AS y3, max(y) FILTER (WHERE t = 4) AS y4
+  FROM series {group}
+),
+fold AS (
+  SELECT {kq}CAST(0 AS BIGINT) AS t, l0 AS l, b0 AS b, y1 - l0 AS s0, y2 - l0 AS s1, y3 - l0 AS s2, y4 - l0 AS s3,
+         CAST(0 AS DOUBLE) AS sse
+  FROM starts
+  UNION ALL
+  SELECT {r_keys}r.t + 1,
+    {new_level.replace("y", "x.y").replace("s0", "r.s0").replace("l +", "r.l +").replace("+ b", "+ r.b")},
+    {_B} * ({new_level.replace("y", "x.y").replace("s0", "r.s0").replace("l +", "r.l +").replace("+ b", "+ r.b")} - r.l) + ({_ONE} - {_B}) * r.b,
+    r.s1, r.s2, r.s3,
+    {_G} * (x.y - r.l - r.b) + ({_ONE} - {_G}) * r.s0,
+    r.sse + (x.y - (r.l + r.b + r.s0)) * (x.y - (r.l + r.b + r.s0))
+  FROM fold r JOIN series x ON {" AND ".join([f"x.{c} IS NOT DISTINCT FROM r.{c}" for c in keys] or ["TRUE"])} AND x.t = r.t + 1
+),
+state AS (
+  SELECT {"".join(f"n.{c}, " for c in keys)}n.n_weeks,
+    CASE WHEN n.n_weeks >= 8 THEN f.l END AS level, CASE WHEN n.n_weeks >= 8 THEN f.b END AS trend,
+    CASE WHEN n.n_weeks >= 8 THEN [f.s0, f.s1, f.s2, f.s3] END AS season,
+    CASE WHEN n.n_weeks >= 8 THEN f.sse END AS sse
+  FROM lengths n LEFT JOIN fold f ON {" AND ".join([f"f.{c} IS NOT DISTINCT FROM n.{c}" for c in keys] or ["TRUE"])} AND f.t = n.n_weeks
+),
+forecast AS (
+  SELECT {kq}CAST(h.range + 1 AS INTEGER) AS step, level + (h.range + 1) * trend + season[(h.range % 4) + 1] AS forecast
+  FROM state, range(6) h WHERE level IS NOT NULL
+)"""
+
+
+_CELL_KEYS = ["user_segment", "device_type"]
+
+HOLT_WINTERS_SMOOTH_SQL = _with_recursive(_CURRENT, _holt_winters_ctes(_CELL_KEYS)) + """
+SELECT user_segment, device_type, n_weeks, level, trend, season, sse FROM state"""
+
+HOLT_WINTERS_FORECAST_SQL = _with_recursive(_CURRENT, _holt_winters_ctes(_CELL_KEYS)) + """
+SELECT user_segment, device_type, step, forecast FROM forecast"""
+
+_UPLIFT = """
+uplift AS (
+  SELECT f.step, f.forecast AS raw_forecast, coalesce(m.multiplier, 1.0) AS multiplier,
+         f.forecast * coalesce(m.multiplier, 1.0) AS event_adjusted
+  FROM forecast f LEFT JOIN event_multipliers m ON m.step = f.step
+)"""
+
+EVENT_UPLIFT_SQL = _with_recursive(_CURRENT, _holt_winters_ctes([]), _UPLIFT) + """
+SELECT step, raw_forecast, multiplier, event_adjusted FROM uplift"""
+
+COMMITTABLE_INVENTORY_SQL = _with_recursive(_CURRENT, _holt_winters_ctes([]), _UPLIFT) + f"""
+SELECT step, raw_forecast, event_adjusted, event_adjusted * ({_ONE} - CAST(0.15 AS DOUBLE)) AS committable FROM uplift"""
+
+_PLAN = f"""
+spread AS (
+  SELECT c.step, CAST(sum(CASE WHEN coalesce(c.week_start + 3 BETWEEN d.start_date AND d.end_date, false)
+                          THEN coalesce(d.committed_impressions, 0) ELSE 0 END) AS DOUBLE) / 6 AS committed
+  FROM deals d, (SELECT range + 1 AS step, DATE '2024-10-14' + CAST(7 * range AS INTEGER) AS week_start FROM range(6)) c
+  GROUP BY c.step
+),
+plan AS (
+  SELECT DATE '2024-10-14' + CAST(7 * (u.step - 1) AS INTEGER) AS week_start, u.step, u.raw_forecast, u.event_adjusted,
+         u.event_adjusted * ({_ONE} - CAST(0.15 AS DOUBLE)) AS committable_exact, coalesce(s.committed, 0.0) AS committed_exact
+  FROM uplift u LEFT JOIN spread s ON s.step = u.step
+)"""
+
+NET_AVAILABILITY_SQL = _with_recursive(_CURRENT, _DEALS, _holt_winters_ctes([]), _UPLIFT, _PLAN) + """
+SELECT week_start, step, CAST(trunc(raw_forecast) AS BIGINT) AS raw_forecast, CAST(trunc(event_adjusted) AS BIGINT) AS event_adjusted,
+       CAST(trunc(committable_exact) AS BIGINT) AS committable_after_buffer, CAST(trunc(committed_exact) AS BIGINT) AS total_committed,
+       CAST(trunc(committable_exact - committed_exact) AS BIGINT) AS net_available_impressions,
+       committable_exact - committed_exact < 0 AS overbooking_risk,
+       CASE WHEN committable_exact - committed_exact < 0 THEN 'OVERBOOKED ⚠' ELSE 'SAFE ✓' END AS status,
+       committable_exact, committed_exact
+FROM plan ORDER BY week_start"""
+
+CAMPAIGN_SUMMARY_SQL = _with_recursive(_CURRENT, _DEALS, _holt_winters_ctes([]), _UPLIFT, _PLAN) + """
+SELECT CAST(trunc(sum(committable_exact)) AS BIGINT) AS committable_total, CAST(trunc(sum(committed_exact)) AS BIGINT) AS committed_total,
+       CAST(trunc(sum(committable_exact - committed_exact)) AS BIGINT) AS net_total,
+       count(*) FILTER (WHERE committable_exact - committed_exact < 0) AS risk_weeks
+FROM plan"""
+
 # Query name → statement, for every query with a DuckDB statement.
 STATEMENTS = {
     "flag_invalid_traffic": FLAG_INVALID_TRAFFIC_SQL,
@@ -434,4 +550,10 @@ STATEMENTS = {
     "stream_weekly_supply": STREAM_WEEKLY_SUPPLY_SQL,
     "stream_ivt_monitor": STREAM_IVT_MONITOR_SQL,
     "elasticity_trend_line": ELASTICITY_TREND_LINE_SQL,
+    "holt_winters_smooth": HOLT_WINTERS_SMOOTH_SQL,
+    "holt_winters_forecast": HOLT_WINTERS_FORECAST_SQL,
+    "event_uplift": EVENT_UPLIFT_SQL,
+    "committable_inventory": COMMITTABLE_INVENTORY_SQL,
+    "net_availability": NET_AVAILABILITY_SQL,
+    "campaign_summary": CAMPAIGN_SUMMARY_SQL,
 }
