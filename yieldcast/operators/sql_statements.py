@@ -506,6 +506,78 @@ SELECT CAST(trunc(sum(committable_exact)) AS BIGINT) AS committable_total, CAST(
        count(*) FILTER (WHERE committable_exact - committed_exact < 0) AS risk_weeks
 FROM plan"""
 
+_CELL_PLAN = f"""
+cell_uplift AS (
+  SELECT f.user_segment, f.device_type, f.step, f.forecast AS raw_forecast,
+         f.forecast * coalesce(m.multiplier, 1.0) AS event_adjusted
+  FROM forecast f LEFT JOIN event_multipliers m ON m.step = f.step
+),
+cell_spread AS (
+  SELECT d.target_segment, d.target_device, c.step,
+         CAST(sum(CASE WHEN coalesce(c.week_start + 3 BETWEEN d.start_date AND d.end_date, false)
+                       THEN coalesce(d.committed_impressions, 0) ELSE 0 END) AS DOUBLE) / 6 AS committed
+  FROM deals d, (SELECT range + 1 AS step, DATE '2024-10-14' + CAST(7 * range AS INTEGER) AS week_start FROM range(6)) c
+  GROUP BY d.target_segment, d.target_device, c.step
+),
+cell_plan AS (
+  SELECT u.user_segment, u.device_type, DATE '2024-10-14' + CAST(7 * (u.step - 1) AS INTEGER) AS week_start,
+         u.raw_forecast, u.event_adjusted, u.event_adjusted * ({_ONE} - CAST(0.15 AS DOUBLE)) AS committable_exact,
+         coalesce(s.committed, 0.0) AS committed_exact
+  FROM cell_uplift u LEFT JOIN cell_spread s
+    ON s.target_segment = u.user_segment AND s.target_device = u.device_type AND s.step = u.step
+)"""
+
+CELL_NET_AVAILABILITY_SQL = _with_recursive(_CURRENT, _DEALS, _holt_winters_ctes(_CELL_KEYS), _CELL_PLAN) + """
+SELECT user_segment, device_type, week_start, CAST(trunc(raw_forecast) AS BIGINT) AS raw_forecast,
+       CAST(trunc(event_adjusted) AS BIGINT) AS event_adjusted,
+       CAST(trunc(committable_exact) AS BIGINT) AS committable_after_buffer, CAST(trunc(committed_exact) AS BIGINT) AS total_committed,
+       CAST(trunc(committable_exact - committed_exact) AS BIGINT) AS net_available_impressions,
+       committable_exact - committed_exact < 0 AS overbooking_risk,
+       CASE WHEN committable_exact - committed_exact < 0 THEN 'OVERBOOKED ⚠' ELSE 'SAFE ✓' END AS status,
+       committable_exact, committed_exact
+FROM cell_plan"""
+
+CELL_CAMPAIGN_SUMMARY_SQL = _with_recursive(_CURRENT, _DEALS, _holt_winters_ctes(_CELL_KEYS), _CELL_PLAN) + """
+SELECT user_segment, device_type, CAST(trunc(sum(committable_exact)) AS BIGINT) AS committable_total,
+       CAST(trunc(sum(committed_exact)) AS BIGINT) AS committed_total,
+       CAST(trunc(sum(committable_exact - committed_exact)) AS BIGINT) AS net_total,
+       count(*) FILTER (WHERE committable_exact - committed_exact < 0) AS risk_weeks
+FROM cell_plan GROUP BY user_segment, device_type"""
+
+FORECAST_VS_COMMITMENTS_SQL = _with_recursive(_CURRENT, _DEALS, _holt_winters_ctes([]), _UPLIFT, _PLAN) + """
+SELECT week_start, strftime(week_start, '%b %d') AS week_label, committable_exact / 1000000 AS committable_millions,
+       committed_exact / 1000000 AS committed_millions
+FROM plan"""
+
+_SCENARIOS = """
+bench_hist AS (
+  SELECT week_start, avg(cpm_inr) AS avg_cpm,
+         CAST(sum(impressions_served) AS DOUBLE) / nullif(sum(impressions_available), 0) AS sell_through
+  FROM valid GROUP BY week_start
+),
+bench AS (
+  SELECT avg(avg_cpm) AS p, avg(sell_through) AS s, quantile_cont(avg_cpm, 0.75) AS fl FROM bench_hist
+),
+total AS (SELECT CAST(trunc(sum(committable_exact)) AS BIGINT) AS n FROM plan),
+scen AS (
+  SELECT f.scenario, f.fill_rate, t.n * b.s * b.p / 1000 AS open_rev, t.n * f.fill_rate * b.fl / 1000 AS pmp_rev, b.fl
+  FROM fill_scenarios f, total t, bench b
+),
+scen_out AS (
+  SELECT scenario, fill_rate, CAST(CAST(round(100 * fill_rate) AS BIGINT) AS VARCHAR) || '%' AS fill_rate_label,
+         round_even(fl, 2) AS pmp_cpm_floor_inr, round_even(open_rev, 0) AS open_auction_revenue_inr,
+         round_even(pmp_rev, 0) AS pmp_revenue_inr,
+         round_even(CASE WHEN open_rev <> 0 THEN 100 * (pmp_rev - open_rev) / open_rev END, 1) AS revenue_uplift_pct
+  FROM scen
+)"""
+
+DEAL_SCENARIOS_SQL = _with_recursive(_CURRENT, _DEALS, _holt_winters_ctes([]), _UPLIFT, _PLAN, _SCENARIOS) + """
+SELECT * FROM scen_out"""
+
+DEAL_VERDICT_SQL = _with_recursive(_CURRENT, _DEALS, _holt_winters_ctes([]), _UPLIFT, _PLAN, _SCENARIOS) + """
+SELECT scenario, pmp_revenue_inr - open_auction_revenue_inr AS uplift_inr, coalesce(revenue_uplift_pct > 0, false) AS recommend_pmp
+FROM scen_out"""
+
 # Query name → statement, for every query with a DuckDB statement.
 STATEMENTS = {
     "flag_invalid_traffic": FLAG_INVALID_TRAFFIC_SQL,
@@ -556,4 +628,9 @@ STATEMENTS = {
     "committable_inventory": COMMITTABLE_INVENTORY_SQL,
     "net_availability": NET_AVAILABILITY_SQL,
     "campaign_summary": CAMPAIGN_SUMMARY_SQL,
+    "cell_net_availability": CELL_NET_AVAILABILITY_SQL,
+    "cell_campaign_summary": CELL_CAMPAIGN_SUMMARY_SQL,
+    "forecast_vs_commitments": FORECAST_VS_COMMITMENTS_SQL,
+    "deal_scenarios": DEAL_SCENARIOS_SQL,
+    "deal_verdict": DEAL_VERDICT_SQL,
 }
