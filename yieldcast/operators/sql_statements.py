@@ -520,7 +520,7 @@ cell_spread AS (
   GROUP BY d.target_segment, d.target_device, c.step
 ),
 cell_plan AS (
-  SELECT u.user_segment, u.device_type, DATE '2024-10-14' + CAST(7 * (u.step - 1) AS INTEGER) AS week_start,
+  SELECT u.user_segment, u.device_type, u.step, DATE '2024-10-14' + CAST(7 * (u.step - 1) AS INTEGER) AS week_start,
          u.raw_forecast, u.event_adjusted, u.event_adjusted * ({_ONE} - CAST(0.15 AS DOUBLE)) AS committable_exact,
          coalesce(s.committed, 0.0) AS committed_exact
   FROM cell_uplift u LEFT JOIN cell_spread s
@@ -578,6 +578,52 @@ DEAL_VERDICT_SQL = _with_recursive(_CURRENT, _DEALS, _holt_winters_ctes([]), _UP
 SELECT scenario, pmp_revenue_inr - open_auction_revenue_inr AS uplift_inr, coalesce(revenue_uplift_pct > 0, false) AS recommend_pmp
 FROM scen_out"""
 
+DEAL_COMPARISON_SQL = _with_recursive(_CURRENT, _DEALS, _holt_winters_ctes([]), _UPLIFT, _PLAN, _SCENARIOS) + """
+SELECT scenario, trim(split_part(scenario, '(', 1)) AS short_name, open_auction_revenue_inr / 100000 AS open_lakhs,
+       pmp_revenue_inr / 100000 AS pmp_lakhs,
+       CASE WHEN revenue_uplift_pct > 0 THEN '+' || printf('%.1f', revenue_uplift_pct) || '%'
+            WHEN revenue_uplift_pct < 0 THEN '-' || printf('%.1f', abs(revenue_uplift_pct)) || '%'
+            WHEN revenue_uplift_pct = 0 THEN '0.0%' END AS uplift_label
+FROM scen_out"""
+
+DEAL_FEASIBILITY_SQL = _with_recursive(_CURRENT, _DEALS, _holt_winters_ctes(_CELL_KEYS), _CELL_PLAN) + """,
+deal_weeks AS (
+  SELECT d.rfp_id, d.target_segment, d.target_device, c.step,
+         coalesce(c.week_start + 3 BETWEEN d.start_date AND d.end_date, false) AS active
+  FROM deals d, (SELECT range + 1 AS step, DATE '2024-10-14' + CAST(7 * range AS INTEGER) AS week_start FROM range(6)) c
+),
+nets AS (
+  SELECT t.target_segment, t.target_device, t.step, coalesce(p.committable_exact, 0) - t.committed AS net
+  FROM cell_spread t LEFT JOIN cell_plan p
+    ON p.user_segment = t.target_segment AND p.device_type = t.target_device AND p.step = t.step
+)
+SELECT w.rfp_id, w.target_segment, w.target_device, CAST(count(*) FILTER (WHERE w.active) AS INTEGER) AS active_weeks,
+       min(n.net) FILTER (WHERE w.active) AS min_net_available,
+       count(*) FILTER (WHERE w.active) = 0 OR coalesce(min(n.net) FILTER (WHERE w.active) >= 0, false) AS feasible
+FROM deal_weeks w JOIN nets n ON n.target_segment IS NOT DISTINCT FROM w.target_segment
+  AND n.target_device IS NOT DISTINCT FROM w.target_device AND n.step = w.step
+GROUP BY w.rfp_id, w.target_segment, w.target_device"""
+
+_WEEK_PCT_TOP = """
+week_pct AS (
+  SELECT week_start, 100.0 * sum(impressions_served) / nullif(sum(impressions_available), 0) AS pct
+  FROM valid GROUP BY week_start
+)"""
+
+PRESALES_REPORT_HEADLINES_SQL = _with_recursive(_CURRENT, _DEALS, _holt_winters_ctes([]), _UPLIFT, _PLAN, _SCENARIOS, _WEEK_PCT_TOP) + """,
+summary AS (
+  SELECT CAST(trunc(sum(committable_exact)) AS BIGINT) AS committable_total, CAST(trunc(sum(committed_exact)) AS BIGINT) AS committed_total,
+         CAST(trunc(sum(committable_exact - committed_exact)) AS BIGINT) AS net_total,
+         count(*) FILTER (WHERE committable_exact - committed_exact < 0) AS risk_weeks
+  FROM plan
+)
+SELECT s.committable_total, s.committed_total, s.net_total, s.risk_weeks,
+       (SELECT avg(pct) FROM week_pct) AS mean_sell_through_pct,
+       (SELECT p FROM bench) AS hist_avg_cpm, (SELECT fl FROM bench) AS pmp_floor_cpm,
+       (SELECT first(revenue_uplift_pct) FROM scen_out WHERE starts_with(scenario, 'Base')) AS base_uplift_pct,
+       s.risk_weeks = 0 AS all_safe
+FROM summary s"""
+
 # The grid fit: every (alpha, beta, gamma) on multiples of 0.1 with
 # beta <= alpha and gamma <= 1 - alpha, folded per cell; least sse wins, ties
 # within a relative 1e-12 to the smallest alpha, beta, gamma.
@@ -683,4 +729,7 @@ STATEMENTS = {
     "deal_verdict": DEAL_VERDICT_SQL,
     "holt_winters_grid_fit": HOLT_WINTERS_GRID_FIT_SQL,
     "cell_supply_forecast": CELL_SUPPLY_FORECAST_SQL,
+    "deal_comparison": DEAL_COMPARISON_SQL,
+    "deal_feasibility": DEAL_FEASIBILITY_SQL,
+    "presales_report_headlines": PRESALES_REPORT_HEADLINES_SQL,
 }
