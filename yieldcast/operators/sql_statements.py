@@ -624,6 +624,25 @@ SELECT s.committable_total, s.committed_total, s.net_total, s.risk_weeks,
        s.risk_weeks = 0 AS all_safe
 FROM summary s"""
 
+SORT_REPORT_SQL = AD_UNIT_PERFORMANCE_SQL.replace(
+    "ORDER BY revenue_inr DESC NULLS LAST, ad_unit",
+    "ORDER BY avg_cpm_inr DESC NULLS LAST, sell_through_pct ASC NULLS LAST, ad_unit",
+)
+
+CELL_CAMPAIGN_SUPPLY_SQL = _with(_CURRENT, _DEALS) + """,
+supply AS (
+  SELECT week_start, user_segment, device_type, CAST(sum(impressions_available) AS BIGINT) AS weekly_available
+  FROM valid WHERE week_start BETWEEN DATE '2024-10-14' AND DATE '2024-11-30'
+  GROUP BY week_start, user_segment, device_type
+),
+demand AS (
+  SELECT target_segment, target_device, CAST(sum(committed_impressions) AS BIGINT) AS committed
+  FROM deals GROUP BY target_segment, target_device
+)
+SELECT s.week_start, s.user_segment, s.device_type, s.weekly_available,
+       CAST(coalesce(d.committed // 6, 0) AS BIGINT) AS weekly_committed
+FROM supply s LEFT JOIN demand d ON d.target_segment = s.user_segment AND d.target_device = s.device_type"""
+
 # The grid fit: every (alpha, beta, gamma) on multiples of 0.1 with
 # beta <= alpha and gamma <= 1 - alpha, folded per cell; least sse wins, ties
 # within a relative 1e-12 to the smallest alpha, beta, gamma.
@@ -732,4 +751,6 @@ STATEMENTS = {
     "deal_comparison": DEAL_COMPARISON_SQL,
     "deal_feasibility": DEAL_FEASIBILITY_SQL,
     "presales_report_headlines": PRESALES_REPORT_HEADLINES_SQL,
+    "sort_report": SORT_REPORT_SQL,
+    "sql_query_run": CELL_CAMPAIGN_SUPPLY_SQL,
 }
