@@ -126,3 +126,21 @@ def test_many_series_equal_each_alone(spark):
     alone = fc.holt_winters_smooth(one, R.CELL, 0.3, 0.1, 0.2).first()
     same = together.filter((F.col("user_segment") == "news_enthusiast") & (F.col("device_type") == "mobile")).first()
     assert alone == same
+
+
+def test_estimated_fit_continues_a_noiseless_series(spark):
+    t = np.arange(40)
+    season = np.array([30.0, -10.0, 25.0, -45.0])
+    y = 500.0 + 4.0 * t + season[t % 4]
+    df = series_frame(spark, [("clean", [float(v) for v in y])])
+    fit = fc.holt_winters_fit(df, ["key"], method="estimated").first()
+    assert fit["sse"] == pytest.approx(0.0, abs=1e-6)
+    rows = fc.holt_winters_forecast(fc.holt_winters_fit(df, ["key"], method="estimated"), ["key"], 8).collect()
+    for r in rows:
+        tt = 39 + r["step"]
+        assert r["forecast"] == pytest.approx(500.0 + 4.0 * tt + season[tt % 4], rel=1e-6)
+
+
+def test_unknown_fit_method_is_rejected(spark, random_series):
+    with pytest.raises(ValueError):
+        fc.holt_winters_fit(series_frame(spark, random_series), ["key"], method="other")

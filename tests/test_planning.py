@@ -175,3 +175,34 @@ def test_unit_forecast_dates_and_weights(spark, tables):
     for r in rows:
         assert r["week_start"] == last + dt.timedelta(days=7 * r["step"])
         assert round(r["alpha"] * 10) == r["alpha"] * 10 and r["beta"] <= r["alpha"] and r["gamma"] <= 1 - r["alpha"] + 1e-9
+
+
+def test_forecast_run_and_chart_data(spark, tables):
+    import tempfile
+
+    from yieldcast.plans import presales
+
+    out = tempfile.mkdtemp(prefix="run-test-")
+    written = presales.run_forecast_job(tables["log"], tables["deals"], tables["mult"], tables["scen"], f"{out}/run")
+    assert set(written) == {"weekly_history", "forecast_plan", "deal_scenarios", "segment_analysis"}
+    assert written["forecast_plan"].count() == 6 and written["deal_scenarios"].count() == 3
+    counts = {r["dataset"]: r["rows"] for r in presales.run_chart_datasets(
+        tables["log"], tables["deals"], tables["mult"], tables["scen"], f"{out}/charts").collect()}
+    assert counts["elasticity_line"] == 100 and counts["ivt_share"] == 2 and counts["forecast_vs_commitments"] == 6
+    assert counts["elasticity_sample"] == 400 and counts["deal_comparison"] == 3
+    assert all(v > 0 for v in counts.values())
+
+
+def test_report_headlines_come_from_sections(spark, tables):
+    import tempfile
+
+    from yieldcast.plans import presales
+
+    out = tempfile.mkdtemp(prefix="run-test-")
+    head = presales.run_presales_report(tables["log"], tables["deals"], tables["mult"], tables["scen"], out).first()
+    summary = P.campaign_summary(P.net_availability(tables["log"], tables["deals"], tables["mult"])).first()
+    assert head["committable_total"] == summary["committable_total"] and head["risk_weeks"] == summary["risk_weeks"]
+    assert head["all_safe"] == (summary["risk_weeks"] == 0)
+    assert head["mean_sell_through_pct"] == pytest.approx(R.sell_through_kpis(tables["log"]).first()["mean_pct"])
+    base = [r for r in spark.read.parquet(f"{out}/deal_scenarios").collect() if r["scenario"].startswith("Base")]
+    assert head["base_uplift_pct"] == base[0]["revenue_uplift_pct"]

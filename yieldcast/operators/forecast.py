@@ -313,3 +313,14 @@ def holt_winters_estimated_fit(series: DataFrame, keys: Sequence[str]) -> DataFr
     if key_list:
         return series.groupBy(*key_list).applyInPandas(fit, schema)
     return series.mapInPandas(lambda it: (fit(p) for p in it), schema)
+
+
+def holt_winters_fit(series: DataFrame, keys: Sequence[str] = (), method: str = "estimated") -> DataFrame:
+    """Fitted weights and final state per series: "estimated" solves the start
+    state by least squares as well, "grid" searches the 0.1 grid from the
+    standard start state."""
+    if method == "grid":
+        return holt_winters_grid_fit(series, keys)
+    if method == "estimated":
+        return holt_winters_estimated_fit(series, keys)
+    raise ValueError(f"unknown Holt-Winters fit method: {method}")
