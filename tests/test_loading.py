@@ -224,3 +224,19 @@ def test_approximate_percentiles_within_rank_error(spark, data_dir):
         assert vel[dev]["above_400"] == sum(v > 400 for v in vals)
         for q, col in [(0.5, "p50"), (0.9, "p90"), (0.99, "p99"), (0.999, "p999")]:
             assert share_ok(vals, vel[dev][col], q, 0.001), (dev, col)
+
+
+def test_monitor_emits_updated_pairs(spark, data_dir, scratch):
+    log = read_table(spark, data_dir, "inventory_log")
+    src = f"{scratch}/src"
+    part = log.withColumn("_p", F.pmod(F.xxhash64("log_id"), F.lit(2)))
+    part.filter("_p = 0").drop("_p").write.parquet(f"{src}/a")
+    part.filter("_p = 1").drop("_p").write.parquet(f"{src}/b")
+    final = log_stream.stream_ivt_monitor(spark, f"{src}/*", f"{scratch}/ivt", 1)
+    updates = spark.read.parquet(f"{scratch}/ivt/updates")
+    assert sorted(r["batch_id"] for r in updates.select("batch_id").distinct().collect()) == [0, 1]
+    last = updates.filter("batch_id = 1").drop("batch_id")
+    cols = ["week_start", "ad_unit", "line_count", "flagged_rows", "flagged_served"]
+    assert last.select(*cols).exceptAll(final.select(*cols)).count() == 0
+    touched = part.filter("_p = 1").select("week_start", "ad_unit").distinct().count()
+    assert last.count() == touched

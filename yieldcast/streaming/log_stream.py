@@ -139,23 +139,31 @@ def batch_changes(spark: SparkSession, batch: DataFrame, batch_id: int, store: s
     return changes
 
 
-def _change_handler(spark: SparkSession, store: str, root: str, fold):
+def _change_handler(spark: SparkSession, work: str, fold, keys: list[str]):
     """foreachBatch handler: the batch's changes folded into result version
-    `batch_id`, built from the newest complete version before it."""
+    `batch_id`, built from the newest complete version before it; the rows of
+    the keys the batch touched are also written to `updates/batch_id=N`."""
+    store, root = f"{work}/accepted", f"{work}/result"
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         changes = batch_changes(spark, batch, batch_id, store)
         earlier = [v for v in committed_versions(spark, root) if v < batch_id]
         base = spark.read.parquet(f"{root}/v={earlier[-1]:08d}") if earlier else None
         fold(base, changes).write.mode("overwrite").parquet(f"{root}/v={batch_id:08d}")
+        current = spark.read.parquet(f"{root}/v={batch_id:08d}")
+        touched = changes.select(*keys).distinct()
+        updated = current.join(touched, [current[k].eqNullSafe(touched[k]) for k in keys], "left_semi")
+        updated.write.mode("overwrite").parquet(f"{work}/updates/batch_id={batch_id}")
 
     return handle
 
 
-def _run_changes(spark: SparkSession, source: str, work: str, fold, max_files_per_trigger: int | None) -> None:
+def _run_changes(
+    spark: SparkSession, source: str, work: str, fold, keys: list[str], max_files_per_trigger: int | None
+) -> None:
     query = (
         read_log_stream(spark, source, max_files_per_trigger)
-        .writeStream.foreachBatch(_change_handler(spark, f"{work}/accepted", f"{work}/result", fold))
+        .writeStream.foreachBatch(_change_handler(spark, work, fold, keys))
         .option("checkpointLocation", f"{work}/checkpoint")
         .trigger(availableNow=True)
         .start()
@@ -186,8 +194,9 @@ def stream_ivt_monitor(
 ) -> DataFrame:
     """Invalid traffic per (week, ad unit) over current line versions, kept
     current as lines and corrections stream in; progress, state and result
-    versions live under `work`. Returns the latest result."""
-    _run_changes(spark, source, work, _fold_ivt, max_files_per_trigger)
+    versions live under `work`, and each micro-batch's updated pairs under
+    `work/updates`. Returns the latest result."""
+    _run_changes(spark, source, work, _fold_ivt, ["week_start", "ad_unit"], max_files_per_trigger)
     latest = read_latest(spark, f"{work}/result")
     return latest.select(
         "week_start",
@@ -222,7 +231,7 @@ def stream_weekly_supply(
     """Weekly supply, sales and revenue of valid current lines, kept current as
     lines and corrections stream in; progress, state and result versions live
     under `work`. Returns the latest result."""
-    _run_changes(spark, source, work, _fold_supply, max_files_per_trigger)
+    _run_changes(spark, source, work, _fold_supply, ["week_start"], max_files_per_trigger)
     latest = read_latest(spark, f"{work}/result")
     return latest.filter(F.col("valid_lines") > 0).select(
         "week_start",
