@@ -50,22 +50,27 @@ def _scen(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def flag_invalid_traffic(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per current log line: which invalid-traffic rules fire (CTR, velocity, unbillable) and the 0/1 flag."""
     return T.flag_invalid_traffic(_log(spark, data_dir))
 
 
 def valid_traffic(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Current log lines that no invalid-traffic rule flags, with their stored columns."""
     return T.valid_traffic(_log(spark, data_dir))
 
 
 def campaign_window(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Valid current lines delivered in the campaign window (2024-10-14 to 2024-11-30, both included)."""
     return T.campaign_window(_log(spark, data_dir), CAMPAIGN_START, CAMPAIGN_END)
 
 
 def delivery_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Computed revenue (half-even, 2 dp) and sell-through beside each current line's reported values."""
     return T.delivery_metrics(_log(spark, data_dir))
 
 
 def sample_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A repeatable sample of 400 valid lines (seed 42) for the elasticity chart."""
     return T.sample_rows(_log(spark, data_dir), n=400, seed=42)
 
 
@@ -73,110 +78,137 @@ def sample_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def weekly_sell_through(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Weekly supply, sales, sell-through %, mean CPM and revenue of valid traffic."""
     return R.weekly_sell_through(_log(spark, data_dir))
 
 
 def unit_weekly_sell_through(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The weekly sell-through report for every (week, ad unit)."""
     return R.unit_weekly_sell_through(_log(spark, data_dir))
 
 
 def segment_performance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Supply, sales, sell-through, mean CPM and revenue per audience cell, highest CPM first."""
     return R.segment_performance(_log(spark, data_dir))
 
 
 def ad_unit_performance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Supply, sell-through, mean CPM and revenue per ad unit, highest revenue first."""
     return R.ad_unit_performance(_log(spark, data_dir))
 
 
 def cpm_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Lowest, mean and highest CPM and line count per ad unit."""
     return R.cpm_distribution(_log(spark, data_dir))
 
 
 def ivt_impact(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Line counts, served impressions, revenue and mean CTR of flagged against unflagged traffic."""
     return R.ivt_impact(_log(spark, data_dir))
 
 
 def log_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One-row log summary: lines, flagged share, supply, revenue, mean valid row sell-through."""
     return R.log_summary(_log(spark, data_dir))
 
 
 def ivt_share(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Valid and flagged line counts and shares; both classes always present."""
     return R.ivt_share(_log(spark, data_dir))
 
 
 def ivt_rate_by_unit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Invalid-traffic rate of each ad unit by line count."""
     return R.ivt_rate_by_unit(_log(spark, data_dir))
 
 
 def ivt_rule_breakdown(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Current lines by the combination of rules that fire, with served and revenue."""
     return R.ivt_rule_breakdown(_log(spark, data_dir))
 
 
 def weekly_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Unrounded weekly history of valid traffic, the input of forecasts and benchmarks."""
     return R.weekly_history(_log(spark, data_dir))
 
 
 def cell_weekly_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Unrounded weekly history per audience cell, the input of per-cell forecasts."""
     return R.cell_weekly_history(_log(spark, data_dir))
 
 
 def segment_analysis(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Supply, mean row sell-through and mean CPM per cell, for targeting checks."""
     return R.segment_analysis(_log(spark, data_dir))
 
 
 def top_segments(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten cells with the highest mean CPM, ranked."""
     return R.top_segments(_log(spark, data_dir), k=10)
 
 
 def cpm_pivot(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Segment × device matrix of mean CPM; empty cells stay null."""
     return R.cpm_pivot(_log(spark, data_dir))
 
 
 def sell_through_bands(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each week's sell-through % graded healthy, watch or low."""
     return R.sell_through_bands(_log(spark, data_dir))
 
 
 def sell_through_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean, peak and lowest weekly sell-through %."""
     return R.sell_through_kpis(_log(spark, data_dir))
 
 
 def sell_through_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Weekly sell-through % beside the all-week mean and the 78% target."""
     return R.sell_through_trend(_log(spark, data_dir))
 
 
 def pricing_benchmarks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean weekly CPM, mean weekly sell-through and the P75 weekly CPM (PMP floor)."""
     return R.site_pricing_benchmarks(_log(spark, data_dir))
 
 
 def unit_pricing_benchmarks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The pricing benchmarks per ad unit."""
     return R.unit_pricing_benchmarks(_log(spark, data_dir))
 
 
 def price_elasticity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Least-squares line of row sell-through % on CPM over all valid lines."""
     return R.price_elasticity(_log(spark, data_dir))
 
 
 def unit_price_elasticity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The price-elasticity line per ad unit."""
     return R.unit_price_elasticity(_log(spark, data_dir))
 
 
 def elasticity_trend_line(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The elasticity line at 100 evenly spaced prices from the lowest to the highest CPM."""
     return R.elasticity_trend_line(_log(spark, data_dir))
 
 
 def cpm_percentiles_approx(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Approximate 25th, 50th, 75th and 90th percentile CPM per ad unit."""
     return R.cpm_percentiles_approx(_log(spark, data_dir))
 
 
 def velocity_percentiles_approx(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Approximate velocity percentiles per device, to tune the velocity rule."""
     return R.velocity_percentiles_approx(_log(spark, data_dir))
 
 
 def log_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per delivery week: raw rows, repeats, corrections, late loads, rule breaks and nulls."""
     return R.log_quality_report(_log(spark, data_dir), lag_days=21)
 
 
 def weekly_restatement(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How each week's valid served and revenue changed through lines loaded after 2024-07-01."""
     return R.weekly_restatement(_log(spark, data_dir), LOG_CUTOFF)
 
 
@@ -191,18 +223,22 @@ def sort_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def overbooking_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each cell's weekly supply in the campaign window against its deals' weekly share."""
     return B.overbooking_check(_log(spark, data_dir), _deals(spark, data_dir), CAMPAIGN_START, CAMPAIGN_END, weeks=6)
 
 
 def rfp_match(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cells marked with the deals that target them and tiered rfp / healthy / other."""
     return B.rfp_match(_log(spark, data_dir), _deals(spark, data_dir))
 
 
 def segment_revenue_estimate(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each cell's estimated revenue from supply, mean row sell-through and mean CPM."""
     return B.segment_revenue_estimate(_log(spark, data_dir))
 
 
 def display_labels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Display labels for the audience-cell codes."""
     return B.display_labels(_log(spark, data_dir))
 
 
@@ -214,18 +250,22 @@ def _cell_series(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def holt_winters_smooth(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Final Holt-Winters state and squared error per cell with the default weights."""
     return FC.holt_winters_smooth(_cell_series(spark, data_dir), R.CELL, *P.DEFAULT_WEIGHTS)
 
 
 def holt_winters_grid_fit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per cell, the grid weights with the least one-step squared error and their state."""
     return FC.holt_winters_grid_fit(_cell_series(spark, data_dir), R.CELL)
 
 
 def holt_winters_estimated_fit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per cell, least-squares weights and start state and the resulting state."""
     return FC.holt_winters_estimated_fit(_cell_series(spark, data_dir), R.CELL)
 
 
 def holt_winters_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Six-week supply forecasts per cell with the default weights."""
     state = FC.holt_winters_smooth(_cell_series(spark, data_dir), R.CELL, *P.DEFAULT_WEIGHTS)
     return FC.holt_winters_forecast(state, R.CELL, FC.HORIZON)
 
@@ -257,11 +297,13 @@ def unit_supply_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def event_uplift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The site-wide six-week forecast times each step's festival multiplier."""
     fcst = P.supply_forecast(_log(spark, data_dir), (), P.DEFAULT_WEIGHTS)
     return P.event_uplift(fcst, _mult(spark, data_dir)).select("step", "raw_forecast", "multiplier", "event_adjusted")
 
 
 def committable_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The uplifted site-wide forecast less a 15% reserve."""
     fcst = P.supply_forecast(_log(spark, data_dir), (), P.DEFAULT_WEIGHTS)
     adjusted = P.event_uplift(fcst, _mult(spark, data_dir))
     return P.committable_inventory(adjusted, P.DEFAULT_BUFFER).select(
@@ -270,7 +312,9 @@ def committable_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def spread_commitments(spark: SparkSession, data_dir: str) -> DataFrame:
-    return P.spread_commitments(_deals(spark, data_dir), P.DEFAULT_FIRST_WEEK).drop("step", "_active_volume", "_even_split")
+    """Each current deal's weekly share over the six forecast weeks it is active in."""
+    spread = P.spread_commitments(_deals(spark, data_dir), P.DEFAULT_FIRST_WEEK)
+    return spread.drop("step", "_active_volume", "_even_split")
 
 
 def _site_plan(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -278,14 +322,17 @@ def _site_plan(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def net_availability(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Site-wide weekly plan: buffered forecast against all current deals, with the risk flag."""
     return _site_plan(spark, data_dir)
 
 
 def cell_net_availability(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Targeted weekly plan: each cell's buffered forecast against the deals on it."""
     return P.cell_net_availability(_log(spark, data_dir), _deals(spark, data_dir), _mult(spark, data_dir))
 
 
 def campaign_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Horizon totals of the site-wide plan and the number of overbooked weeks."""
     return P.campaign_summary(_site_plan(spark, data_dir))
 
 
@@ -302,22 +349,27 @@ def _scenarios(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def deal_scenarios(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Private-deal against open-auction revenue at each fill scenario."""
     return _scenarios(spark, data_dir)
 
 
 def deal_verdict(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Revenue gain of the private deal per scenario and whether to recommend it."""
     return P.deal_verdict(_scenarios(spark, data_dir))
 
 
 def forecast_vs_commitments(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Chart data: committable and committed impressions per week, in millions."""
     return P.forecast_vs_commitments(_site_plan(spark, data_dir))
 
 
 def deal_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Chart data: short scenario names, revenues in lakhs and signed uplift labels."""
     return P.deal_comparison(_scenarios(spark, data_dir))
 
 
 def deal_feasibility(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per current deal: whether its cell's buffered forecast covers all deals on it."""
     return P.deal_feasibility(_log(spark, data_dir), _deals(spark, data_dir), _mult(spark, data_dir))
 
 
@@ -372,17 +424,20 @@ def sql_query_run(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def log_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Loads the current, flagged log partitioned by week; rows breaking value rules are quarantined."""
     out = work_dir(spark, "log-ingest")
     return ingest.ingest_log(_log(spark, data_dir), f"{out}/inventory_log", f"{out}/quarantine").table
 
 
 def log_export_parse(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Parses the raw CSV export lines into typed rows; bad lines are quarantined."""
     out = work_dir(spark, "export-parse")
     lines = read_table(spark, data_dir, "log_export_lines")
     return ingest.load_export_lines(lines, f"{out}/parsed", f"{out}/quarantine").table
 
 
 def commitments_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Loads the current deals with normalised targets; unusable deals are quarantined."""
     out = work_dir(spark, "deal-ingest")
     return ingest.ingest_commitments(_deals(spark, data_dir), f"{out}/rfp_commitments", f"{out}/quarantine").table
 
@@ -402,11 +457,13 @@ def _merge_in_batches(spark, root, table, order, cutoff, merge):
 
 
 def log_corrections_merge(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Upserts later-loaded log rows batch by batch; each line keeps its latest version."""
     root = work_dir(spark, "log-merge")
     return _merge_in_batches(spark, root, _log(spark, data_dir), "loaded_at", LOG_CUTOFF, ingest.merge_log_batch)
 
 
 def commitments_merge(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Upserts later deal revisions batch by batch; each deal keeps its latest revision."""
     root = work_dir(spark, "deal-merge")
     return _merge_in_batches(spark, root, _deals(spark, data_dir), "updated_at", DEAL_CUTOFF, ingest.merge_deal_batch)
 
@@ -424,6 +481,7 @@ def result_csv_export(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def log_stream_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Streams the log into an append-only flagged table, each version exactly once."""
     out = work_dir(spark, "log-stream")
     return log_stream.stream_flagged_log(
         spark, table_path(data_dir, "inventory_log"), f"{out}/flagged_log", f"{out}/checkpoint"
@@ -431,11 +489,13 @@ def log_stream_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_ivt_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Streaming IVT per week and ad unit over current line versions."""
     out = work_dir(spark, "ivt-monitor")
     return log_stream.stream_ivt_monitor(spark, table_path(data_dir, "inventory_log"), out)
 
 
 def stream_weekly_supply(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Streaming weekly supply, sales and revenue of valid current lines."""
     out = work_dir(spark, "weekly-supply")
     return log_stream.stream_weekly_supply(spark, table_path(data_dir, "inventory_log"), out)
 
