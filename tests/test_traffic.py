@@ -130,3 +130,30 @@ def test_results_ignore_partitioning_and_order(spark):
 def test_valid_plus_flagged_is_all(log):
     share = {r["line_class"]: r["row_count"] for r in R.ivt_share(log).collect()}
     assert share["valid"] + share["flagged"] == T.current_rows(log).count()
+
+
+def test_sort_report_orders_nulls_last_and_breaks_ties(spark):
+    df = spark.createDataFrame(
+        [("b", 2.0, 1.0), ("a", 2.0, 1.0), ("c", None, 0.5), ("d", 3.0, None), (None, 2.0, 0.0)],
+        "k string, x double, y double",
+    )
+    got = [r["k"] for r in R.sort_report(df, [("x", "desc"), ("y", "asc")], ["k"]).collect()]
+    assert got == ["d", None, "a", "b", "c"]
+
+
+def test_top_segments_rank_with_null_prices(spark):
+    rows = [
+        (10, W1, "u", "mobile", "seg_a", 100, 50, 5.0, 90.0, 0.5, 0.01, 1.0, ts(9)),
+        (11, W1, "u", "desktop", "seg_a", 100, 50, 5.0, 120.0, 0.5, 0.01, 1.0, ts(9)),
+        (12, W1, "u", None, None, 100, 50, 5.0, 90.0, 0.5, 0.01, 1.0, ts(9)),
+        (13, W1, "u", "tablet", "seg_b", 100, 50, 5.0, None, 0.5, 0.01, 1.0, ts(9)),
+    ]
+    log = spark.createDataFrame(rows, LOG_SCHEMA)
+    got = [(r["cpm_rank"], r["user_segment"], r["device_type"], r["avg_cpm"]) for r in R.top_segments(log, k=10).collect()]
+    assert got == [
+        (1, "seg_a", "desktop", 120.0),
+        (2, "seg_a", "mobile", 90.0),
+        (3, None, None, 90.0),
+        (4, "seg_b", "tablet", None),
+    ]
+    assert [r["cpm_rank"] for r in R.top_segments(log, k=2).collect()] == [1, 2]
