@@ -240,3 +240,20 @@ def test_monitor_emits_updated_pairs(spark, data_dir, scratch):
     assert last.select(*cols).exceptAll(final.select(*cols)).count() == 0
     touched = part.filter("_p = 1").select("week_start", "ad_unit").distinct().count()
     assert last.count() == touched
+
+
+def test_table_helpers_round_trip(spark, scratch):
+    from yieldcast.sources.tables import DEAL_SCHEMA, commitments_table, scan_table, table_sink
+
+    # Two made-up deal records for the test.
+    records = [
+        ("RFP-1", "Example — Brand", "news_enthusiast", "mobile", dt.date(2024, 10, 15), dt.date(2024, 11, 30),
+         6000000, 120.0, "PMP", dt.datetime(2024, 9, 1, 10)),
+        ("RFP-2", "Another Advertiser", "finance_professional", None, dt.date(2024, 10, 20), dt.date(2024, 11, 30),
+         4000000, 95.5, "PG", dt.datetime(2024, 9, 2, 11)),
+    ]
+    deals = commitments_table(spark, records)
+    table_sink(deals, f"{scratch}/deals", ["deal_type"])
+    back = scan_table(spark, f"{scratch}/deals", DEAL_SCHEMA)
+    assert back.schema == DEAL_SCHEMA
+    assert sorted(back.collect()) == sorted(deals.collect())
