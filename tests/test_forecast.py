@@ -144,3 +144,15 @@ def test_estimated_fit_continues_a_noiseless_series(spark):
 def test_unknown_fit_method_is_rejected(spark, random_series):
     with pytest.raises(ValueError):
         fc.holt_winters_fit(series_frame(spark, random_series), ["key"], method="other")
+
+
+def test_estimated_forecast_beside_fixed(spark):
+    from yieldcast import jobs
+    from yieldcast.operators import planning as P
+
+    data_dir = os.path.join(os.environ["TEST_DATA_DIR"], "odd")
+    rows = jobs.estimated_supply_forecast(spark, data_dir).orderBy("step").collect()
+    fixed = P.supply_forecast(read_table(spark, data_dir, "inventory_log")).orderBy("step").collect()
+    assert [r["step"] for r in rows] == list(range(1, 7))
+    assert [r["fixed_forecast"] for r in rows] == pytest.approx([r["raw_forecast"] for r in fixed], rel=1e-12)
+    assert all(r["estimated_forecast"] is not None and 0 <= r["beta"] <= r["alpha"] + 1e-9 for r in rows)

@@ -296,6 +296,20 @@ def unit_supply_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     return _grid_forecast(R.weekly_history(_log(spark, data_dir), ["ad_unit"]), ["ad_unit"])
 
 
+def estimated_supply_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Site-wide six-week forecast from the least-squares fit beside the
+    fixed-weight forecast, both from the same weekly series, to compare methods."""
+    series = FC.weekly_series(R.weekly_history(_log(spark, data_dir)))
+    fixed = FC.holt_winters_forecast(FC.holt_winters_smooth(series, [], *P.DEFAULT_WEIGHTS), [])
+    fitted = FC.holt_winters_forecast(FC.holt_winters_estimated_fit(series, []), [])
+    both = fitted.select("step", "alpha", "beta", "gamma", F.col("forecast").alias("estimated_forecast")).join(
+        fixed.select("step", F.col("forecast").alias("fixed_forecast")), "step", "left"
+    )
+    return P.forecast_calendar(both, P.DEFAULT_FIRST_WEEK).select(
+        "step", "week_start", "fixed_forecast", "estimated_forecast", "alpha", "beta", "gamma"
+    )
+
+
 def event_uplift(spark: SparkSession, data_dir: str) -> DataFrame:
     """The site-wide six-week forecast times each step's festival multiplier."""
     fcst = P.supply_forecast(_log(spark, data_dir), (), P.DEFAULT_WEIGHTS)
