@@ -4,9 +4,9 @@ The forecast horizon is a handful of weekly steps, so after the history is
 aggregated every frame here has one row per (key, step) or per (deal, step).
 Deals are spread over the calendar by generating each deal's steps with
 `explode(sequence(1, horizon))`, never by joining deals with a calendar table.
-Small parameter tables (festival multipliers, fill scenarios) are filtered to
-the rows that can match before they are broadcast, and one-row site-wide
-figures enter other frames as scalar subqueries.
+The festival multipliers are filtered to the horizon's steps (unique by step)
+before they are broadcast; one-row site-wide figures (campaign totals,
+benchmarks) enter the fill scenarios as scalar subqueries.
 """
 
 from __future__ import annotations
