@@ -257,3 +257,11 @@ def test_table_helpers_round_trip(spark, scratch):
     back = scan_table(spark, f"{scratch}/deals", DEAL_SCHEMA)
     assert back.schema == DEAL_SCHEMA
     assert sorted(back.collect()) == sorted(deals.collect())
+
+
+def test_run_counts_table(spark, data_dir, scratch):
+    log = read_table(spark, data_dir, "inventory_log")
+    res = ingest.ingest_log(log, f"{scratch}/log", f"{scratch}/q")
+    row = res.write_counts(f"{scratch}/counts").first().asDict()
+    assert row == res.counts
+    assert row["rows_read"] == log.count() and row["lines_kept"] + row["quarantined"] == T.current_rows(log).count()

@@ -440,20 +440,26 @@ def sql_query_run(spark: SparkSession, data_dir: str) -> DataFrame:
 def log_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Loads the current, flagged log partitioned by week; rows breaking value rules are quarantined."""
     out = work_dir(spark, "log-ingest")
-    return ingest.ingest_log(_log(spark, data_dir), f"{out}/inventory_log", f"{out}/quarantine").table
+    result = ingest.ingest_log(_log(spark, data_dir), f"{out}/inventory_log", f"{out}/quarantine")
+    result.write_counts(f"{out}/run_counts")
+    return result.table
 
 
 def log_export_parse(spark: SparkSession, data_dir: str) -> DataFrame:
     """Parses the raw CSV export lines into typed rows; bad lines are quarantined."""
     out = work_dir(spark, "export-parse")
     lines = read_table(spark, data_dir, "log_export_lines")
-    return ingest.load_export_lines(lines, f"{out}/parsed", f"{out}/quarantine").table
+    result = ingest.load_export_lines(lines, f"{out}/parsed", f"{out}/quarantine")
+    result.write_counts(f"{out}/run_counts")
+    return result.table
 
 
 def commitments_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Loads the current deals with normalised targets; unusable deals are quarantined."""
     out = work_dir(spark, "deal-ingest")
-    return ingest.ingest_commitments(_deals(spark, data_dir), f"{out}/rfp_commitments", f"{out}/quarantine").table
+    result = ingest.ingest_commitments(_deals(spark, data_dir), f"{out}/rfp_commitments", f"{out}/quarantine")
+    result.write_counts(f"{out}/run_counts")
+    return result.table
 
 
 def _merge_in_batches(spark, root, table, order, cutoff, merge):
