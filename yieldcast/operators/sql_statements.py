@@ -643,42 +643,47 @@ SELECT s.week_start, s.user_segment, s.device_type, s.weekly_available,
        CAST(coalesce(d.committed // 6, 0) AS BIGINT) AS weekly_committed
 FROM supply s LEFT JOIN demand d ON d.target_segment = s.user_segment AND d.target_device = s.device_type"""
 
-# The grid fit: every (alpha, beta, gamma) on multiples of 0.1 with
-# beta <= alpha and gamma <= 1 - alpha, folded per cell; least sse wins, ties
-# within a relative 1e-12 to the smallest alpha, beta, gamma.
-_GRID = """
+def _grid_ctes(keys: list[str]) -> str:
+    kq = "".join(f"{c}, " for c in keys)
+    same = lambda x, y: " AND ".join(f"{x}.{c} IS NOT DISTINCT FROM {y}.{c}" for c in keys)
+    part = ", ".join(keys)
+    return f"""
 cands AS (
   SELECT CAST(a.range AS DOUBLE) / 10 AS alpha, CAST(b.range AS DOUBLE) / 10 AS beta, CAST(g.range AS DOUBLE) / 10 AS gamma
   FROM range(11) a, range(11) b, range(11) g WHERE b.range <= a.range AND g.range <= 10 - a.range
 ),
 gfold AS (
-  SELECT s.user_segment, s.device_type, c.alpha, c.beta, c.gamma, CAST(0 AS BIGINT) AS t,
+  SELECT {"".join(f"s.{c}, " for c in keys)}c.alpha, c.beta, c.gamma, CAST(0 AS BIGINT) AS t,
          s.l0 AS l, s.b0 AS b, s.y1 - s.l0 AS s0, s.y2 - s.l0 AS s1, s.y3 - s.l0 AS s2, s.y4 - s.l0 AS s3,
          CAST(0 AS DOUBLE) AS sse
   FROM starts s, cands c
   UNION ALL
-  SELECT r.user_segment, r.device_type, r.alpha, r.beta, r.gamma, r.t + 1,
+  SELECT {"".join(f"r.{c}, " for c in keys)}r.alpha, r.beta, r.gamma, r.t + 1,
     r.alpha * (x.y - r.s0) + (CAST(1 AS DOUBLE) - r.alpha) * (r.l + r.b),
     r.beta * ((r.alpha * (x.y - r.s0) + (CAST(1 AS DOUBLE) - r.alpha) * (r.l + r.b)) - r.l) + (CAST(1 AS DOUBLE) - r.beta) * r.b,
     r.s1, r.s2, r.s3,
     r.gamma * (x.y - r.l - r.b) + (CAST(1 AS DOUBLE) - r.gamma) * r.s0,
     r.sse + (x.y - (r.l + r.b + r.s0)) * (x.y - (r.l + r.b + r.s0))
-  FROM gfold r JOIN series x ON x.user_segment IS NOT DISTINCT FROM r.user_segment
-    AND x.device_type IS NOT DISTINCT FROM r.device_type AND x.t = r.t + 1
+  FROM gfold r JOIN series x ON {same("x", "r")} AND x.t = r.t + 1
 ),
 gfinal AS (
-  SELECT f.*, min(f.sse) OVER (PARTITION BY f.user_segment, f.device_type) AS min_sse
-  FROM gfold f JOIN lengths n ON n.user_segment IS NOT DISTINCT FROM f.user_segment
-    AND n.device_type IS NOT DISTINCT FROM f.device_type AND f.t = n.n_weeks
+  SELECT f.*, min(f.sse) OVER (PARTITION BY {", ".join(f"f.{c}" for c in keys)}) AS min_sse
+  FROM gfold f JOIN lengths n ON {same("n", "f")} AND f.t = n.n_weeks
   WHERE n.n_weeks >= 8
 ),
 gbest AS (
   SELECT * FROM (
-    SELECT *, row_number() OVER (PARTITION BY user_segment, device_type ORDER BY alpha, beta, gamma) AS rk
+    SELECT *, row_number() OVER (PARTITION BY {part} ORDER BY alpha, beta, gamma) AS rk
     FROM gfinal WHERE abs(sse - min_sse) <= 1e-12 * abs(min_sse)
   ) WHERE rk = 1
 )"""
 
+
+# The grid fit: every (alpha, beta, gamma) on multiples of 0.1 with
+# beta <= alpha and gamma <= 1 - alpha, folded per cell; least sse wins, ties
+# within a relative 1e-12 to the smallest alpha, beta, gamma.
+_GRID = _grid_ctes(_CELL_KEYS)
+
 HOLT_WINTERS_GRID_FIT_SQL = _with_recursive(_CURRENT, _holt_winters_ctes(_CELL_KEYS), _GRID) + """
 SELECT n.user_segment, n.device_type, g.alpha, g.beta, g.gamma, g.l AS level, g.b AS trend,
        CASE WHEN g.l IS NOT NULL THEN [g.s0, g.s1, g.s2, g.s3] END AS season, g.sse
@@ -691,6 +696,12 @@ SELECT g.user_segment, g.device_type, CAST(h.range + 1 AS INTEGER) AS step,
        g.l + (h.range + 1) * g.b + [g.s0, g.s1, g.s2, g.s3][(h.range % 4) + 1] AS forecast
 FROM gbest g, table_last l, range(6) h"""
 
+UNIT_SUPPLY_FORECAST_SQL = _with_recursive(_CURRENT, _holt_winters_ctes(["ad_unit"]), _grid_ctes(["ad_unit"])) + """
+SELECT g.ad_unit, CAST(h.range + 1 AS INTEGER) AS step,
+       l.last_week + CAST(7 * (h.range + 1) AS INTEGER) AS week_start, g.alpha, g.beta, g.gamma,
+       g.l + (h.range + 1) * g.b + [g.s0, g.s1, g.s2, g.s3][(h.range % 4) + 1] AS forecast
+FROM gbest g, table_last l, range(6) h"""
+
 # Query name → statement, for every query with a DuckDB statement.
 STATEMENTS = {
     "flag_invalid_traffic": FLAG_INVALID_TRAFFIC_SQL,
@@ -753,4 +764,5 @@ STATEMENTS = {
     "presales_report_headlines": PRESALES_REPORT_HEADLINES_SQL,
     "sort_report": SORT_REPORT_SQL,
     "sql_query_run": CELL_CAMPAIGN_SUPPLY_SQL,
+    "unit_supply_forecast": UNIT_SUPPLY_FORECAST_SQL,
 }
