@@ -702,6 +702,58 @@ SELECT g.ad_unit, CAST(h.range + 1 AS INTEGER) AS step,
        g.l + (h.range + 1) * g.b + [g.s0, g.s1, g.s2, g.s3][(h.range % 4) + 1] AS forecast
 FROM gbest g, table_last l, range(6) h"""
 
+_Q = '"(?:[^"]|"")*"'
+_F = f'(?:{_Q}|[^,"]*)'
+
+
+def _export_field(i: int) -> str:
+    raw = f"fields[{i + 1}]"
+    return f"""nullif(CASE WHEN starts_with({raw}, '"') THEN replace({raw}[2:-2], '""', '"') ELSE {raw} END, '')"""
+
+
+_EXPORT_NAMES = ["log_id", "week_start", "ad_unit", "device_type", "user_segment", "impressions_available",
+                 "impressions_served", "revenue_inr", "cpm_inr", "sell_through_rate", "ctr_simulated", "imp_velocity_per_hr"]
+_EXPORT_KINDS = ["int", "date", "text", "text", "text", "int", "int", "dec", "dec", "dec", "dec", "dec"]
+
+
+def _typed(name: str, kind: str) -> tuple[str, str]:
+    v = f"v_{name}"
+    if kind == "int":
+        ok = f"regexp_full_match({v}, '-?[0-9]+') AND TRY_CAST({v} AS BIGINT) IS NOT NULL"
+        return f"CASE WHEN {ok} THEN CAST({v} AS BIGINT) END", ok
+    if kind == "dec":
+        ok = f"regexp_full_match({v}, '-?([0-9]+([.][0-9]*)?|[.][0-9]+)')"
+        return f"CASE WHEN {ok} THEN CAST({v} AS DOUBLE) END", ok
+    if kind == "date":
+        ok = f"regexp_full_match({v}, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}') AND TRY_CAST({v} AS DATE) IS NOT NULL"
+        return f"CASE WHEN {ok} THEN CAST({v} AS DATE) END", ok
+    return v, "TRUE"
+
+
+_typed_cols = [_typed(n, k) for n, k in zip(_EXPORT_NAMES, _EXPORT_KINDS)]
+_good = " AND ".join(
+    [f"v_{n} IS NOT NULL" for n in ("log_id", "week_start", "ad_unit", "impressions_available")]
+    + [f"(v_{n} IS NULL OR ({ok}))" for n, (_, ok) in zip(_EXPORT_NAMES, _typed_cols) if ok != "TRUE"]
+)
+
+LOG_EXPORT_PARSE_SQL = f"""
+WITH lines AS (
+  SELECT file_name, line_no, regexp_replace(regexp_replace(line, '\\r$', ''), '^\\x{{FEFF}}', '') AS text
+  FROM log_export_lines
+),
+split AS (
+  SELECT file_name, line_no, text, regexp_full_match(text, '{_F}(?:,{_F})*') AS well_formed,
+         regexp_extract_all(text, '(?:^|,)({_Q}|[^,"]*)', 1) AS fields
+  FROM lines WHERE line_no <> 1 AND text <> ''
+),
+vals AS (
+  SELECT file_name, line_no, well_formed, len(fields) AS n,
+         {", ".join(f"{_export_field(i)} AS v_{n}" for i, n in enumerate(_EXPORT_NAMES))}
+  FROM split
+)
+SELECT file_name, line_no, {", ".join(f"{expr} AS {n}" for n, (expr, _) in zip(_EXPORT_NAMES, _typed_cols))}
+FROM vals WHERE well_formed AND n = 12 AND {_good}"""
+
 # Query name → statement, for every query with a DuckDB statement.
 STATEMENTS = {
     "flag_invalid_traffic": FLAG_INVALID_TRAFFIC_SQL,
@@ -765,4 +817,5 @@ STATEMENTS = {
     "sort_report": SORT_REPORT_SQL,
     "sql_query_run": CELL_CAMPAIGN_SUPPLY_SQL,
     "unit_supply_forecast": UNIT_SUPPLY_FORECAST_SQL,
+    "log_export_parse": LOG_EXPORT_PARSE_SQL,
 }
