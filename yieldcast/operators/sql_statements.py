@@ -754,6 +754,17 @@ vals AS (
 SELECT file_name, line_no, {", ".join(f"{expr} AS {n}" for n, (expr, _) in zip(_EXPORT_NAMES, _typed_cols))}
 FROM vals WHERE well_formed AND n = 12 AND {_good}"""
 
+CHART_DATASETS_RUN_SQL = _with_recursive(_CURRENT, _DEALS, _holt_winters_ctes([]), _UPLIFT, _PLAN, _SCENARIOS, _POINTS) + """
+SELECT 'trend' AS dataset, count(DISTINCT week_start) AS "rows" FROM valid
+UNION ALL SELECT 'elasticity_sample', least(count(*), 400) FROM valid
+UNION ALL SELECT 'elasticity_fit', 1
+UNION ALL SELECT 'elasticity_line', CASE WHEN count(*) > 0 THEN 100 ELSE 0 END FROM pts
+UNION ALL SELECT 'forecast_vs_commitments', count(*) FROM plan
+UNION ALL SELECT 'deal_comparison', count(*) FROM scen_out
+UNION ALL SELECT 'cpm_matrix', count(DISTINCT coalesce(user_segment, '<null>')) FROM valid
+UNION ALL SELECT 'ivt_share', 2
+UNION ALL SELECT 'ivt_rate_by_unit', count(DISTINCT ad_unit) FROM cur"""
+
 # Query name → statement, for every query with a DuckDB statement.
 STATEMENTS = {
     "flag_invalid_traffic": FLAG_INVALID_TRAFFIC_SQL,
@@ -818,4 +829,5 @@ STATEMENTS = {
     "sql_query_run": CELL_CAMPAIGN_SUPPLY_SQL,
     "unit_supply_forecast": UNIT_SUPPLY_FORECAST_SQL,
     "log_export_parse": LOG_EXPORT_PARSE_SQL,
+    "chart_datasets_run": CHART_DATASETS_RUN_SQL,
 }
