@@ -311,7 +311,10 @@ def holt_winters_estimated_fit(series: DataFrame, keys: Sequence[str]) -> DataFr
         return pd.DataFrame(out, columns=schema.fieldNames())
 
     if key_list:
-        return series.groupBy(*key_list).applyInPandas(fit, schema)
+        # Few series may sit in one small partition after aggregation; spread
+        # them over all cores so the fits run side by side.
+        spread = series.sparkSession.sparkContext.defaultParallelism
+        return series.repartition(spread, *key_list).groupBy(*key_list).applyInPandas(fit, schema)
     return series.mapInPandas(lambda it: (fit(p) for p in it), schema)
 
 
