@@ -265,3 +265,16 @@ def test_run_counts_table(spark, data_dir, scratch):
     row = res.write_counts(f"{scratch}/counts").first().asDict()
     assert row == res.counts
     assert row["rows_read"] == log.count() and row["lines_kept"] + row["quarantined"] == T.current_rows(log).count()
+
+
+def test_sql_query_over_named_tables(spark, data_dir):
+    from yieldcast.plans.sql import sql_query
+
+    log = read_table(spark, data_dir, "inventory_log")
+    got = sql_query(
+        spark,
+        "SELECT week_start, count(DISTINCT log_id) AS lines FROM lines_view GROUP BY week_start",
+        lines_view=log,
+    )
+    expected = log.groupBy("week_start").agg(F.countDistinct("log_id").alias("lines"))
+    assert got.exceptAll(expected).count() == 0 and got.count() == expected.count()
