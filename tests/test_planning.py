@@ -206,3 +206,9 @@ def test_report_headlines_come_from_sections(spark, tables):
     assert head["mean_sell_through_pct"] == pytest.approx(R.sell_through_kpis(tables["log"]).first()["mean_pct"])
     base = [r for r in spark.read.parquet(f"{out}/deal_scenarios").collect() if r["scenario"].startswith("Base")]
     assert head["base_uplift_pct"] == base[0]["revenue_uplift_pct"]
+
+
+def test_forecast_calendar_labels_steps(spark):
+    steps = spark.createDataFrame([(1,), (2,), (6,)], "step int")
+    got = {r["step"]: r["week_start"] for r in P.forecast_calendar(steps, "2024-10-16").collect()}
+    assert got == {1: dt.date(2024, 10, 21), 2: dt.date(2024, 10, 28), 6: dt.date(2024, 11, 25)}
