@@ -11,8 +11,13 @@ from __future__ import annotations
 import os
 import tempfile
 import uuid
+import zipfile
+from pathlib import Path
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+
+#: Archives already sent, by application.
+SHIPPED: set[str] = set()
 
 # Settings the jobs are designed for; all are runtime SQL settings.
 RECOMMENDED_SQL_CONF = {
@@ -72,14 +77,27 @@ def work_dir(spark: SparkSession, name: str) -> str:
 
 
 def ship_package(spark: SparkSession) -> None:
-    """Make this package importable in the Python workers that run its pandas
-    functions, by adding its parent folder to the workers' PYTHONPATH.
+    """Send this package to the Python workers once per application, as a zip
+    file that Spark distributes; executors need no copy of their own."""
+    context = spark.sparkContext
+    name = f"yieldcast-{context.applicationId}.zip"
+    if name in SHIPPED:
+        return
+    source = Path(__file__).resolve().parent
+    archive = os.path.join(tempfile.mkdtemp(prefix="yieldcast-"), name)
+    with zipfile.ZipFile(archive, "w") as z:
+        for file in sorted(source.rglob("*.py")):
+            z.write(file, file.relative_to(source.parent))
+    context.addPyFile(archive)
+    SHIPPED.add(name)
+
+
+def stored(df: DataFrame, folder: str, name: str) -> DataFrame:
+    """Write a table once into a job's work folder and read it from there.
 
-    Executors must see the same folder (a shared image or file system);
-    deployments that install the package on every executor need nothing.
+    Later steps then start from shared files: nothing is computed twice, and a
+    lost executor costs only its running tasks.
     """
-    root = os.path.dirname(os.path.dirname(os.path.abspath(__file__)))
-    env = spark.sparkContext.environment
-    paths = [p for p in env.get("PYTHONPATH", "").split(os.pathsep) if p]
-    if root not in paths:
-        env["PYTHONPATH"] = os.pathsep.join([root, *paths])
+    path = f"{folder}/{name}"
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
