@@ -7,7 +7,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from yieldcast.llm import exact_copies, near_duplicates, repeated_lines
+from yieldcast.llm import exact_copies, near_duplicates, packing, repeated_lines
 from yieldcast.session import work_dir
 
 
@@ -32,3 +32,9 @@ def shared_line_report(spark: SparkSession, data_dir: str) -> DataFrame:
 def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Groups of documents that share 85 % of their four-word shingles."""
     return near_duplicates.near_duplicates(documents(spark, data_dir), shingle_words=4, percent=85)
+
+
+def packed_corpus(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All documents as token pieces packed into as few 4096-token sequences as best fit needs."""
+    pieces = packing.token_pieces(documents(spark, data_dir), size=4096, end_id=1)
+    return packing.pack(pieces.select("doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32")), size=4096)
