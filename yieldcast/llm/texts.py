@@ -20,6 +20,10 @@ _MASK = (1 << 64) - 1
 
 IS_SPACE = np.zeros(256, dtype=bool)
 IS_SPACE[[0x20, 0x09, 0x0A, 0x0B, 0x0C, 0x0D]] = True
+#: Kinds of bytes: white space, and all that make words.
+WORDS = (~IS_SPACE).astype(np.uint8)
+#: Kinds that keep ASCII punctuation apart from letters and digits.
+WORDS_AND_SIGNS = np.array([0 if IS_SPACE[b] else 2 if 33 <= b < 127 and not chr(b).isalnum() else 1 for b in range(256)], dtype=np.uint8)
 #: Lower-cases A-Z and leaves every other byte alone.
 LOWER = np.arange(256, dtype=np.uint8)
 LOWER[65:91] += 32
@@ -84,23 +88,17 @@ def spans(raw: np.ndarray) -> Iterator[tuple[int, int]]:
         at = end
 
 
-def word_bounds(raw: np.ndarray, bounds: np.ndarray, at: int, end: int) -> tuple[np.ndarray, np.ndarray]:
-    """Starts and ends of the words in raw[at:end]; a new row always starts a new word."""
-    word = ~IS_SPACE[raw[at:end]]
-    first = np.zeros(end - at + 1, dtype=bool)
-    rows = bounds[np.searchsorted(bounds, at) : np.searchsorted(bounds, end, side="right")] - at
-    first[rows] = True
-    first[0] = True
-    first[-1] = True
-    after = np.empty_like(word)
-    after[0] = True
-    np.logical_not(word[:-1], out=after[1:])
-    starts = np.flatnonzero(word & (after | first[:-1]))
-    before = np.empty_like(word)
-    before[-1] = True
-    np.logical_not(word[1:], out=before[:-1])
-    ends = np.flatnonzero(word & (before | first[1:])) + 1
-    return starts + at, ends + at
+def word_bounds(raw: np.ndarray, bounds: np.ndarray, at: int, end: int, kinds: np.ndarray = WORDS) -> tuple[np.ndarray, np.ndarray]:
+    """Starts and ends of the words in raw[at:end].
+
+    A word is a run of bytes of one kind other than 0; a new row always starts a new word.
+    """
+    kind = kinds[raw[at:end]]
+    change = np.ones(end - at + 1, dtype=bool)
+    np.not_equal(kind[1:], kind[:-1], out=change[1:-1])
+    change[bounds[np.searchsorted(bounds, at) : np.searchsorted(bounds, end, side="right")] - at] = True
+    word = kind > 0
+    return np.flatnonzero(word & change[:-1]) + at, np.flatnonzero(word & change[1:]) + 1 + at
 
 
 def hash_ranges(raw: np.ndarray, at: int, end: int, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
@@ -114,12 +112,12 @@ def hash_ranges(raw: np.ndarray, at: int, end: int, starts: np.ndarray, ends: np
     return mix((total[ends - at] - total[starts - at]) * down[starts - at])
 
 
-def word_hashes(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+def word_hashes(column: pa.Array, kinds: np.ndarray = WORDS) -> tuple[np.ndarray, np.ndarray]:
     """Hashes of all words of a string column, and each row's bounds among them."""
     raw, bounds = utf8(column)
     found, at_starts = [], []
     for at, end in spans(raw):
-        starts, ends = word_bounds(raw, bounds, at, end)
+        starts, ends = word_bounds(raw, bounds, at, end, kinds)
         found.append(hash_ranges(raw, at, end, starts, ends))
         at_starts.append(starts)
     if not found:
