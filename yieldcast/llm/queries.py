@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
+import secrets
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from yieldcast.llm import exact_copies, near_duplicates, packing, repeated_lines
+from yieldcast.llm import exact_copies, licences, mixtures, near_duplicates, packing, pseudonyms, repeated_lines, resampling
 from yieldcast.session import work_dir
 
 
@@ -38,3 +39,28 @@ def packed_corpus(spark: SparkSession, data_dir: str) -> DataFrame:
     """All documents as token pieces packed into as few 4096-token sequences as best fit needs."""
     pieces = packing.token_pieces(documents(spark, data_dir), size=4096, end_id=1)
     return packing.pack(pieces.select("doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32")), size=4096)
+
+
+def licence_matches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Licence notices in all documents, with coverage and place."""
+    return licences.find_licences(documents(spark, data_dir))
+
+
+def pseudonymised_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All documents with personal values replaced.
+
+    The key is the setting spark.yieldcast.pseudonym.key. Without it a new key is
+    made, and pseudonyms link documents within this run only.
+    """
+    key = spark.sparkContext.getConf().get("spark.yieldcast.pseudonym.key", None) or secrets.token_hex(32)
+    return pseudonyms.pseudonymised(documents(spark, data_dir), key.encode())
+
+
+def quality_selection(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's importance weight, and whether it is among those that resemble good text."""
+    return resampling.resample(documents(spark, data_dir), spark.read.parquet(f"{data_dir}/labels.parquet"))
+
+
+def source_mixture(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A mix of all documents in which small sources are repeated at most twice as often as large ones."""
+    return mixtures.mix_sources(documents(spark, data_dir), least_entropy=0.95, most_repeats=2.0)
