@@ -11,16 +11,20 @@ distinct word shingles. Every link is found, without comparing all pairs:
    never exceeds the number of differing shingles. Of some agreeing block the
    next one differs in one shingle at most and the next two in two at most,
    which rules out chance meetings. Block counts depend on a band of set sizes.
-3. Classes that meet in a block are first compared with one pivot per block and
+3. Classes that meet in a block are first compared with the one among them that
+   meets most others, such as the text that many edited copies come from, and
    gathered into components. Only classes that meet and are still apart are then
    compared with each other, so a large group of near copies does not cost the
    square of its size.
-4. Comparisons are exact, on the complete shingle sets.
+4. Before any comparison, parity sketches of the whole sets rule out most pairs
+   that are not alike. Comparisons are exact, on the complete shingle sets.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
+from operator import add
 
 import numpy as np
 import pyarrow as pa
@@ -35,6 +39,8 @@ from yieldcast.session import ship_package, stored, work_dir
 BAND = 1.4
 #: Blocks with so few shingles are joined on half of the next block as well.
 LIGHT = 2
+#: Columns of the whole-set parity sketch, 64 bits each.
+PARITY = [f"parity_{i}" for i in range(8)]
 
 
 def size_bands(largest: int) -> np.ndarray:
@@ -128,50 +134,39 @@ def _batch(**columns: list[np.ndarray]) -> pa.RecordBatch:
 
 
 def _meetings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Of rows sorted by key and class, those whose key several classes have, with the key's first class as pivot."""
-    kept: list[np.ndarray] = []  # the last row so far: key, class, near
-    pivot = np.zeros((1, 3), dtype=np.int64)
-    open_run = False  # the last row's key already had two classes
+    """Of rows sorted by key and class, one for each key and class whose key several classes have."""
+    last = np.zeros((0, 3), dtype=np.int64)  # the last row so far: key, class, near
+    shared = False  # whether an earlier class has its key
 
-    def near(a: np.ndarray, b: np.ndarray) -> np.ndarray:
-        differ = (a ^ b).view(np.uint64)
-        return (np.bitwise_count(differ) <= 2) & (np.bitwise_count(differ >> np.uint64(32)) <= 1)
+    def met(rows: np.ndarray) -> pa.RecordBatch:
+        return pa.RecordBatch.from_arrays([pa.array(c) for c in rows.T], ["key", "class", "near"])
 
     for batch in batches:
-        rows = np.stack([batch[c].to_numpy() for c in ("key", "class", "near")], axis=1)
-        rows = np.concatenate([*kept, rows])
+        rows = np.concatenate([last, np.stack([batch[c].to_numpy() for c in ("key", "class", "near")], axis=1)])
         if not len(rows):
             continue
         new = np.ones(len(rows), dtype=bool)
         new[1:] = (rows[1:, :2] != rows[:-1, :2]).any(axis=1)
         rows = rows[new]
-        start = np.ones(len(rows), dtype=bool)
-        start[1:] = rows[1:, 0] != rows[:-1, 0]
-        first = rows[np.maximum.accumulate(np.where(start, np.arange(len(rows)), 0))]
-        if kept and open_run:
-            first[rows[:, 0] == pivot[0, 0]] = pivot
-        several = ~start
-        several[:-1] |= ~start[1:]
-        several[0] |= bool(kept) and open_run
+        several = np.zeros(len(rows), dtype=bool)
+        several[1:] = rows[1:, 0] == rows[:-1, 0]
+        several[:-1] |= several[1:]
+        several[0] |= shared
         # the last row waits for the next batch, which may continue its key
-        kept, pivot, open_run = [rows[-1:]], first[-1:], bool(several[-1])
-        yield _met(rows[:-1][several[:-1]], first[:-1][several[:-1]], near)
-    if kept and open_run:
-        yield _met(kept[0], pivot, near)
-
-
-def _met(rows: np.ndarray, first: np.ndarray, near) -> pa.RecordBatch:
-    return pa.RecordBatch.from_arrays(
-        [pa.array(rows[:, 0]), pa.array(rows[:, 1]), pa.array(rows[:, 2]), pa.array(first[:, 1]), pa.array(near(rows[:, 2], first[:, 2]))],
-        ["key", "class", "near", "pivot", "near_pivot"],
-    )
+        last, shared = rows[-1:], bool(several[-1])
+        yield met(rows[:-1][several[:-1]])
+    if shared:
+        yield met(last)
 
 
 def _sets(size: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            sets = pa.array([s.tobytes() for s in shingle_sets(batch["text"], size)], pa.binary())
-            yield pa.RecordBatch.from_arrays([batch["class"], sets], ["class", "shingles"])
+            sets = list(shingle_sets(batch["text"], size))
+            odd = np.array([np.bincount((s >> np.uint64(3)).astype(np.int64) & (64 * len(PARITY) - 1), minlength=64 * len(PARITY)) & 1 for s in sets], dtype=np.uint8)
+            words = np.packbits(odd.reshape(-1, 64 * len(PARITY)), axis=1).view(np.int64)
+            columns = [batch["class"], pa.array([s.tobytes() for s in sets], pa.binary()), pa.array([len(s) for s in sets], pa.int64()), *(pa.array(w) for w in words.T)]
+            yield pa.RecordBatch.from_arrays(columns, ["class", "shingles", "size", *PARITY])
 
     return run
 
@@ -191,17 +186,23 @@ def _linked(percent: int):
     return run
 
 
+def _may_link(a: str, b: str, percent: int) -> Column:
+    """Whether the sizes and whole-set sketches of two classes allow a link; columns are named by these prefixes."""
+    low, high = F.least(f"{a}size", f"{b}size"), F.greatest(f"{a}size", f"{b}size")
+    distance = reduce(add, (F.bit_count(F.col(a + w).bitwiseXOR(F.col(b + w))) for w in PARITY))
+    return (low * 100 >= high * percent) & (distance * (100 + percent) <= (low + high) * (100 - percent))
+
+
 def _links(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """The pairs (a, b) of classes whose shingle sets are similar enough."""
-    a = sets.select(F.col("class").alias("a"), F.col("shingles").alias("a_shingles"), F.col("size").alias("a_size"))
-    b = sets.select(F.col("class").alias("b"), F.col("shingles").alias("b_shingles"), F.col("size").alias("b_size"))
-    sized = F.least("a_size", "b_size") * 100 >= F.greatest("a_size", "b_size") * percent
-    both = pairs.join(a, "a").join(b, "b").where(sized)
+    a, b = (sets.select(F.col("class").alias(x), *(F.col(c).alias(f"{x}_{c}") for c in sets.columns[1:])) for x in "ab")
+    both = pairs.join(a, "a").join(b, "b").where(_may_link("a_", "b_", percent))
     return both.select("a", "b", "a_shingles", "b_shingles").mapInArrow(_linked(percent), "a long, b long")
 
 
-def _close(a: Column, b: Column) -> Column:
-    differ = a.bitwiseXOR(b)
+def _close(a: str, b: str) -> Column:
+    """Whether the blocks after two agreeing ones differ as little as those of some agreeing block must."""
+    differ = F.col(a).bitwiseXOR(F.col(b))
     return (F.bit_count(differ) <= 2) & (F.bit_count(F.shiftrightunsigned(differ, 32)) <= 1)
 
 
@@ -227,23 +228,28 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80,
 
     sketches = docs.mapInArrow(_sketches(shingle_words, percent), "key long, class long, near long")
     met = stored(
-        sketches.repartition("key").sortWithinPartitions("key", "class").mapInArrow(_meetings, "key long, class long, near long, pivot long, near_pivot boolean"),
+        sketches.repartition("key").sortWithinPartitions("key", "class").mapInArrow(_meetings, "key long, class long, near long"),
         folder, "meetings",
     )
     chosen = classes.join(met.select("class").distinct(), "class")
     texts = docs.join(chosen.select("doc_id", "class").hint("shuffle_hash"), "doc_id")
-    sets = stored(texts.select("class", "text").mapInArrow(_sets(shingle_words), "class long, shingles binary").withColumn("size", F.length("shingles") / 8), folder, "sets")
+    columns = "class long, shingles binary, size long, " + ", ".join(f"{w} long" for w in PARITY)
+    sets = stored(texts.select("class", "text").mapInArrow(_sets(shingle_words), columns), folder, "sets")
 
-    to_pivot = met.where("near_pivot AND class != pivot").select(F.col("pivot").alias("a"), F.col("class").alias("b")).distinct()
+    crowds = met.join(met.groupBy("key").agg(F.count("*").alias("crowd")), "key").groupBy("class").agg(F.sum("crowd").alias("crowd"))
+    pivots = met.join(crowds, "class").groupBy("key").agg(F.max(F.struct("crowd", "class", "near")).alias("pivot"))
+    to_pivot = met.join(pivots, "key").where((F.col("class") != F.col("pivot.class")) & _close("near", "pivot.near"))
+    to_pivot = to_pivot.select(F.col("pivot.class").alias("a"), F.col("class").alias("b")).distinct()
     first = stored(_links(to_pivot, sets, percent), folder, "pivot-links")
     gathered = connected_components(first, f"{folder}/gathered")
 
     labelled = met.join(gathered.withColumnRenamed("node", "class"), "class", "left").withColumn("component", F.coalesce("component", "class"))
     apart = labelled.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low != high")
-    open_keys = stored(labelled.join(apart.select("key"), "key", "left_semi").select("key", "class", "near", "component"), folder, "apart")
+    open_keys = labelled.join(apart.select("key"), "key", "left_semi").join(sets.drop("shingles"), "class")
+    open_keys = stored(open_keys, folder, "apart")
     x, y = open_keys.alias("x"), open_keys.alias("y")
     met_apart = (F.col("x.key") == F.col("y.key")) & (F.col("x.class") < F.col("y.class")) & (F.col("x.component") != F.col("y.component"))
-    rest = x.join(y, met_apart & _close(F.col("x.near"), F.col("y.near"))).select(F.col("x.class").alias("a"), F.col("y.class").alias("b")).distinct()
+    rest = x.join(y, met_apart & _close("x.near", "y.near") & _may_link("x.", "y.", percent)).select(F.col("x.class").alias("a"), F.col("y.class").alias("b")).distinct()
     links = first.unionByName(_links(rest, sets, percent))
     groups = connected_components(links, f"{folder}/groups")
 
