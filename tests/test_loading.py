@@ -144,7 +144,7 @@ def test_commitments_ingest_normalises_targets(spark, data_dir, scratch):
         assert r["committed_impressions"] > 0 and r["end_date"] >= r["start_date"]
     ids = [r["rfp_id"] for r in res.table.collect()] + [r["rfp_id"] for r in res.quarantine.collect()]
     assert sorted(ids) == sorted({r["rfp_id"] for r in deals.select("rfp_id").collect()})
-    row = spark.range(1).select(ingest.normalise_code(F.lit("  Urban  Male 25 44 ")).alias("c")).first()
+    row = spark.range(1).select(ingest.normalise_code(F.lit("\t Urban  Male 25 44 \n")).alias("c")).first()
     assert row["c"] == "urban_male_25_44"
 
 
@@ -163,6 +163,42 @@ def test_merge_same_for_any_split_and_repeat(spark, data_dir, scratch, cutoff):
     assert merged.exceptAll(expected).count() == 0
 
 
+def test_merges_and_streams_do_not_need_success_files(spark, data_dir, scratch):
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    conf.set("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false")
+    try:
+        log = read_table(spark, data_dir, "inventory_log")
+        root, src = f"{scratch}/merge", f"{scratch}/src"
+        ingest.merge_log_batch(spark, root, log.filter("log_id % 2 = 0"))
+        log.limit(5).write.parquet(f"{root}/v={2:08d}")  # a write that broke off before it was complete
+        assert ingest.merge_log_batch(spark, root, log.filter("log_id % 2 = 1")).count() == T.current_rows(log).count()
+        log.write.parquet(f"{src}/a")
+        log.write.parquet(f"{src}/b")  # the same rows loaded again
+        stored = log_stream.stream_flagged_log(spark, f"{src}/*", f"{scratch}/sink", f"{scratch}/ck", 1)
+        assert stored.count() == log.select("log_id", "loaded_at").distinct().count()
+        supply = log_stream.stream_weekly_supply(spark, f"{src}/*", f"{scratch}/sup", 1)
+        assert supply.select("week_start", "avail").exceptAll(R.weekly_history(log).select("week_start", "avail")).count() == 0
+    finally:
+        conf.unset("mapreduce.fileoutputcommitter.marksuccessfuljobs")
+
+
+def test_export_lines_lose_one_carriage_return(spark):
+    good = "1,2024-01-01,u,mobile,s,10,5,1.0,2.0,0.5,0.01,3.5"
+    lines = spark.createDataFrame([("f", 2, good), ("f", 3, good + "\r"), ("f", 4, good + "\r\r")], "file_name string, line_no long, line string")
+    assert [r["bad_reason"] is None for r in ingest.parse_export_lines(lines).orderBy("line_no").collect()] == [True, True, False]
+
+
+def test_monitor_leaves_out_pairs_without_lines(spark, data_dir, scratch):
+    """All lines of a pair move to another week in a later batch."""
+    one = read_table(spark, data_dir, "inventory_log").limit(1)
+    one.write.parquet(f"{scratch}/src/a")
+    log_stream.stream_ivt_monitor(spark, f"{scratch}/src/*", f"{scratch}/ivt", 1)
+    moved = one.withColumn("week_start", F.date_add("week_start", 7)).withColumn("loaded_at", F.expr("loaded_at + INTERVAL 1 DAY"))
+    moved.write.parquet(f"{scratch}/src/b")
+    left = log_stream.stream_ivt_monitor(spark, f"{scratch}/src/*", f"{scratch}/ivt", 1)
+    assert [r["week_start"] for r in left.collect()] == [moved.first()["week_start"]]
+
+
 def test_csv_export_round_trip(spark, data_dir, scratch):
     history = R.weekly_history(read_table(spark, data_dir, "inventory_log"))
     path = f"{scratch}/csv"

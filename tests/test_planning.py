@@ -122,12 +122,13 @@ def test_scenarios_follow_formula(tables):
 
 def test_uplift_label_signs(spark):
     df = spark.createDataFrame(
-        [("Base (80% fill)", 1.0, 2.0, 12.5), ("Low", 1.0, 1.0, -7.4), ("Flat (x)", 1.0, 1.0, 0.0), ("None", 0.0, 0.0, None)],
+        [("Base (80% fill)", 1.0, 2.0, 12.5), ("\tTab\n(x)", 1.0, 1.0, 1.0), ("Low", 1.0, 1.0, -7.4), ("Flat (x)", 1.0, 1.0, 0.0), ("None", 0.0, 0.0, None)],
         "scenario string, open_auction_revenue_inr double, pmp_revenue_inr double, revenue_uplift_pct double",
     )
     got = {r["scenario"]: (r["short_name"], r["uplift_label"]) for r in P.deal_comparison(df).collect()}
     assert got == {
         "Base (80% fill)": ("Base", "+12.5%"),
+        "\tTab\n(x)": ("Tab", "+1.0%"),
         "Low": ("Low", "-7.4%"),
         "Flat (x)": ("Flat", "0.0%"),
         "None": ("None", None),
@@ -138,8 +139,28 @@ def test_feasibility_uses_all_deals_on_the_cell(tables):
     rows = P.deal_feasibility(tables["log"], tables["deals"], tables["mult"]).collect()
     deals = python_current_deals(tables["dir"])
     assert {r["rfp_id"] for r in rows} == set(deals)
+    plan = P.cell_net_availability(tables["log"], tables["deals"], tables["mult"]).select("user_segment", "device_type", "week_start", F.col("net_available_impressions").alias("net_available")).collect()
+    net = {(r["user_segment"], r["device_type"], r["week_start"]): r["net_available"] for r in plan}
+    weeks = sorted({w for *_, w in net})
     for r in rows:
-        assert r["feasible"] == (r["active_weeks"] == 0 or (r["min_net_available"] is not None and r["min_net_available"] >= 0))
+        d = deals[r["rfp_id"]]
+        active = [w for w in weeks if d["start_date"] <= w + dt.timedelta(days=3) <= d["end_date"]]
+        left = [net.get((d["target_segment"], d["target_device"], w)) for w in active]
+        assert r["active_weeks"] == len(active)
+        if d["target_segment"] and d["target_device"] and all(n is not None and abs(n) > 1 for n in left):
+            assert r["feasible"] == all(n >= 0 for n in left)
+
+
+def test_commitments_are_summed_before_they_are_truncated(spark):
+    volumes = [9825000, 8600000, 4900000, 6625000, 7625000, 6375000]
+    plan = spark.createDataFrame([(1e7, v / 6, False) for v in volumes], "committable_exact double, committed_exact double, overbooking_risk boolean")
+    assert P.campaign_summary(plan).first()["committed_total"] == sum(volumes) // 6
+
+
+def test_revenue_estimate_is_truncated_exactly(spark, monkeypatch):
+    cell = spark.createDataFrame([("a", "mobile", 52500000, 71.6, 112.4)], "user_segment string, device_type string, total_avail long, avg_str_pct double, avg_cpm double")
+    monkeypatch.setattr(B, "segment_analysis", lambda log: cell)
+    assert B.segment_revenue_estimate(cell).first()["estimated_revenue_inr"] == 525000 * 716 * 1124 // 100000
 
 
 def test_labels(spark):
@@ -184,7 +205,7 @@ def test_forecast_run_and_chart_data(spark, tables):
 
     out = tempfile.mkdtemp(prefix="run-test-")
     written = presales.run_forecast_job(tables["log"], tables["deals"], tables["mult"], tables["scen"], f"{out}/run")
-    assert set(written) == {"weekly_history", "forecast_plan", "deal_scenarios", "segment_analysis"}
+    assert set(written) == {"weekly_history", "forecast_plan", "deal_weeks", "deal_scenarios", "segment_analysis"}
     assert written["forecast_plan"].count() == 6 and written["deal_scenarios"].count() == 3
     counts = {r["dataset"]: r["rows"] for r in presales.run_chart_datasets(
         tables["log"], tables["deals"], tables["mult"], tables["scen"], f"{out}/charts").collect()}

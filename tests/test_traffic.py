@@ -77,13 +77,12 @@ def test_weekly_sell_through_ratio_of_sums(log):
     assert (w2["total_available"], w2["total_served"], w2["sell_through_pct"]) == (2000, 950, 47.5)
 
 
-def test_three_sell_through_averages_differ(log):
-    seg = {(r["user_segment"], r["device_type"]): r for r in R.segment_analysis(log).collect()}
-    # mean of row rates for seg_a/mobile: lines 1, 2, 7 -> (0.8 + 0.5 + 0.95) / 3
-    assert seg[("seg_a", "mobile")]["avg_str_pct"] == 75.0
-    perf = {(r["user_segment"], r["device_type"]): r for r in R.segment_performance(log).collect()}
-    # ratio of sums: (800 + 500 + 950) / 3000
-    assert perf[("seg_a", "mobile")]["avg_sell_through_pct"] == 75.0
+def test_three_sell_through_averages_differ(spark, log):
+    # a small and a large line of one cell, made up for the test
+    small, large = (100, 90, 9.0, 100.0, 0.9), (900, 450, 45.0, 100.0, 0.5)
+    cell = spark.createDataFrame([(i, W1, "u1", "mobile", "seg_a", *x, 0.02, 10.0, ts(9)) for i, x in enumerate([small, large])], LOG_SCHEMA)
+    assert R.segment_analysis(cell).first()["avg_str_pct"] == 70.0  # mean of 90 % and 50 %
+    assert R.segment_performance(cell).first()["avg_sell_through_pct"] == 54.0  # 540 of 1000
     kpi = R.sell_through_kpis(log).first()
     assert kpi["mean_pct"] == pytest.approx((65.0 + 47.5) / 2)
 
@@ -157,3 +156,17 @@ def test_top_segments_rank_with_null_prices(spark):
         (4, "seg_b", "tablet", None),
     ]
     assert [r["cpm_rank"] for r in R.top_segments(log, k=2).collect()] == [1, 2]
+
+
+def test_campaign_window_follows_the_current_version(spark):
+    """A line corrected to another week leaves its old one."""
+    line = ("u1", "mobile", "seg_a", 1000, 800, 80.0, 100.0, 0.8, 0.02, 100.0)
+    moved = spark.createDataFrame([(1, W1, *line, ts(9)), (1, W2, *line, ts(20)), (2, W1, *line, ts(9))], LOG_SCHEMA)
+    assert [r["log_id"] for r in T.campaign_window(moved, "2024-01-01", "2024-01-07").collect()] == [2]
+    assert [r["log_id"] for r in T.campaign_window(moved, "2024-01-08", "2024-01-14").collect()] == [1]
+
+
+def test_stored_rows_joined_with_corrections_stay_one_per_line(spark, log):
+    stored = T.current_rows(log)
+    correction = log.filter("log_id = 1").limit(1).withColumn("loaded_at", F.lit(ts(25)).cast("timestamp_ntz"))
+    assert T.current_rows(stored.unionByName(correction)).count() == stored.count()

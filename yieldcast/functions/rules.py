@@ -40,3 +40,8 @@ def is_flagged(max_ctr: float = MAX_CTR, max_velocity: float = MAX_VELOCITY) ->
 def ivt_flag(max_ctr: float = MAX_CTR, max_velocity: float = MAX_VELOCITY) -> Column:
     """1 if any rule fires, else 0, as an int."""
     return F.when(is_flagged(max_ctr, max_velocity), 1).otherwise(0).cast("int")
+
+
+def trimmed(text: Column) -> Column:
+    """Text without leading and trailing white space of any kind."""
+    return F.regexp_replace(text, r"^\s+|\s+\z", "")

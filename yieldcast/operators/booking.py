@@ -73,7 +73,10 @@ def segment_revenue_estimate(log: DataFrame) -> DataFrame:
     """Per cell: supply × rounded mean row sell-through × rounded mean CPM / 1000,
     truncated toward zero. An estimate, not the summed reported revenue."""
     cells = segment_analysis(log)
-    est = F.col("total_avail") * F.col("avg_str_pct") / F.lit(100.0) * F.col("avg_cpm") / F.lit(1000.0)
+    # whole numbers of the rounded means' last digits, so that truncation is exact
+    est = F.expr(
+        "(CAST(total_avail AS DECIMAL(18, 0)) * CAST(avg_str_pct AS DECIMAL(8, 3)) * CAST(avg_cpm AS DECIMAL(10, 3))) DIV 100000"
+    )
     return cells.select(*CELL, "total_avail", "avg_str_pct", "avg_cpm", est.cast("long").alias("estimated_revenue_inr"))
 
 

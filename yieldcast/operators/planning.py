@@ -16,6 +16,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from yieldcast.functions.rules import trimmed
 from yieldcast.operators import forecast as fc
 from yieldcast.operators.booking import OVERBOOKED, SAFE, TARGET, current_deals
 from yieldcast.operators.reports import CELL, weekly_history
@@ -242,12 +243,16 @@ def cell_net_availability(
 
 
 def campaign_summary(plan: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
-    """Horizon totals of a plan, each summed exactly and then truncated, and the
-    number of overbooked weeks."""
+    """Horizon totals of a plan, each summed and then truncated, and the number
+    of overbooked weeks.
+
+    Weekly commitments are fractions of whole volumes. Their sum is rounded at
+    the fourth decimal first, which undoes the binary rounding of the fractions.
+    """
     net = F.col("committable_exact") - F.col("committed_exact")
     return plan.groupBy(*keys).agg(
         F.sum("committable_exact").cast("long").alias("committable_total"),
-        F.sum("committed_exact").cast("long").alias("committed_total"),
+        F.round(F.sum("committed_exact"), 4).cast("long").alias("committed_total"),
         F.sum(net).cast("long").alias("net_total"),
         F.count_if("overbooking_risk").alias("risk_weeks"),
     )
@@ -310,7 +315,7 @@ def deal_comparison(scenarios: DataFrame) -> DataFrame:
     sign = F.when(pct > 0, "+").when(pct < 0, "-").otherwise("")
     return scenarios.select(
         "scenario",
-        F.trim(F.substring_index("scenario", "(", 1)).alias("short_name"),
+        trimmed(F.substring_index("scenario", "(", 1)).alias("short_name"),
         (F.col("open_auction_revenue_inr") / F.lit(1e5)).alias("open_lakhs"),
         (F.col("pmp_revenue_inr") / F.lit(1e5)).alias("pmp_lakhs"),
         F.when(pct.isNotNull(), F.concat(sign, text, F.lit("%"))).alias("uplift_label"),

@@ -28,24 +28,8 @@ def latest_version(df: DataFrame, key: str, order: str) -> DataFrame:
     return df.withColumn("_version", F.row_number().over(w)).filter(F.col("_version") == 1).drop("_version")
 
 
-# Column metadata that marks a frame as holding one current row per line.
-CURRENT_MARK = "yieldcast.current_lines"
-
-
-def mark_current(df: DataFrame) -> DataFrame:
-    """Marks a frame of current rows (one per log_id) so that operators skip the
-    dedup shuffle. The mark is kept by projections, filters and Parquet."""
-    return df.withColumn("log_id", F.col("log_id").alias("log_id", metadata={CURRENT_MARK: True}))
-
-
-def is_current(df: DataFrame) -> bool:
-    return bool(df.schema["log_id"].metadata.get(CURRENT_MARK)) if "log_id" in df.columns else False
-
-
 def current_rows(log: DataFrame) -> DataFrame:
     """The current version of every log line, with the 13 stored columns."""
-    if is_current(log):
-        return log.select(*LOG_COLUMNS)
     return latest_version(log.select(*LOG_COLUMNS), "log_id", "loaded_at")
 
 
@@ -89,12 +73,10 @@ def valid_traffic(
 def campaign_window(log: DataFrame, start: str, end: str) -> DataFrame:
     """Valid current lines whose delivery week lies in [start, end].
 
-    The window predicate is applied before the dedup: every version of a line
-    shares its week_start, so this is exact, and Parquet skips row groups (or
-    whole week partitions of a stored log) outside the window.
+    The week is that of a line's current version, so a line corrected to
+    another week leaves its old one.
     """
-    windowed = log.filter(F.col("week_start").between(F.to_date(F.lit(start)), F.to_date(F.lit(end))))
-    return valid_traffic(windowed)
+    return valid_traffic(log).filter(F.col("week_start").between(F.to_date(F.lit(start)), F.to_date(F.lit(end))))
 
 
 def delivery_metrics(log: DataFrame) -> DataFrame:

@@ -1,8 +1,7 @@
 """End-to-end jobs: the pre-sales report, the forecasting run and chart data.
 
-Each job computes the current, flagged log once, persists it, and marks it
-as current so every section reuses it without another dedup shuffle. All
-sections are lazy DataFrames until they are written.
+Each job picks the current rows of the log once and persists them for all of
+its sections. Sections are lazy DataFrames until they are written.
 """
 
 from __future__ import annotations
@@ -22,54 +21,13 @@ BASE_SCENARIO_PREFIX = "Base"
 
 
 def shared_current_log(log: DataFrame) -> DataFrame:
-    """Current rows of the log, persisted and marked so operators skip the dedup."""
-    return T.mark_current(T.current_rows(log)).persist(StorageLevel.MEMORY_AND_DISK)
+    """Current rows of the log, persisted for several sections."""
+    return T.current_rows(log).persist(StorageLevel.MEMORY_AND_DISK)
 
 
-def presales_report(
-    log: DataFrame,
-    deals: DataFrame,
-    multipliers: DataFrame,
-    scenarios: DataFrame,
-    weights: tuple[float, float, float] | str = P.DEFAULT_WEIGHTS,
-    first_week: str = P.DEFAULT_FIRST_WEEK,
-) -> dict[str, DataFrame]:
-    """The four-section report as named tables.
-
-    forecast: net_availability, campaign_summary; sell-through: weekly history
-    with bands, KPIs; audience: segment analysis with RFP matches, revenue
-    estimates and labels; pricing: benchmarks, deal scenarios and verdicts.
-    `log` should already be current (see `shared_current_log`).
-    """
-    plan = P.net_availability(log, deals, multipliers, weights, first_week)
-    summary = P.campaign_summary(plan)
-    history = R.weekly_history(log)
-    bands = R.sell_through_bands(log)
-    weekly = history.join(bands, "week_start", "left")
-    kpis = R.sell_through_kpis(log)
-    estimate = B.segment_revenue_estimate(log)
-    match = B.rfp_match(log, deals).select(
-        F.col("user_segment").alias("_seg"), F.col("device_type").alias("_dev"), "rfp_match", "tier"
-    )
-    same_cell = F.col("user_segment").eqNullSafe(F.col("_seg")) & F.col("device_type").eqNullSafe(F.col("_dev"))
-    audience = (
-        estimate.join(match, same_cell, "left")
-        .drop("_seg", "_dev")
-        .withColumns({"segment_label": B.label("user_segment"), "device_label": B.label("device_type")})
-    )
-    benchmarks = R.pricing_benchmarks(history)
-    deal_rows = P.deal_scenarios(summary, benchmarks, scenarios)
-    verdict = P.deal_verdict(deal_rows)
-    return {
-        "forecast_plan": plan,
-        "forecast_summary": summary,
-        "sell_through_weekly": weekly,
-        "sell_through_kpis": kpis,
-        "audience": audience,
-        "pricing_benchmarks": benchmarks,
-        "deal_scenarios": deal_rows,
-        "deal_verdict": verdict,
-    }
+def deal_weeks(deals: DataFrame, first_week: str = P.DEFAULT_FIRST_WEEK) -> DataFrame:
+    """Each deal's committed impressions per forecast week, in the weeks it is active."""
+    return P.spread_commitments(deals, first_week).filter("active").select("rfp_id", "week_start", "target_segment", "target_device", "weekly_committed")
 
 
 def report_headlines(report: dict[str, DataFrame]) -> DataFrame:
@@ -128,6 +86,7 @@ def run_presales_report(
 
     try:
         plan = store("forecast_plan", P.net_availability(current, deals, multipliers, weights, first_week))
+        store("deal_weeks", deal_weeks(deals, first_week))
         history = store("weekly_history", R.weekly_history(current))
         bands = R.sell_through_bands(current)
         store("sell_through_weekly", history.join(bands, "week_start", "left"))
@@ -168,7 +127,7 @@ def run_forecast_job(
 ) -> dict[str, DataFrame]:
     """The forecasting job: weekly history, an estimated Holt-Winters fit,
     uplift, buffer, commitments, net availability, deal scenarios and segment
-    analysis, written as four tables (history, plan, scenarios, segments)."""
+    analysis, written as five tables (history, plan, each deal's weeks, scenarios, segments)."""
     spark = log.sparkSession
     current = shared_current_log(log)
     try:
@@ -179,6 +138,7 @@ def run_forecast_job(
         tables = {
             "weekly_history": history,
             "forecast_plan": plan,
+            "deal_weeks": deal_weeks(deals, first_week),
             "deal_scenarios": scen,
             "segment_analysis": R.segment_analysis(current),
         }
@@ -188,33 +148,6 @@ def run_forecast_job(
     return {name: spark.read.parquet(path) for name, path in paths.items()}
 
 
-def chart_datasets(
-    log: DataFrame,
-    deals: DataFrame,
-    multipliers: DataFrame,
-    scenarios: DataFrame,
-    weights: tuple[float, float, float] | str = P.DEFAULT_WEIGHTS,
-    first_week: str = P.DEFAULT_FIRST_WEEK,
-) -> dict[str, DataFrame]:
-    """The data behind the six report charts: sell-through trend, price
-    elasticity (sample, fit, line), forecast against commitments, deal
-    comparison, CPM matrix with labels, and traffic quality."""
-    plan = P.net_availability(log, deals, multipliers, weights, first_week)
-    scen = P.deal_scenarios(P.campaign_summary(plan), R.pricing_benchmarks(R.weekly_history(log)), scenarios)
-    pivot = R.cpm_pivot(log).withColumn("segment_label", B.label("user_segment"))
-    return {
-        "trend": R.sell_through_trend(log),
-        "elasticity_sample": T.sample_rows(log).select("log_id", "cpm_inr", "sell_through_rate"),
-        "elasticity_fit": R.price_elasticity(log),
-        "elasticity_line": R.elasticity_trend_line(log),
-        "forecast_vs_commitments": P.forecast_vs_commitments(plan),
-        "deal_comparison": P.deal_comparison(scen),
-        "cpm_matrix": pivot,
-        "ivt_share": R.ivt_share(log),
-        "ivt_rate_by_unit": R.ivt_rate_by_unit(log),
-    }
-
-
 def run_chart_datasets(
     log: DataFrame,
     deals: DataFrame,
@@ -239,7 +172,7 @@ def run_chart_datasets(
         scen = P.deal_scenarios(P.campaign_summary(plan), R.pricing_benchmarks(history), scenarios)
         tables = {
             "trend": R.sell_through_trend(current),
-            "elasticity_sample": T.sample_rows(current).select("log_id", "cpm_inr", "sell_through_rate"),
+            "elasticity_sample": T.sample_rows(current).select("log_id", "device_type", "cpm_inr", "sell_through_rate"),
             "elasticity_fit": R.price_elasticity(current),
             "elasticity_line": R.elasticity_trend_line(current),
             "forecast_vs_commitments": P.forecast_vs_commitments(plan),

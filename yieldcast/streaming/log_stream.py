@@ -28,7 +28,7 @@ from pyspark.sql import functions as F
 
 from yieldcast.functions import rules
 from yieldcast.functions.rounding import as_decimal
-from yieldcast.sources.ingest import committed_versions, read_latest
+from yieldcast.sources.ingest import committed_versions, read_latest, write_version
 from yieldcast.operators.traffic import latest_version
 from yieldcast.sources.tables import LOG_COLUMNS, LOG_SCHEMA
 
@@ -64,11 +64,11 @@ def stream_flagged_log(
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         rows = batch.dropDuplicates(key).withColumn("is_ivt_flag", rules.ivt_flag()).persist()
         try:
-            if _path_exists(spark, f"{sink}/_SUCCESS"):
+            if _path_exists(spark, sink):
                 # One value per delivery week in the batch: the sink scan
                 # reads only those week partitions.
                 weeks = [r["week_start"] for r in rows.select("week_start").distinct().collect()]
-                stored = spark.read.parquet(sink).filter(F.col("week_start").isin(weeks)).select(*key)
+                stored = spark.read.schema(rows.schema).parquet(sink).filter(F.col("week_start").isin(weeks)).select(*key)
                 new = rows.join(stored, key, "left_anti")
             else:
                 new = rows
@@ -149,8 +149,7 @@ def _change_handler(spark: SparkSession, work: str, fold, keys: list[str]):
         changes = batch_changes(spark, batch, batch_id, store)
         earlier = [v for v in committed_versions(spark, root) if v < batch_id]
         base = spark.read.parquet(f"{root}/v={earlier[-1]:08d}") if earlier else None
-        fold(base, changes).write.mode("overwrite").parquet(f"{root}/v={batch_id:08d}")
-        current = spark.read.parquet(f"{root}/v={batch_id:08d}")
+        current = write_version(spark, root, batch_id, fold(base, changes))
         touched = changes.select(*keys).distinct()
         updated = current.join(touched, [current[k].eqNullSafe(touched[k]) for k in keys], "left_semi")
         updated.write.mode("overwrite").parquet(f"{work}/updates/batch_id={batch_id}")
@@ -198,7 +197,7 @@ def stream_ivt_monitor(
     `work/updates`. Returns the latest result."""
     _run_changes(spark, source, work, _fold_ivt, ["week_start", "ad_unit"], max_files_per_trigger)
     latest = read_latest(spark, f"{work}/result")
-    return latest.select(
+    return latest.filter(F.col("line_count") > 0).select(
         "week_start",
         "ad_unit",
         "line_count",
