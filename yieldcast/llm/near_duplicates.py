@@ -70,8 +70,8 @@ def block_sketches(s: np.ndarray, blocks: int, band: int) -> tuple[np.ndarray, n
 
     whole = parity(s)
     half = parity(np.where(s & np.uint64(1), s, np.uint64(0)))
-    bits = parity(np.uint64(1) << ((s >> np.uint64(1)) & np.uint64(31)))
-    near = (np.roll(bits, -1) << np.uint64(32)) | np.roll(bits, -2)
+    bits = parity(np.uint64(1) << ((s >> np.uint64(1)) & np.uint64(15)))
+    near = (np.roll(bits, -1) << np.uint64(16)) | np.roll(bits, -2)  # 32 bits in all, as many rows are shuffled
     key = mix(whole + mix(np.arange(blocks, dtype=np.uint64) + np.uint64(band << 32)))
     light = np.flatnonzero(np.diff(edge) <= LIGHT)
     after = (light + 1) % blocks
@@ -196,14 +196,15 @@ def _may_link(a: str, b: str, percent: int) -> Column:
 def _links(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """The pairs (a, b) of classes whose shingle sets are similar enough."""
     a, b = (sets.select(F.col("class").alias(x), *(F.col(c).alias(f"{x}_{c}") for c in sets.columns[1:])) for x in "ab")
-    both = pairs.join(a, "a").join(b, "b").where(_may_link("a_", "b_", percent))
+    likely = pairs.join(a.drop("a_shingles"), "a").join(b.drop("b_shingles"), "b").where(_may_link("a_", "b_", percent)).select("a", "b")
+    both = likely.join(a.select("a", "a_shingles"), "a").join(b.select("b", "b_shingles"), "b")
     return both.select("a", "b", "a_shingles", "b_shingles").mapInArrow(_linked(percent), "a long, b long")
 
 
 def _close(a: str, b: str) -> Column:
     """Whether the blocks after two agreeing ones differ as little as those of some agreeing block must."""
     differ = F.col(a).bitwiseXOR(F.col(b))
-    return (F.bit_count(differ) <= 2) & (F.bit_count(F.shiftrightunsigned(differ, 32)) <= 1)
+    return (F.bit_count(differ) <= 2) & (F.bit_count(F.shiftrightunsigned(differ, 16)) <= 1)
 
 
 def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
