@@ -24,9 +24,8 @@ BASE32 = "ABCDEFGHIJKLMNOPQRSTUVWXYZ234567"
 RECORD = "record_id string, type string, concurrent_to string, refers_to string, url string, date string, payload_digest string, payload_bytes long, payload binary"
 
 
-def base32_sha1(data: Column) -> Column:
-    """The SHA-1 of a column in upper-case base32: four signs for each five hexadecimal digits."""
-    digits = F.sha1(data)
+def base32(digits: Column) -> Column:
+    """A SHA-1 given as hexadecimal digits in upper-case base32: four signs for each five digits."""
     groups = [F.conv(F.substring(digits, 5 * g + 1, 5), 16, 10).cast("int") for g in range(8)]
     signs = [F.substring(F.lit(BASE32), F.shiftright(n, 15 - 5 * k).bitwiseAND(31) + 1, F.lit(1)) for n in groups for k in range(4)]
     return F.concat(*signs)
@@ -58,9 +57,13 @@ def write_captures(captures: DataFrame, path: str, date: str, revisit_bytes: int
         F.regexp_replace(F.col(url_col), r"[\r\n]", " ").alias("url"),
         F.coalesce(F.col(payload_col).cast("string"), F.lit("")).alias("payload"),
     ).where("capture_id IS NOT NULL")
-    digests = stored(rows.select("capture_id", base32_sha1(F.col("payload")).alias("digest"), F.octet_length("payload").alias("bytes")), work_dir(captures.sparkSession, "captures"), "digests")
-    first = digests.where(F.col("bytes") >= revisit_bytes).groupBy("digest").agg(F.max("capture_id").alias("original"), F.count("*").alias("rows")).where("rows > 1")
-    known = digests.join(first, "digest", "left").withColumn("original", F.when((F.col("bytes") >= revisit_bytes) & (F.col("original") != F.col("capture_id")), F.col("original")))
+    digests = rows.where(F.octet_length("payload") >= revisit_bytes).select("capture_id", F.unhex(F.sha1("payload")).alias("digest"))
+    digests = stored(digests, work_dir(captures.sparkSession, "captures"), "digests")
+    repeated = digests.groupBy("digest").agg(F.max("capture_id").alias("original"), F.count("*").alias("rows")).where("rows > 1")
+    revisits = digests.join(repeated, "digest").where("capture_id != original").select("capture_id", "original")
+    # sizes and digests are taken again from the payload, which is cheaper than moving them
+    rows = rows.join(revisits.hint("shuffle_hash"), "capture_id", "left").withColumn("bytes", F.octet_length("payload"))
+    rows = rows.withColumn("sha1", F.sha1("payload")).withColumn("digest", base32(F.col("sha1")))
 
     def name(kind: str, number: str = "capture_id") -> Column:
         return F.concat(F.lit("urn:capture:"), F.col(number).cast("string"), F.lit(f":{kind}"))
@@ -78,7 +81,7 @@ def write_captures(captures: DataFrame, path: str, date: str, revisit_bytes: int
         F.when(F.col("original").isNull(), _record("response", name("response"), answer, F.concat(http, F.col("payload")))).otherwise(_record("revisit", name("response"), revisit, http)),
         _record("metadata", name("metadata"), beside | {"Content-Type": F.lit("application/warc-fields")}, F.concat(F.lit("payloadBytes: "), F.col("bytes").cast("string"), F.lit("\r\n"))),
     )
-    rows.join(known.hint("shuffle_hash"), "capture_id").select(F.explode(records)).write.option("lineSep", END).option("compression", "gzip").text(path)
+    rows.select(F.explode(records)).write.option("lineSep", END).option("compression", "gzip").text(path)
 
 
 def _headers(head: bytes) -> dict[str, str]:
