@@ -94,12 +94,19 @@ def bands_of(size: int, percent: int, first: np.ndarray) -> Iterator[tuple[int,
         band -= 1
 
 
+def whole_sketch(s: np.ndarray) -> list[int]:
+    """The parity sketch of a whole shingle set: each shingle toggles one bit."""
+    bits = 64 * len(PARITY)
+    odd = np.bincount((s >> np.uint64(3)).astype(np.int64) & (bits - 1), minlength=bits) & 1
+    return np.packbits(odd.astype(np.uint8)).view(np.int64).tolist()
+
+
 def _digests(size: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            rows = [(len(s), *(set_digest(s) if len(s) else (0, 0))) for s in shingle_sets(batch["text"], size)]
-            n, first, second = (np.array(rows, dtype=np.int64).reshape(-1, 3)).T
-            yield pa.RecordBatch.from_arrays([batch["doc_id"], pa.array(n), pa.array(first), pa.array(second)], ["doc_id", "n_shingles", "class", "class_check"])
+            rows = [(len(s), *(set_digest(s) if len(s) else (0, 0)), *whole_sketch(s)) for s in shingle_sets(batch["text"], size)]
+            columns = np.array(rows, dtype=np.int64).reshape(-1, 3 + len(PARITY)).T
+            yield pa.RecordBatch.from_arrays([batch["doc_id"], *(pa.array(c) for c in columns)], ["doc_id", "n_shingles", "class", "class_check", *PARITY])
 
     return run
 
@@ -162,11 +169,9 @@ def _meetings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def _sets(size: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            sets = list(shingle_sets(batch["text"], size))
-            odd = np.array([np.bincount((s >> np.uint64(3)).astype(np.int64) & (64 * len(PARITY) - 1), minlength=64 * len(PARITY)) & 1 for s in sets], dtype=np.uint8)
-            words = np.packbits(odd.reshape(-1, 64 * len(PARITY)), axis=1).view(np.int64)
-            columns = [batch["class"], pa.array([s.tobytes() for s in sets], pa.binary()), pa.array([len(s) for s in sets], pa.int64()), *(pa.array(w) for w in words.T)]
-            yield pa.RecordBatch.from_arrays(columns, ["class", "shingles", "size", *PARITY])
+            sets = [s for s in shingle_sets(batch["text"], size) if len(s)]
+            owners = pa.array([set_digest(s)[0] for s in sets], pa.int64())
+            yield pa.RecordBatch.from_arrays([owners, pa.array([s.tobytes() for s in sets], pa.binary())], ["class", "shingles"])
 
     return run
 
@@ -193,11 +198,17 @@ def _may_link(a: str, b: str, percent: int) -> Column:
     return (low * 100 >= high * percent) & (distance * (100 + percent) <= (low + high) * (100 - percent))
 
 
-def _links(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """The pairs (a, b) of classes whose shingle sets are similar enough."""
-    a, b = (sets.select(F.col("class").alias(x), *(F.col(c).alias(f"{x}_{c}") for c in sets.columns[1:])) for x in "ab")
-    likely = pairs.join(a.drop("a_shingles"), "a").join(b.drop("b_shingles"), "b").where(_may_link("a_", "b_", percent)).select("a", "b")
-    both = likely.join(a.select("a", "a_shingles"), "a").join(b.select("b", "b_shingles"), "b")
+def _links(pairs: DataFrame, classes: DataFrame, docs: DataFrame, size: int, percent: int, folder: str) -> DataFrame:
+    """The pairs (a, b) of classes whose shingle sets are similar enough.
+
+    Shingle sets are made only for classes of pairs that their sketches allow.
+    """
+    a, b = (classes.select(F.col("class").alias(x), *(F.col(c).alias(f"{x}_{c}") for c in ["size", *PARITY])) for x in "ab")
+    likely = stored(pairs.join(a, "a").join(b, "b").where(_may_link("a_", "b_", percent)).select("a", "b"), folder, "likely")
+    wanted = likely.select(F.explode(F.array("a", "b")).alias("class")).distinct().join(classes, "class").select("doc_id")
+    texts = docs.join(wanted.hint("shuffle_hash"), "doc_id").select("text")
+    sets = stored(texts.mapInArrow(_sets(size), "class long, shingles binary"), folder, "sets")
+    both = likely.join(sets.toDF("a", "a_shingles"), "a").join(sets.toDF("b", "b_shingles"), "b")
     return both.select("a", "b", "a_shingles", "b_shingles").mapInArrow(_linked(percent), "a long, b long")
 
 
@@ -224,34 +235,32 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80,
     folder = work_dir(spark, "near-duplicates")
     docs = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text")).where("doc_id IS NOT NULL")
 
-    digests = stored(docs.mapInArrow(_digests(shingle_words), "doc_id long, n_shingles long, class long, class_check long"), folder, "digests")
-    classes = digests.where("n_shingles > 0").groupBy("class", "class_check").agg(F.min("doc_id").alias("doc_id"), F.first("n_shingles").alias("size"))
+    parity = ", ".join(f"{w} long" for w in PARITY)
+    digests = stored(docs.mapInArrow(_digests(shingle_words), f"doc_id long, n_shingles long, class long, class_check long, {parity}"), folder, "digests")
+    same = [F.min("doc_id").alias("doc_id"), F.first("n_shingles").alias("size"), *(F.first(w).alias(w) for w in PARITY)]
+    classes = stored(digests.where("n_shingles > 0").groupBy("class", "class_check").agg(*same), folder, "classes")
 
     sketches = docs.mapInArrow(_sketches(shingle_words, percent), "key long, class long, near long")
     met = stored(
         sketches.repartition("key").sortWithinPartitions("key", "class").mapInArrow(_meetings, "key long, class long, near long"),
         folder, "meetings",
     )
-    chosen = classes.join(met.select("class").distinct(), "class")
-    texts = docs.join(chosen.select("doc_id", "class").hint("shuffle_hash"), "doc_id")
-    columns = "class long, shingles binary, size long, " + ", ".join(f"{w} long" for w in PARITY)
-    sets = stored(texts.select("class", "text").mapInArrow(_sets(shingle_words), columns), folder, "sets")
 
     crowds = met.join(met.groupBy("key").agg(F.count("*").alias("crowd")), "key").groupBy("class").agg(F.sum("crowd").alias("crowd"))
     pivots = met.join(crowds, "class").groupBy("key").agg(F.max(F.struct("crowd", "class", "near")).alias("pivot"))
     to_pivot = met.join(pivots, "key").where((F.col("class") != F.col("pivot.class")) & _close("near", "pivot.near"))
     to_pivot = to_pivot.select(F.col("pivot.class").alias("a"), F.col("class").alias("b")).distinct()
-    first = stored(_links(to_pivot, sets, percent), folder, "pivot-links")
+    first = stored(_links(to_pivot, classes, docs, shingle_words, percent, f"{folder}/pivots"), folder, "pivot-links")
     gathered = connected_components(first, f"{folder}/gathered")
 
     labelled = met.join(gathered.withColumnRenamed("node", "class"), "class", "left").withColumn("component", F.coalesce("component", "class"))
     apart = labelled.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low != high")
-    open_keys = labelled.join(apart.select("key"), "key", "left_semi").join(sets.drop("shingles"), "class")
+    open_keys = labelled.join(apart.select("key"), "key", "left_semi").join(classes.select("class", "size", *PARITY), "class")
     open_keys = stored(open_keys, folder, "apart")
     x, y = open_keys.alias("x"), open_keys.alias("y")
     met_apart = (F.col("x.key") == F.col("y.key")) & (F.col("x.class") < F.col("y.class")) & (F.col("x.component") != F.col("y.component"))
     rest = x.join(y, met_apart & _close("x.near", "y.near") & _may_link("x.", "y.", percent)).select(F.col("x.class").alias("a"), F.col("y.class").alias("b")).distinct()
-    links = first.unionByName(_links(rest, sets, percent))
+    links = first.unionByName(_links(rest, classes, docs, shingle_words, percent, f"{folder}/rest"))
     groups = connected_components(links, f"{folder}/groups")
 
     named = classes.join(groups.withColumnRenamed("node", "class"), "class", "left").withColumn("component", F.coalesce("component", "class"))
