@@ -24,9 +24,11 @@ def test_report_scan_reads_only_needed_columns(spark):
     assert "Python" not in plan and "ArrowEval" not in plan
 
 
-def test_campaign_window_filter_reaches_the_scan(spark):
+def test_campaign_window_does_not_filter_weeks_before_corrections_are_seen(spark):
+    # A correction may move a line out of the window, so both versions must be read.
     plan = plan_of(jobs.campaign_window(spark, data_dir()))
-    assert "PushedFilters: [IsNotNull(week_start), GreaterThanOrEqual(week_start" in plan
+    scan = plan[plan.index("PushedFilters: ") :].split("]")[0]
+    assert "week_start" not in scan
 
 
 def test_multipliers_are_broadcast(spark):
@@ -40,3 +42,14 @@ def test_only_the_estimated_fit_runs_python(spark):
     for name in ["holt_winters_grid_fit", "net_availability", "deal_feasibility", "rfp_match", "log_quality_report"]:
         plan = plan_of(getattr(jobs, name)(spark, data_dir()))
         assert "Pandas" not in plan and "BatchEvalPython" not in plan, name
+
+
+def test_forecasts_and_elasticity_read_the_log_once(spark):
+    for name in ["cell_supply_forecast", "unit_supply_forecast", "unit_price_elasticity"]:
+        plan = getattr(jobs, name)(spark, data_dir())._jdf.queryExecution().optimizedPlan().toString()
+        assert plan.count("Relation [") == 1, name
+
+
+def test_scenarios_start_from_the_stored_weekly_history(spark):
+    plan = jobs.deal_scenarios(spark, data_dir())._jdf.queryExecution().optimizedPlan().toString()
+    assert "log_id" not in plan

@@ -18,7 +18,7 @@ from yieldcast.operators import planning as P
 from yieldcast.operators import reports as R
 from yieldcast.operators import traffic as T
 from yieldcast.plans import presales, sql
-from yieldcast.session import work_dir
+from yieldcast.session import stored, work_dir
 from yieldcast.sources import ingest
 from yieldcast.sources.tables import csv_sink, csv_source, read_table, table_path
 from yieldcast.streaming import log_stream
@@ -272,13 +272,13 @@ def holt_winters_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _grid_forecast(history: DataFrame, keys) -> DataFrame:
     """Grid-fitted six-week forecasts per key, dated from the table's last week."""
-    last_week = history.agg(F.max("week_start")).scalar()
-    state = FC.holt_winters_grid_fit(FC.weekly_series(history, keys), keys)
-    fcst = FC.holt_winters_forecast(state, keys, FC.HORIZON)
+    dated = [*keys, "last_week"]  # one week for all series, carried along with their keys
+    state = FC.holt_winters_grid_fit(FC.weekly_series(history, keys), dated)
+    fcst = FC.holt_winters_forecast(state, dated, FC.HORIZON)
     return fcst.select(
         *keys,
         "step",
-        F.date_add(last_week, F.col("step") * 7).alias("week_start"),
+        F.date_add("last_week", F.col("step") * 7).alias("week_start"),
         "alpha",
         "beta",
         "gamma",
@@ -357,9 +357,10 @@ def cell_campaign_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _scenarios(spark: SparkSession, data_dir: str) -> DataFrame:
-    log = _log(spark, data_dir)
-    summary = P.campaign_summary(P.net_availability(log, _deals(spark, data_dir), _mult(spark, data_dir)))
-    return P.deal_scenarios(summary, R.site_pricing_benchmarks(log), _scen(spark, data_dir))
+    # The forecast and the benchmarks share one weekly history, a row per week.
+    history = stored(R.weekly_history(_log(spark, data_dir)), work_dir(spark, "deal-scenarios"), "weekly_history")
+    plan = P.availability_plan(history, _deals(spark, data_dir), _mult(spark, data_dir))
+    return P.deal_scenarios(P.campaign_summary(plan), R.pricing_benchmarks(history), _scen(spark, data_dir))
 
 
 def deal_scenarios(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -489,11 +490,10 @@ def commitments_merge(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def result_csv_export(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Writes the weekly history as CSV (twice, to show replacement) and reads it back."""
+    """Writes the weekly history as CSV and reads it back."""
     path = work_dir(spark, "weekly-history-csv")
     history = R.weekly_history(_log(spark, data_dir))
     csv_sink(history, path)
-    csv_sink(history, path)
     return csv_source(spark, path, history.schema)
 
 

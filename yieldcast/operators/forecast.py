@@ -36,7 +36,8 @@ SSE_TIE_TOLERANCE = 1e-12
 
 def weekly_series(history: DataFrame, keys: Sequence[str] = (), value: str = "avail") -> DataFrame:
     """One row per key: `y`, the weekly values from the key's first week to the
-    last week of the whole table, 0.0 for weeks without rows, and `n_weeks`.
+    last week of the whole table, 0.0 for weeks without rows, `n_weeks`, and that
+    `last_week`, from which forecasts are dated.
 
     A missing week would otherwise shift the season. The table's last week is
     a window maximum over the per-key rows, one row per series.
@@ -51,7 +52,7 @@ def weekly_series(history: DataFrame, keys: Sequence[str] = (), value: str = "av
         "_weeks", F.sequence(F.col("_first"), F.col("_table_last"), F.expr("INTERVAL 7 DAYS"))
     ).withColumn("n_weeks", F.size("_weeks").cast("long"))
     y = F.transform(F.col("_weeks"), lambda d: F.coalesce(F.col("_m")[d], F.lit(0.0)))
-    return per_key.select(*keys, y.alias("y"), "n_weeks")
+    return per_key.select(*keys, y.alias("y"), "n_weeks", F.col("_table_last").alias("last_week"))
 
 
 def _fold(y: Column, alpha: Column, beta: Column, gamma: Column) -> Column:

@@ -56,7 +56,17 @@ def supply_forecast(
     `weights` fixes (alpha, beta, gamma); "grid" and "estimated" fit them per
     series instead (grid search, or least squares with a fitted start state).
     """
-    series = fc.weekly_series(weekly_history(log, keys), keys)
+    return history_forecast(weekly_history(log, keys), keys, weights, horizon)
+
+
+def history_forecast(
+    history: DataFrame,
+    keys: Sequence[str] = (),
+    weights: tuple[float, float, float] | str = DEFAULT_WEIGHTS,
+    horizon: int = fc.HORIZON,
+) -> DataFrame:
+    """supply_forecast from a weekly history that is already at hand."""
+    series = fc.weekly_series(history, keys)
     if weights == "grid":
         state = fc.holt_winters_grid_fit(series, keys)
     elif weights == "estimated":
@@ -170,7 +180,20 @@ def net_availability(
     Exact values are kept for summing; the displayed counts are truncated
     toward zero only at the end, so a net of −0.4 shows 0 yet is overbooked.
     """
-    supply = committable_inventory(event_uplift(supply_forecast(log, (), weights, horizon), multipliers, horizon), buffer)
+    return availability_plan(weekly_history(log), deals, multipliers, weights, first_week, buffer, horizon)
+
+
+def availability_plan(
+    history: DataFrame,
+    deals: DataFrame,
+    multipliers: DataFrame,
+    weights: tuple[float, float, float] | str = DEFAULT_WEIGHTS,
+    first_week: str = DEFAULT_FIRST_WEEK,
+    buffer: float = DEFAULT_BUFFER,
+    horizon: int = fc.HORIZON,
+) -> DataFrame:
+    """net_availability from a site-wide weekly history that is already at hand."""
+    supply = committable_inventory(event_uplift(history_forecast(history, (), weights, horizon), multipliers, horizon), buffer)
     committed = spread_commitments(deals, first_week, horizon).groupBy("step").agg(
         committed_total(horizon).alias("committed_exact")
     )

@@ -292,10 +292,10 @@ def unit_pricing_benchmarks(log: DataFrame) -> DataFrame:
 
 
 def _elasticity_points(log: DataFrame) -> DataFrame:
-    valid = valid_traffic(log)
-    return valid.filter(F.col("cpm_inr").isNotNull() & F.col("sell_through_rate").isNotNull()).withColumns(
-        {"_x": F.col("cpm_inr"), "_y": F.col("sell_through_rate") * F.lit(100.0)}
-    )
+    """Valid lines with price `_x` and sell-through % `_y`; lines lacking either
+    have no `_x`, so that the regression skips them but their group keeps a row."""
+    rate = F.col("sell_through_rate")
+    return valid_traffic(log).withColumns({"_x": F.when(rate.isNotNull(), F.col("cpm_inr")), "_y": rate * F.lit(100.0)})
 
 
 def _line_fit(points: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -318,12 +318,8 @@ def price_elasticity(log: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
 
 
 def unit_price_elasticity(log: DataFrame) -> DataFrame:
-    """price_elasticity per ad unit."""
-    # Units whose valid lines all lack a price or rate still get a row.
-    units = valid_traffic(log).select("ad_unit").distinct()
-    fit = price_elasticity(log, ["ad_unit"])
-    joined = units.join(fit, "ad_unit", "left")
-    return joined.select("ad_unit", "slope", "intercept", "r", F.coalesce("n", F.lit(0)).cast("long").alias("n"))
+    """price_elasticity per ad unit; units whose lines all lack a price or rate have n = 0."""
+    return price_elasticity(log, ["ad_unit"])
 
 
 def elasticity_trend_line(log: DataFrame, keys: Sequence[str] = (), points: int = 100) -> DataFrame:

@@ -1,7 +1,8 @@
 """End-to-end jobs: the pre-sales report, the forecasting run and chart data.
 
-Each job picks the current rows of the log once and persists them for all of
-its sections. Sections are lazy DataFrames until they are written.
+Each job writes the weekly history first, a row per week, and builds the plan,
+benchmarks and scenarios from the stored tables. The report and the charts also
+persist the current rows of the log for their line-level sections.
 """
 
 from __future__ import annotations
@@ -73,8 +74,8 @@ def run_presales_report(
     computed from the written tables.
 
     Sections are written in dependency order and later ones are built from
-    the stored earlier ones (plan → summary → scenarios → verdicts; history →
-    benchmarks), so no section recomputes another.
+    the stored earlier ones (history → plan → summary → scenarios → verdicts;
+    history → benchmarks), so no section recomputes another.
     """
     spark = log.sparkSession
     current = shared_current_log(log)
@@ -85,9 +86,9 @@ def run_presales_report(
         return spark.read.parquet(f"{out}/{name}")
 
     try:
-        plan = store("forecast_plan", P.net_availability(current, deals, multipliers, weights, first_week))
-        store("deal_weeks", deal_weeks(deals, first_week))
         history = store("weekly_history", R.weekly_history(current))
+        plan = store("forecast_plan", P.availability_plan(history, deals, multipliers, weights, first_week))
+        store("deal_weeks", deal_weeks(deals, first_week))
         bands = R.sell_through_bands(current)
         store("sell_through_weekly", history.join(bands, "week_start", "left"))
         kpis = store("sell_through_kpis", R.sell_through_kpis(current))
@@ -129,23 +130,19 @@ def run_forecast_job(
     uplift, buffer, commitments, net availability, deal scenarios and segment
     analysis, written as five tables (history, plan, each deal's weeks, scenarios, segments)."""
     spark = log.sparkSession
-    current = shared_current_log(log)
-    try:
-        history = R.weekly_history(current)
-        plan = P.net_availability(current, deals, multipliers, "estimated", first_week)
-        summary = P.campaign_summary(plan)
-        scen = P.deal_scenarios(summary, R.pricing_benchmarks(history), scenarios)
-        tables = {
-            "weekly_history": history,
-            "forecast_plan": plan,
-            "deal_weeks": deal_weeks(deals, first_week),
-            "deal_scenarios": scen,
-            "segment_analysis": R.segment_analysis(current),
-        }
-        paths = write_tables(tables, out_dir)
-    finally:
-        current.unpersist()
-    return {name: spark.read.parquet(path) for name, path in paths.items()}
+    written = {}
+
+    def store(name: str, df: DataFrame) -> DataFrame:
+        path = write_tables({name: df}, out_dir)[name]
+        written[name] = spark.read.parquet(path)
+        return written[name]
+
+    history = store("weekly_history", R.weekly_history(log))
+    plan = store("forecast_plan", P.availability_plan(history, deals, multipliers, "estimated", first_week))
+    store("deal_weeks", deal_weeks(deals, first_week))
+    store("deal_scenarios", P.deal_scenarios(P.campaign_summary(plan), R.pricing_benchmarks(history), scenarios))
+    store("segment_analysis", R.segment_analysis(log))
+    return written
 
 
 def run_chart_datasets(
@@ -159,16 +156,17 @@ def run_chart_datasets(
 ) -> DataFrame:
     """Write every chart dataset under `out_dir`; returns (dataset, rows) read back.
 
-    The plan is written first and the forecast and deal charts are built
-    from the stored plan, so it is computed once.
+    The weekly history and the plan are written first, and the forecast and
+    deal charts are built from them, so each is computed once.
     """
     spark = log.sparkSession
     out = out_dir.rstrip("/")
     current = shared_current_log(log)
     try:
-        table_sink(P.net_availability(current, deals, multipliers, weights, first_week), f"{out}/_plan")
+        table_sink(R.weekly_history(current), f"{out}/_history")
+        history = spark.read.parquet(f"{out}/_history")
+        table_sink(P.availability_plan(history, deals, multipliers, weights, first_week), f"{out}/_plan")
         plan = spark.read.parquet(f"{out}/_plan")
-        history = R.weekly_history(current)
         scen = P.deal_scenarios(P.campaign_summary(plan), R.pricing_benchmarks(history), scenarios)
         tables = {
             "trend": R.sell_through_trend(current),
