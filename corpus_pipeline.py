@@ -47,9 +47,8 @@ def mix(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
 
 
 def pack(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Token pieces of all documents with their places in 4096-token sequences."""
-    pieces = packing.token_pieces(docs, size=4096, end_id=1)
-    return packing.pack(pieces.select("doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32")), size=4096)
+    """Token pieces of all documents, ids included, with their places in 4096-token sequences."""
+    return packing.pack(packing.token_pieces(docs, size=4096, end_id=1), size=4096)
 
 
 STAGES = [

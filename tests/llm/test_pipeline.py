@@ -6,6 +6,9 @@ import os
 import sys
 from pathlib import Path
 
+import numpy as np
+from tokenizers import Tokenizer
+
 sys.path.insert(0, str(Path(__file__).resolve().parents[2]))
 
 from corpus_pipeline import STAGES, run
@@ -24,7 +27,13 @@ def test_stages_keep_the_columns_of_documents(spark):
 
 
 def test_run(spark):
-    packed = run(spark, os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001"))
+    data = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+    packed = run(spark, data)
     sizes = {r["sequence_id"]: r["n"] for r in packed.groupBy("sequence_id").agg({"length": "sum"}).toDF("sequence_id", "n").collect()}
     assert max(sizes.values()) <= 4096
     assert len(sizes) <= sum(sizes.values()) / 4096 + 2
+    tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
+    texts = {r.doc_id: r.text or "" for r in spark.read.parquet(f"{data}/documents.parquet").collect()}
+    for x in packed.collect():
+        want = [*tokenizer.encode(texts[x.doc_id], add_special_tokens=False).ids, 1]
+        assert np.frombuffer(x.ids, "<u4").tolist() == want[x.start : x.start + x.length]
