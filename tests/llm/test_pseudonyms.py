@@ -50,6 +50,25 @@ def test_what_is_not_valid_stays():
     assert pseudonymise(text, KEY) == (text, [])
 
 
+@pytest.mark.parametrize(
+    ("before", "value", "after"),
+    [  # invented values, none of them real
+        ("", "4111 1111 1111 1111", " 12/25"), ("", "4111111111111111", " 123"), ("123 ", "4111 1111 1111 1111", ""), ("12 34 ", "4111 1111 1111 1111", " 99 x"),
+        ("", "3782 822463 10005", " 1234"), ("", "AT61 1904 3002 3457 3201", " BIC"), ("AB12 CDEF ", "AT61 1904 3002 3457 3201", " BIC CODE"),
+        ("", "212-555-0147", " 4112"), ("No 7 ", "4111-1111-1111-1111", "-"),
+    ],
+)
+def test_neighbours_do_not_hide_a_number(before, value, after):
+    new, forms = pseudonymise(before + value + after, KEY)
+    assert (new, len(forms)) == (before + pseudonymise(value, KEY)[0] + after, 1)
+    assert value not in new
+
+
+def test_numbers_side_by_side():
+    values = ["212-555-0147", "4111 1111 1111 1111", "5500 0000 0000 0004"]  # invented
+    assert pseudonymise(" ".join(values), KEY) == (" ".join(pseudonymise(v, KEY)[0] for v in values), ["phone", "card", "card"])
+
+
 def test_documents(spark):
     r = random.Random(2)
     rows = [(1, None), (2, ""), (3, "clean text"), (4, "Call 212-555-0147"), (5, "x" * 200_000 + " 212-555-0147"), (5, "a@b.cd " * 3), (None, str(r.random()))]

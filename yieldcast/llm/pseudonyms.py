@@ -39,6 +39,23 @@ FORMS = re.compile(
     |(?P<abroad>\+[0-9]{1,3}(?:[ .-]?\(?[0-9]{1,4}\)?){2,5})(?![A-Za-z0-9])""",
     re.VERBOSE,
 )
+#: What may stand in a run of groups that is no usual number as a whole. Cards need one of their
+#: usual layouts here, as one in ten runs of digits has a right check digit by chance.
+CHECKED = re.compile(
+    r"""(?P<iban>[A-Z]{2}[0-9]{2}(?:[ ]?[A-Z0-9]{4}){2,7}(?:[ ]?[A-Z0-9]{1,3})?)
+    |(?P<card>[0-9]{13,19}
+        |(?<![0-9]-)(?:[0-9]{4}(?:[ ][0-9]{4}){3}(?:[ ][0-9]{1,3})?|[0-9]{4}[ ][0-9]{6}[ ][0-9]{4,5})
+        |[0-9]{4}(?:-[0-9]{4}){3}(?:-[0-9]{1,3})?|[0-9]{4}-[0-9]{6}-[0-9]{4,5})""",
+    re.VERBOSE,
+)
+UNCHECKED = re.compile(
+    r"""(?P<phone>(?:\+[0-9]{1,3}[ .-]?)?(?:\([0-9]{3}\)[ ]?|[0-9]{3}[ .-])[0-9]{3}[ .-][0-9]{4})
+    |(?P<abroad>\+[0-9]{1,3}(?:[ .-]?\(?[0-9]{1,4}\)?){2,5})""",
+    re.VERBOSE,
+)
+GROUP = re.compile("[A-Za-z0-9]+")
+#: Signs of the longest IBAN with its spaces.
+LONGEST = 43
 MAY_HOLD = re.compile(r"[0-9@]")
 
 
@@ -174,18 +191,52 @@ def _secret(value: str, key: bytes, back: bool) -> str | None:
 FORM_OF = {"email": _email, "iban": _iban, "secret": _secret, "date": _date, "ssn": _ssn, "ip": _ip, "card": _card, "phone": _phone, "abroad": _phone}
 
 
-def pseudonymise(text: str, key: bytes, back: bool = False) -> tuple[str, list[str]]:
-    """The text with every recognised value replaced, and the forms of what was replaced."""
-    forms: list[str] = []
+def _within(pattern: re.Pattern, text: str, run: re.Match, key: bytes, back: bool) -> tuple[str, int, int, str] | None:
+    """The first valid number that starts in a run of groups and ends with a group, the longest if there are more.
 
-    def new(m: re.Match) -> str:
-        value = FORM_OF[m.lastgroup](m[0], key, back)
-        if value is None:
-            return m[0]
-        forms.append("phone" if m.lastgroup == "abroad" else m.lastgroup)
-        return value
+    Returns its form, start, end and pseudonym.
+    """
+    groups = [g.span() for g in GROUP.finditer(text, run.start(), run.end() + LONGEST) if g.end() == len(text) or not text[g.end()].isalnum()]
+    starts = sorted({run.start(), *(a for a, _ in groups if a < run.end())})
+    for start in starts:
+        for end in (b for _, b in reversed(groups) if start < b <= start + LONGEST):
+            m = pattern.fullmatch(text, start, end)
+            value = m and FORM_OF[m.lastgroup](m[0], key, back)
+            if value:
+                return m.lastgroup, start, end, value
+    return None
+
+
+def pseudonymise(text: str, key: bytes, back: bool = False) -> tuple[str, list[str]]:
+    """The text with every recognised value replaced, and the forms of what was replaced.
 
-    return (FORMS.sub(new, text), forms) if MAY_HOLD.search(text) else (text, forms)
+    `back` restores the text. Only where other digits or capitals stand right
+    beside a number, they may by chance make another valid number with its
+    pseudonym; such a number comes back when given alone.
+    """
+    if not MAY_HOLD.search(text):
+        return text, []
+    parts: list[str] = []
+    forms: list[str] = []
+    at = 0
+    while m := FORMS.search(text, at):
+        form, (start, end) = m.lastgroup, m.span()
+        value = FORM_OF[form](m[0], key, back)
+        if form in ("iban", "card", "abroad") and not (value and CHECKED.fullmatch(m[0])):
+            inner = _within(CHECKED, text, m, key, back)
+            if value is None and not inner:
+                inner = _within(UNCHECKED, text, m, key, back)
+            form, start, end, value = inner or (form, start, end, value)
+        parts.append(text[at : m.start()])
+        if start > m.start():
+            before, found = pseudonymise(text[m.start() : start], key, back)
+            parts.append(before)
+            forms += found
+        parts.append(text[start:end] if value is None else value)
+        if value is not None:
+            forms.append("phone" if form == "abroad" else form)
+        at = end
+    return "".join(parts) + text[at:], forms
 
 
 def _texts(key: bytes):
