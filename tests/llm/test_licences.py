@@ -32,3 +32,11 @@ def test_every_template_is_found_where_it_stands(spark):
     others = [(x.doc_id, x.licence) for x in got if x.doc_id >= 100]
     assert sorted(others) == [(100, "MIT"), (102, "MIT"), (102, "MIT"), (102, "MIT")]
     assert find_licences(docs.limit(0)).collect() == []
+
+
+def test_words_of_the_template_before_and_after_the_notice(spark):
+    for notice in (TEMPLATES[4][1], TEMPLATES[4][1].replace("This", "The")):
+        rows = [(n, f"this {'word ' * n}{notice} {'word ' * n}version 3") for n in range(3, 16)]
+        got = find_licences(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+        assert {x.doc_id: x.licence for x in got} == {n: "GPL-3.0" for n, _ in rows}
+        assert all(notice.rstrip(".").endswith(x.span) and x.coverage > 0.9 for x in got)

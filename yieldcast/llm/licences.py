@@ -65,25 +65,30 @@ def words_of(column: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.n
 
 
 def align(words: np.ndarray, template: np.ndarray, shift: int) -> tuple[int, int, int]:
-    """The most template words that occur in `words` in order, word i standing near template word i - shift.
+    """The passage of `words` with the most template words in order, word i standing near template word i - shift.
 
-    Returns their number and the first and last of their places in `words`.
+    Every other word in the passage counts against it, so a template word that also
+    occurs further off does not stretch it. Returns the number of template words
+    and the first and last of their places in `words`.
     """
-    best = [(0, 0, 0)] * (2 * BAND + 3)  # by distance from the diagonal: matches, -first, -last
-    end = (0, 0, 0)
+    none = (0, 0, 0, 0)
+    best = [none] * (2 * BAND + 3)  # by distance from the diagonal: matches less other words, matches, first, -last
+    end = none
     for j in range(len(template)):
-        row = [(0, 0, 0)] * len(best)
+        row = [none] * len(best)
         for k in range(1, len(best) - 1):
             i = j + shift + k - BAND - 1
-            found = max(best[k + 1], row[k - 1])
+            found, left = best[k + 1], row[k - 1]
+            if left[0] > 1:
+                found = max(found, (left[0] - 1, *left[1:]))
             if 0 <= i < len(words) and words[i] == template[j]:
-                n, first, _ = best[k]
-                found = max(found, (n + 1, first if n else -i, -i))
+                score, n, first, _ = best[k]
+                found = max(found, (score + 1, n + 1, first if n else i, -i))
+                end = max(end, found)
             row[k] = found
-            end = max(end, found)
         best = row
-    n, first, last = end
-    return n, -first, -last
+    _, n, first, last = end
+    return n, first, -last
 
 
 class TemplateIndex:
