@@ -19,18 +19,18 @@ def test_every_template_is_found_where_it_stands(spark):
         rows.append((i, f"{before}{text.upper() if i % 2 else text} {filler(40)}"))
         want[i] = (name, i, len(before))
     words = TEMPLATES[1][1].split()
-    rows.append((100, " ".join(w for k, w in enumerate(words) if k % 17) + " " + filler(5)))  # some words are missing
-    rows.append((101, " ".join(words[: len(words) // 3])))  # too little of it
-    rows.append((102, (TEMPLATES[0][1] + " " + filler(30) + "\n") * 3))
-    rows += [(103, None), (104, ""), (105, "under the"), (None, filler(20)), (106, "the license under released MIT")]
+    rows.append((1000, " ".join(w for k, w in enumerate(words) if k % 17) + " " + filler(5)))  # some words are missing
+    rows.append((1010, " ".join(words[: len(words) // 3])))  # too little of it
+    rows.append((1020, (TEMPLATES[0][1] + " " + filler(30) + "\n") * 3))
+    rows += [(1030, None), (1040, ""), (1050, "under the"), (None, filler(20)), (1060, "the license under released MIT")]
     docs = spark.createDataFrame([(i, t, 1) for i, t in rows], "doc_id long, text string, start int").repartition(3)
     got = find_licences(docs).collect()
     texts = dict(rows)
     assert all(texts[x.doc_id][x.start : x.start + x.length] == x.span for x in got)
-    assert {x.doc_id: (x.licence, x.template, x.start) for x in got if x.doc_id < 100} == want
-    assert all(x.coverage == 1 for x in got if x.doc_id < 100)
-    others = [(x.doc_id, x.licence) for x in got if x.doc_id >= 100]
-    assert sorted(others) == [(100, "MIT"), (102, "MIT"), (102, "MIT"), (102, "MIT")]
+    assert {x.doc_id: (x.licence, x.template, x.start) for x in got if x.doc_id < 1000} == want
+    assert all(x.coverage == 1 for x in got if x.doc_id < 1000)
+    others = [(x.doc_id, x.licence) for x in got if x.doc_id >= 1000]
+    assert sorted(others) == [(1000, "MIT"), (1020, "MIT"), (1020, "MIT"), (1020, "MIT")]
     assert find_licences(docs.limit(0)).collect() == []
 
 
@@ -40,3 +40,17 @@ def test_words_of_the_template_before_and_after_the_notice(spark):
         got = find_licences(spark.createDataFrame(rows, "doc_id long, text string")).collect()
         assert {x.doc_id: x.licence for x in got} == {n: "GPL-3.0" for n, _ in rows}
         assert all(notice.rstrip(".").endswith(x.span) and x.coverage > 0.9 for x in got)
+
+
+def test_versions_and_variants_are_told_apart(spark):
+    gnu = "This {} is free software; you can redistribute it and/or modify it under the terms of the GNU {} Public License as published by the Free Software Foundation; either version {} of the License, or (at your option) any later version."
+    bsd = {name: text for name, text in TEMPLATES if name.startswith("BSD-")}
+    rows = [
+        ("GPL-2.0-or-later", gnu.format("program", "General", "2")), ("GPL-3.0-or-later", gnu.format("program", "General", "3")),
+        ("LGPL-2.1-or-later", gnu.format("library", "Lesser General", "2.1")), ("AGPL-3.0-or-later", gnu.format("program", "Affero General", "3")),
+        ("BSD-2-Clause", bsd["BSD-2-Clause"].replace("COPYRIGHT HOLDERS", "AUTHOR")), ("BSD-3-Clause", bsd["BSD-3-Clause"].replace("copyright holder", "University")),
+        ("CC-BY-3.0", "Licensed under CC BY 3.0."), ("CC-BY-NC-SA-4.0", "Licensed under CC BY-NC-SA 4.0"),
+        (None, "Licensed under the Apache License, Version 1.1."), (None, "Licensed under CC BY 9.0."),
+    ]
+    docs = spark.createDataFrame([(i, f"some words {text} and more") for i, (_, text) in enumerate(rows)], "doc_id long, text string")
+    assert sorted((x.doc_id, x.licence) for x in find_licences(docs).collect()) == [(i, name) for i, (name, _) in enumerate(rows) if name]
