@@ -24,6 +24,20 @@ def test_estimates_follow_exact_shares():
         assert merged(sketch(x, 8), sketch(y, 8), 8).tolist() == sketch(np.union1d(x, y), 8).tolist()
 
 
+def test_short_near_copies_are_alike():
+    r = random.Random(6)
+    errors = []
+    for n in range(6, 240):
+        words = [str(r.random()) for _ in range(n)]
+        x, y = shingle_sets(pa.array([" ".join(words), " ".join(words[: n - n // 4] + [str(r.random()) for _ in range(n // 4)])]), 5)
+        common = len(np.intersect1d(x, y))
+        jaccard, contained = shares(sketch(x, 8), sketch(y, 8), 8)
+        errors.append(abs(jaccard - common / (len(x) + len(y) - common)))
+        assert jaccard > 0 or not common
+        assert len(x) >= 32 or len(y) >= 32 or (errors[-1] == 0 and contained == common / len(x))
+    assert np.mean(errors) < 0.07
+
+
 def test_short_and_odd_texts(spark):
     long = "word " * 40_000
     rows = [(None, ""), ("a", "A"), ("a", "b"), ("", "a"), (long, long.upper()), ("one two", "one\ttwo "), ("x" * 3_000_000, "x")]

@@ -1,7 +1,8 @@
 """Document fingerprints that compare texts of very different lengths.
 
 A fingerprint holds every word-shingle hash below a fixed share of the hash
-range. As the threshold is the same for all texts, the fingerprint of a union is
+range, and the smallest ones in any case, so that short texts have enough of
+them. As the threshold is the same for all texts, the fingerprint of a union is
 the union of the fingerprints, and the share of one text's shingles that another
 contains can be estimated whatever their lengths.
 """
@@ -18,10 +19,13 @@ from pyspark.sql import functions as F
 from yieldcast.llm.texts import shingle_sets
 from yieldcast.session import ship_package
 
+#: Hashes that every text keeps, or all it has if they are fewer.
+LEAST = 32
+
 
 def sketch(shingles: np.ndarray, one_in: int) -> np.ndarray:
-    """The hashes (sorted) below 1 / `one_in` of their range; if there are none, the smallest."""
-    return shingles[: max(1, int(np.searchsorted(shingles, np.uint64((1 << 64) // one_in))))]
+    """The hashes (sorted) below 1 / `one_in` of their range, and the LEAST smallest in any case."""
+    return shingles[: max(LEAST, int(np.searchsorted(shingles, np.uint64((1 << 64) // one_in))))]
 
 
 def merged(a: np.ndarray, b: np.ndarray, one_in: int) -> np.ndarray:
@@ -40,15 +44,16 @@ def parsed(fingerprint: str | None) -> np.ndarray:
 def shares(a: np.ndarray, b: np.ndarray, one_in: int) -> tuple[float, float]:
     """Estimated share of both texts' shingles that they have in common, and of a's that b has.
 
-    The smallest hash of a text that has none below the threshold counts only
-    against another such text. Two empty texts are alike; an empty text and
-    another are not.
+    Hashes count up to where both sketches are complete: that is everywhere for
+    a text of fewer than LEAST shingles. If none of a's are there, both shares
+    are 0. Two empty texts are alike; an empty text and another are not.
     """
-    top = np.uint64((1 << 64) // one_in)
-    if len(a) and len(b) and (a[0] < top) != (b[0] < top):
-        return 0.0, 0.0
     if not len(a) or not len(b):
         return (1.0, 1.0) if len(a) == len(b) else (0.0, 0.0)
+    complete = min(max((1 << 64) // one_in - 1, int(x[-1])) if len(x) >= LEAST else (1 << 64) - 1 for x in (a, b))
+    a, b = (x[: np.searchsorted(x, np.uint64(complete), side="right")] for x in (a, b))
+    if not len(a):
+        return 0.0, 0.0
     common = len(np.intersect1d(a, b, assume_unique=True))
     return common / (len(a) + len(b) - common), common / len(a)
 
@@ -58,7 +63,7 @@ def fingerprint(spark: SparkSession, text: Column, shingle_words: int = 5, one_i
 
     A-Z count as a-z, and words end at ASCII white space. Equal texts have equal
     fingerprints. A null or blank text has an empty one. Every shingle of the
-    text is hashed, and about one in `one_in` is kept.
+    text is hashed, and about one in `one_in` is kept, but LEAST at least.
     """
     ship_package(spark)
 
