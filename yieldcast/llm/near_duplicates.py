@@ -1,7 +1,9 @@
 """Join of near-identical documents on the Jaccard similarity of their word shingles.
 
 Two texts link when they share at least `percent` % of the union of their
-distinct word shingles. Every link is found, without comparing all pairs:
+distinct word shingles. Every group of texts that links connect is found whole,
+without comparing all pairs. Links inside a group that others already connect
+are not looked for, so the links of a text cannot be counted from this:
 
 1. Texts with equal shingle sets form one class; only classes are compared.
 2. The shingles of a class are cut by hash value into more blocks than two
