@@ -8,7 +8,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from yieldcast.llm import exact_copies, licences, mixtures, near_duplicates, packing, pseudonyms, repeated_lines, resampling
+from yieldcast.llm import exact_copies, licences, mixtures, near_duplicates, packing, pseudonyms, repeated_lines, resampling, target_sampling, window_packing
 from yieldcast.session import work_dir
 
 
@@ -64,3 +64,15 @@ def quality_selection(spark: SparkSession, data_dir: str) -> DataFrame:
 def source_mixture(spark: SparkSession, data_dir: str) -> DataFrame:
     """A mix of all documents in which small sources are repeated at most twice as often as large ones."""
     return mixtures.mix_sources(documents(spark, data_dir), least_entropy=0.95, most_repeats=2.0)
+
+
+def packed_windows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All documents as token pieces in full 1024-token sequences."""
+    pieces = window_packing.pack_windows(documents(spark, data_dir), size=1024, end_id=0)
+    return pieces.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset")
+
+
+def target_sample(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's likeness to the benchmark texts, and a quarter of the documents drawn by it."""
+    target = spark.read.parquet(f"{data_dir}/benchmark.parquet")
+    return target_sampling.sample_like(documents(spark, data_dir), target, percent=25, min_words=20, seed=7)

@@ -38,10 +38,11 @@ def mix(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(31))
 
 
-@lru_cache(maxsize=1)
-def _byte_values() -> np.ndarray:
-    """A fixed pseudo-random 64-bit value for each byte, upper case as lower case."""
-    return mix(np.arange(1, 257, dtype=np.uint64) * np.uint64(_BASE))[LOWER]
+@lru_cache(maxsize=2)
+def _byte_values(cased: bool = False) -> np.ndarray:
+    """A fixed pseudo-random 64-bit value for each byte, upper case as lower case unless `cased`."""
+    values = mix(np.arange(1, 257, dtype=np.uint64) * np.uint64(_BASE))
+    return values if cased else values[LOWER]
 
 
 def _powers(base: int, n: int) -> np.ndarray:
@@ -101,14 +102,14 @@ def word_bounds(raw: np.ndarray, bounds: np.ndarray, at: int, end: int, kinds: n
     return np.flatnonzero(word & change[:-1]) + at, np.flatnonzero(word & change[1:]) + 1 + at
 
 
-def hash_ranges(raw: np.ndarray, at: int, end: int, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
-    """64-bit hashes of the byte ranges inside raw[at:end], with A-Z as a-z."""
+def hash_ranges(raw: np.ndarray, at: int, end: int, starts: np.ndarray, ends: np.ndarray, cased: bool = False) -> np.ndarray:
+    """64-bit hashes of the byte ranges inside raw[at:end], with A-Z as a-z unless `cased`."""
     n = end - at
     up, down = _span_powers()
     if n > len(up):  # a single word longer than a span
         up, down = _powers(_BASE, n), _powers(pow(_BASE, -1, 1 << 64), n)
     total = np.zeros(n + 1, dtype=np.uint64)
-    np.cumsum(_byte_values()[raw[at:end]] * up[:n], out=total[1:])
+    np.cumsum(_byte_values(cased)[raw[at:end]] * up[:n], out=total[1:])
     return mix((total[ends - at] - total[starts - at]) * down[starts - at])
 
 

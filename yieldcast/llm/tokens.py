@@ -58,7 +58,7 @@ class WordEncoder:
     def __init__(self, spec: str):
         self.tokenizer = Tokenizer.from_str(spec)
         model = json.loads(spec)["model"]
-        vocab, end = model["vocab"], model["end_of_word_suffix"]
+        vocab, end = model["vocab"], model["end_of_word_suffix"] or ""
         self.inner = np.array([vocab[c] for c in _alphabet()], dtype=np.int32)
         self.final = np.array([vocab[c + end] for c in _alphabet()], dtype=np.int32)
         self.size = len(vocab)
@@ -129,9 +129,15 @@ class WordEncoder:
         begin, size = edge[:-1], np.diff(edge)
         strange = np.bincount(word_of, kind == ODD, len(starts)) + np.bincount(word_of[begin], size > LONGEST, len(starts)) > 0
 
+        return self.encode_runs(raw, starts, ends, flat, word_of, begin, size, strange)
+
+    def encode_runs(
+        self, raw: np.ndarray, starts: np.ndarray, ends: np.ndarray, flat: np.ndarray, word_of: np.ndarray, begin: np.ndarray, size: np.ndarray, strange: np.ndarray
+    ) -> tuple[np.ndarray, np.ndarray]:
+        """Ids of words whose bytes `flat` are cut into runs that are merged apart; strange words are left to the library."""
         plain = ~strange[word_of[begin]]
         begin, size = begin[plain], size[plain]
-        hashes = hash_ranges(flat, 0, len(flat), begin, begin + size)
+        hashes = hash_ranges(flat, 0, len(flat), begin, begin + size, cased=True)
         one, which = _distinct(hashes)
         found, counts = np.zeros((len(one), LONGEST), dtype=np.int32), np.zeros(len(one), dtype=np.int64)
         for n in np.unique(size[one]).tolist():
