@@ -3,7 +3,10 @@
 from __future__ import annotations
 
 import hashlib
+import random
+import re
 import uuid
+from collections import defaultdict
 
 from yieldcast.llm.exact_copies import deduplicate, open_index
 from yieldcast.session import work_dir
@@ -17,9 +20,9 @@ def new_index(spark) -> str:
     return table
 
 
-def load(spark, table, rows):
+def load(spark, table, rows, name=None):
     docs = spark.createDataFrame([(i, t, "x", "y") for i, t in rows], SCHEMA)
-    return {r.doc_id: (r.keep_id, r.group_size, r.kept) for r in deduplicate(docs, table, buckets=4).collect()}
+    return {r.doc_id: (r.keep_id, r.group_size, r.kept) for r in deduplicate(docs, table, name, buckets=4).collect()}
 
 
 def test_largest_id_stays_and_later_loads_meet_the_index(spark):
@@ -41,3 +44,27 @@ def test_digest_is_of_the_normalised_text(spark):
     docs = spark.createDataFrame([(1, "ÀBC x"), (None, "lost")], "doc_id long, text string")
     (row,) = deduplicate(docs, table, buckets=4).collect()
     assert row.text_sha256 == hashlib.sha256("Àbc x".encode()).hexdigest()
+
+
+def test_a_repeated_load_gets_the_same_answers(spark):
+    table = new_index(spark)
+    rows = [(1, "a"), (2, "A"), (3, "b"), (4, None)]
+    load(spark, table, [(9, "b")], "monday")
+    first = load(spark, table, rows, "tuesday")
+    assert first == {1: (2, 2, False), 2: (2, 2, True), 3: (9, 1, False), 4: (4, 1, True)}
+    assert load(spark, table, rows, "tuesday") == first
+    assert spark.table(table).count() == 3
+    assert load(spark, table, rows, "wednesday") == {1: (2, 2, False), 2: (2, 2, False), 3: (9, 1, False), 4: (4, 1, False)}
+
+
+def test_equals_plain_grouping(spark):
+    """Against a dictionary of texts, with repeated rows."""
+    r = random.Random(2)
+    rows = [(r.randrange(300), r.choice(["a", "B", "b ", "É", "é", "", None]) if r.random() < 0.5 else f"T{r.randrange(60)}") for _ in range(400)]
+    rows = list({i: (i, t) for i, t in rows}.values())
+    rows += rows[:20]
+    groups = defaultdict(list)
+    for i, t in rows:
+        groups[re.sub("[A-Z]", lambda m: m[0].lower(), t or "")].append(i)
+    want = {i: (max(g), len(g), i == max(g)) for g in groups.values() for i in g}
+    assert load(spark, new_index(spark), rows) == want

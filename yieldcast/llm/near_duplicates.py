@@ -11,8 +11,9 @@ are not looked for, so the links of a text cannot be counted from this:
    A block is reduced to parity sketches: the XOR of its shingles' hashes, which
    is the join key, and one toggled bit per shingle, whose Hamming distance
    never exceeds the number of differing shingles. Of some agreeing block the
-   next one differs in one shingle at most and the next two in two at most,
-   which rules out chance meetings. Block counts depend on a band of set sizes.
+   next n differ in n shingles at most, for every n, which rules out chance
+   meetings and most sets that have only a part in common. Block counts depend on
+   a band of set sizes.
 3. Classes that meet in a block are first compared with the one among them that
    meets most others, such as the text that many edited copies come from, and
    gathered into components. Only classes that meet and are still apart are then
@@ -41,6 +42,8 @@ from yieldcast.session import ship_package, stored, work_dir
 BAND = 1.4
 #: Blocks with so few shingles are joined on half of the next block as well.
 LIGHT = 2
+#: Blocks after an agreeing one that are compared together.
+AHEAD = 6
 #: Columns of the whole-set parity sketch, 64 bits each.
 PARITY = [f"parity_{i}" for i in range(8)]
 
@@ -61,7 +64,10 @@ def set_digest(s: np.ndarray) -> tuple[int, int]:
 
 
 def block_sketches(s: np.ndarray, blocks: int, band: int) -> tuple[np.ndarray, np.ndarray]:
-    """Join keys of a sorted shingle set's blocks, and the bits of the two blocks after each."""
+    """Join keys of a sorted shingle set's blocks, and the bits of the blocks after each.
+
+    The lower 32 bits are those of the next two blocks, the upper ones of the next AHEAD together.
+    """
     owner = ((s >> np.uint64(32)) * np.uint64(blocks)) >> np.uint64(32)
     edge = np.searchsorted(owner, np.arange(blocks + 1, dtype=np.uint64))
 
@@ -73,7 +79,10 @@ def block_sketches(s: np.ndarray, blocks: int, band: int) -> tuple[np.ndarray, n
     whole = parity(s)
     half = parity(np.where(s & np.uint64(1), s, np.uint64(0)))
     bits = parity(np.uint64(1) << ((s >> np.uint64(1)) & np.uint64(15)))
-    near = (np.roll(bits, -1) << np.uint64(16)) | np.roll(bits, -2)  # 32 bits in all, as many rows are shuffled
+    ahead = parity(np.uint64(1) << (np.uint64(32) + ((s >> np.uint64(13)) & np.uint64(31))))
+    near = (np.roll(bits, -1) << np.uint64(16)) | np.roll(bits, -2)
+    for i in range(AHEAD):
+        near ^= np.roll(ahead, -1 - i)
     key = mix(whole + mix(np.arange(blocks, dtype=np.uint64) + np.uint64(band << 32)))
     light = np.flatnonzero(np.diff(edge) <= LIGHT)
     after = (light + 1) % blocks
@@ -215,9 +224,14 @@ def _links(pairs: DataFrame, classes: DataFrame, docs: DataFrame, size: int, per
 
 
 def _close(a: str, b: str) -> Column:
-    """Whether the blocks after two agreeing ones differ as little as those of some agreeing block must."""
+    """Whether the blocks after two agreeing ones differ as little as those of some agreeing block must.
+
+    With fewer differences than blocks in a circle, some block is the first of a row in
+    which the first n blocks never have n differences.
+    """
     differ = F.col(a).bitwiseXOR(F.col(b))
-    return (F.bit_count(differ) <= 2) & (F.bit_count(F.shiftrightunsigned(differ, 16)) <= 1)
+    low = differ.bitwiseAND(0xFFFFFFFF)
+    return (F.bit_count(low) <= 2) & (F.bit_count(F.shiftrightunsigned(low, 16)) <= 1) & (F.bit_count(F.shiftrightunsigned(differ, 32)) <= AHEAD)
 
 
 def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:

@@ -1,8 +1,8 @@
 """Web archives (WARC): writing captures as records and assembling captures from records.
 
-A capture is a transaction of up to three records: the response, or a revisit
-record where an equal payload is archived already, and a request and metadata
-that name it with WARC-Concurrent-To. Archives are gzip-compressed text files
+A capture is a transaction: the response, or a revisit record where an equal payload
+is archived already, and the request and metadata beside it. They name each other
+with WARC-Concurrent-To, in either direction. Archives are gzip-compressed text files
 whose records end in two line breaks, so Spark's text source writes and reads
 them on any file system; a file is read as one stream, one record at a time.
 """
@@ -18,10 +18,11 @@ from pyspark.sql import functions as F
 from yieldcast.session import ship_package, stored, work_dir
 
 END = "\r\n\r\n"
-#: Splits a file before every record; what it splits inside a payload is joined again by length.
-BETWEEN = END + "WARC/1."
+#: Begins every record and splits a file into them; what it splits inside a record is joined again.
+#: No end of it is also its beginning, so that a reader finds it wherever its buffers end.
+BEGIN = "WARC/1."
 BASE32 = "ABCDEFGHIJKLMNOPQRSTUVWXYZ234567"
-RECORD = "record_id string, type string, concurrent_to string, refers_to string, url string, date string, payload_digest string, payload_bytes long, payload binary"
+RECORD = "record_id string, type string, concurrent_to array<string>, refers_to string, url string, date string, payload_digest string, payload_bytes long, payload binary"
 
 
 def base32(digits: Column) -> Column:
@@ -84,55 +85,70 @@ def write_captures(captures: DataFrame, path: str, date: str, revisit_bytes: int
     rows.select(F.explode(records)).write.option("lineSep", END).option("compression", "gzip").text(path)
 
 
-def _headers(head: bytes) -> dict[str, str]:
-    pairs = (line.partition(":") for line in head.decode("utf-8", "replace").split("\r\n")[1:])
-    return {name.strip().lower(): value.strip() for name, _, value in pairs}
+def _headers(head: bytes) -> dict[str, list[str]]:
+    found: dict[str, list[str]] = {}
+    for line in head.decode("utf-8", "replace").split("\r\n")[1:]:
+        name, _, value = line.partition(":")
+        found.setdefault(name.strip().lower(), []).append(value.strip())
+    return found
 
 
-def _parsed(head: dict[str, str], block: bytes) -> tuple:
-    payload = block
-    size = len(block)
-    if head.get("content-type", "").startswith("application/http"):
+def _parsed(head: dict[str, list[str]], block: bytes) -> dict:
+    def last(name: str, headers: dict[str, list[str]] = head) -> str | None:
+        return headers.get(name, [None])[-1] or None
+
+    def ids(name: str) -> list[str]:
+        return [x.strip("<>") for x in head.get(f"warc-{name}", []) if x.strip("<>")]
+
+    payload, size = block, len(block)
+    if (last("content-type") or "").startswith("application/http"):
         http, _, payload = block.partition(END.encode())
         size = len(payload)
-        if head.get("warc-type") == "revisit":  # the payload is elsewhere; its size is in the headers
-            told = _headers(http).get("content-length", "")
+        if last("warc-type") == "revisit":  # the payload is elsewhere; its size is in the headers
+            told = last("content-length", _headers(http)) or ""
             size = int(told) if told.isdigit() else None
-    ids = (head.get(f"warc-{k}", "").strip("<>") or None for k in ("record-id", "concurrent-to", "refers-to"))
-    record, concurrent, refers = ids
-    digest = head.get("warc-payload-digest", "").rpartition(":")[2] or None
-    return record, head.get("warc-type"), concurrent, refers, head.get("warc-target-uri"), head.get("warc-date"), digest, size, payload
+    return {
+        "record_id": (ids("record-id") or [None])[-1], "type": last("warc-type"), "concurrent_to": ids("concurrent-to"),
+        "refers_to": (ids("refers-to") or [None])[-1], "url": last("warc-target-uri"), "date": last("warc-date"),
+        "payload_digest": (last("warc-payload-digest") or "").rpartition(":")[2] or None, "payload_bytes": size, "payload": payload,
+    }
 
 
 def _records(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    schema = pa.schema([(n, {"long": pa.int64(), "binary": pa.binary()}.get(t, pa.string())) for n, t in (c.split() for c in RECORD.split(", "))])
-    found: list[tuple] = []
-    source, head, block, missing, waiting = None, {}, [], 0, 0
+    kinds = {"long": pa.int64(), "binary": pa.binary(), "array<string>": pa.list_(pa.string())}
+    schema = pa.schema([(n, kinds.get(t, pa.string())) for n, t in (c.split() for c in RECORD.split(", "))])
+    found: list[dict] = []
+    # a record so far: its file, its bytes, and how many there must be (None until its headers are whole)
+    source, parts, have, need, waiting = None, [], 0, None, 0
 
     def close() -> None:
-        if head:
-            found.append(_parsed(head, b"".join(block)[: int(head["content-length"])]))
+        if need is not None and have >= need:
+            head, _, block = b"".join(parts).partition(END.encode())
+            head = _headers(head)
+            found.append(_parsed(head, block[: int(head["content-length"][-1])]))
 
     for batch in batches:
         for file, chunk in zip(batch["file"].to_pylist(), batch["value"]):
             chunk = chunk.as_py()
-            if missing > 0 and file == source:  # the payload itself has what separates records
-                block += [BETWEEN.encode(), chunk]
-                missing -= len(BETWEEN) + len(chunk)
-                continue
-            close()
-            top, _, body = chunk.partition(END.encode())
-            source, head, block = file, _headers(top), [body]
-            if not head.get("content-length", "").isdigit():
-                head, missing = {}, 0  # not a record
-                continue
-            missing = int(head["content-length"]) - len(body)
-            waiting += len(body)
+            if file == source and parts and (need is None or have < need):  # the record itself has what begins records
+                parts += [BEGIN.encode(), chunk]
+                have += len(BEGIN) + len(chunk)
+            else:
+                close()
+                source, parts, have, need = file, [chunk] if chunk[1:3] == b"\r\n" else [], len(chunk), None
+            if need is None and END.encode() in (top := b"".join(parts)):
+                top = top.partition(END.encode())[0]
+                size = _headers(top).get("content-length", [""])[-1]
+                if size.isdigit():
+                    need = len(top) + len(END) + int(size)
+                else:
+                    parts = []  # not a record
+            waiting += len(chunk)
             if waiting > 8 << 20:
-                yield pa.RecordBatch.from_pylist([dict(zip(schema.names, r)) for r in found], schema)
+                yield pa.RecordBatch.from_pylist(found, schema)
                 found, waiting = [], 0
     close()
-    yield pa.RecordBatch.from_pylist([dict(zip(schema.names, r)) for r in found], schema)
+    yield pa.RecordBatch.from_pylist(found, schema)
 
 
 def read_records(spark: SparkSession, path: str) -> DataFrame:
@@ -140,25 +156,45 @@ def read_records(spark: SparkSession, path: str) -> DataFrame:
 
     For records of HTTP messages the payload is the body. payload_bytes is the
     size of the full payload; a revisit takes it from the HTTP headers it kept.
+    concurrent_to has all ids that the record names. A last record that is cut
+    short is left out.
     """
     ship_package(spark)
-    text = spark.read.option("lineSep", BETWEEN).text(path)
+    text = spark.read.option("lineSep", BEGIN).text(path)
     return text.select(F.col("_metadata.file_path").alias("file"), F.col("value").cast("binary").alias("value")).mapInArrow(_records, RECORD)
 
 
 def assemble_captures(records: DataFrame) -> DataFrame:
     """One nested row per capture: capture (the response's record id), response, request and metadata (all of them).
 
-    Records meet on the response that WARC-Concurrent-To names. Requests and
-    metadata whose response is missing give a row without a response; other
-    record types are left out.
+    A request or metadata record belongs to the response that it names, that names
+    it, or that another record it names belongs to in one of these ways. One that
+    leads to no response gives a row without a response, under the first id it
+    names. Of repeated responses or requests of a capture one is kept, of repeated
+    metadata all. Other record types are left out.
     """
+    answer = F.col("type").isin("response", "revisit")
     body = F.struct("record_id", "type", "refers_to", "url", "date", "payload_digest", "payload_bytes", "payload")
     side = F.struct("record_id", "date", "payload")
-    answers = F.col("type").isin("response", "revisit")
-    keyed = records.where(F.col("type").isin("response", "revisit", "request", "metadata")).withColumn("capture", F.when(answers, F.col("record_id")).otherwise(F.coalesce("concurrent_to", "record_id")))
-    return keyed.groupBy("capture").agg(
-        F.first(F.when(answers, body), ignorenulls=True).alias("response"),
+    # what leads from record to record is small beside the responses' payloads, so the archives are read twice
+    narrow = records.where(answer | F.col("type").isin("request", "metadata")).select(
+        "record_id", "type", "concurrent_to", "date", F.when(~answer, F.col("payload")).alias("payload")
+    )
+    narrow = stored(narrow, work_dir(records.sparkSession, "captures"), "links")
+    answers = narrow.where(answer).select("record_id", F.explode(F.array_union(F.array("record_id"), "concurrent_to")).alias("id"))
+    owners = answers.groupBy("id").agg(F.min("record_id").alias("owner"))
+    sides = narrow.where(~answer)
+    named = sides.select("record_id", F.explode(F.array_union("concurrent_to", F.array("record_id"))).alias("id")).join(owners, "id")
+    direct = named.groupBy("record_id").agg(F.min("owner").alias("owner"))
+    # over a record beside it, such as metadata that names the request
+    over = sides.select(F.col("record_id").alias("from"), F.explode("concurrent_to").alias("record_id")).join(direct, "record_id")
+    over = over.groupBy(F.col("from").alias("record_id")).agg(F.min("owner").alias("over"))
+    placed = sides.join(direct, "record_id", "left").join(over, "record_id", "left")
+    capture = F.coalesce("owner", "over", F.get("concurrent_to", 0), "record_id")
+    beside = placed.groupBy(capture.alias("capture")).agg(
         F.first(F.when(F.col("type") == "request", side), ignorenulls=True).alias("request"),
         F.collect_list(F.when(F.col("type") == "metadata", side)).alias("metadata"),
     )
+    responses = records.where(answer).groupBy(F.col("record_id").alias("capture")).agg(F.first(body).alias("response"))
+    both = responses.join(beside, "capture", "full_outer")
+    return both.select("capture", "response", "request", F.coalesce("metadata", F.array()).alias("metadata"))
