@@ -37,3 +37,19 @@ def test_run(spark):
     for x in packed.collect():
         want = [*tokenizer.encode(texts[x.doc_id], add_special_tokens=False).ids, 1]
         assert np.frombuffer(x.ids, "<u4").tolist() == want[x.start : x.start + x.length]
+
+
+def test_empty_and_odd_documents(spark):
+    """No rows at all, then texts without words and rows that repeat."""
+    data = os.path.join(os.environ["TEST_DATA_DIR"], "odd")
+    schema = spark.read.parquet(f"{data}/documents.parquet").schema
+    for _, stage in STAGES:
+        assert stage(spark, spark.createDataFrame([], schema), data).collect() == []
+    rows = [(1, None, "en", None, 0), (2, "", None, "web", 0), (3, " \n", "en", "web", 2), (4, "one two three", "en", "web", 13), (4, "one two three", "en", "web", 13), (None, "lost", "en", "web", 4)]
+    docs = spark.createDataFrame(rows, schema)
+    left = []
+    for _, stage in STAGES[:-1]:
+        docs = spark.createDataFrame(stage(spark, docs, data).collect(), schema)
+        left.append(sorted(r.doc_id for r in docs.collect()))
+    assert left[0] == [1, 2, 3, 4, 4] and left[1] == left[2] == [2, 3, 4] and set(left[3]) == {2, 3, 4}
+    assert {r.doc_id for r in STAGES[-1][1](spark, docs, data).collect()} == {2, 3, 4}

@@ -29,6 +29,10 @@ def test_held_out_documents_are_told_apart(spark):
     assert sum(x.selected for x in resample(docs, labels, k=100).collect()) == 100
     assert resample(docs.limit(0), labels).collect() == []
 
+    first, second = ({x.doc_id for x in resample(docs, labels, k=300, seed=seed).collect() if x.selected} for seed in (1, 2))
+    assert len(first) == len(second) == 300 and 100 < len(first - second)  # good texts are drawn by chance
+    assert sum(quality.get(i, 1) for i in first) >= 297  # and bad ones hardly ever
+
 
 def test_top_k_is_exact(spark, monkeypatch):
     monkeypatch.setattr(resampling, "FEW", 20)

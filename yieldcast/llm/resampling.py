@@ -2,9 +2,9 @@
 
 Two generative models of hashed word pairs, one of texts known to be good and one
 of the whole corpus, give each document a log importance weight: how much likelier
-its words and word pairs are in good text than in the corpus. Gumbel noise on the
-weights and a top-k then draw k documents without replacement in proportion to
-their weights.
+its words and word pairs are in good text than in the corpus, on average, so that
+long texts do not drown the noise. Gumbel noise on the weights and a top-k then draw
+k documents without replacement in proportion to their weights.
 """
 
 from __future__ import annotations
@@ -56,8 +56,8 @@ def _weights(ratios: np.ndarray):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             words, bounds = word_hashes(batch["text"], WORDS_AND_SIGNS)
-            sums = [float(ratios[features(words[a:b])].sum()) for a, b in zip(bounds[:-1].tolist(), bounds[1:].tolist())]
-            yield pa.RecordBatch.from_arrays([batch["doc_id"], pa.array(sums, pa.float64())], ["doc_id", "log_weight"])
+            means = [float(ratios[features(words[a:b])].mean()) if b > a else 0.0 for a, b in zip(bounds[:-1].tolist(), bounds[1:].tolist())]
+            yield pa.RecordBatch.from_arrays([batch["doc_id"], pa.array(means, pa.float64())], ["doc_id", "log_weight"])
 
     return run
 
@@ -111,7 +111,7 @@ def top_k(rows: DataFrame, k: int) -> DataFrame:
 
 
 def resample(
-    docs: DataFrame, labels: DataFrame, k: int | None = None, temperature: float = 0.25, max_labels: int = 20_000,
+    docs: DataFrame, labels: DataFrame, k: int | None = None, temperature: float = 0.1, max_labels: int = 20_000,
     seed: int = 0, id_col: str = "doc_id", text_col: str = "text",
 ) -> DataFrame:
     """Draw k documents that resemble the good ones.
@@ -122,11 +122,13 @@ def resample(
     bad. All documents make up the model of the corpus, and all are scored. If k
     is not given, it is the number of documents above that weight; without good
     and bad labels that is all of them. `temperature` scales the Gumbel noise: 1
-    draws in proportion to the weights, and smaller values favour the largest.
+    draws in proportion to the weights, and smaller values favour the largest. With
+    the default, texts of like quality are drawn by chance, and clearly bad ones hardly
+    ever. Another `seed` gives another draw.
 
     Returns a row per row of `docs`: doc_id, log_weight, draw (the weight with
-    its noise) and selected. Null and blank texts have weight 0. Rows without an
-    id are left out. Other columns are not read.
+    its noise) and selected. Null and blank texts have weight 0. Repeated rows are
+    drawn together. Rows without an id are left out. Other columns are not read.
     """
     spark = docs.sparkSession
     ship_package(spark)
