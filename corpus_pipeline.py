@@ -2,6 +2,10 @@
 
 Each stage takes (spark, docs, data folder) and gets what the stage before it
 kept, reread from Parquet. All but the last return the columns of `documents`.
+
+Null, empty and blank texts pass the quality filter, count as equal texts in the
+second stage, so that one of them stays, and are a closing token alone when packed.
+Rows without a doc_id are dropped. Every stage takes an empty table and returns one.
 """
 
 from __future__ import annotations
@@ -41,8 +45,9 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> Dat
 
 def mix(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Repeat documents of small sources; every document stays in the mix once at least."""
-    uses = mixtures.mix_sources(docs, least_entropy=0.95, most_repeats=2.0)
-    times = uses.groupBy("doc_id").count().hint("shuffle_hash")
+    uses = mixtures.mix_sources(docs, least_entropy=0.95, most_repeats=2.0).groupBy("doc_id").count()
+    rows = docs.groupBy("doc_id").agg(F.count("*").alias("rows"))  # repeated rows share their uses
+    times = uses.join(rows, "doc_id").select("doc_id", F.ceil(F.col("count") / F.col("rows")).alias("count")).hint("shuffle_hash")
     return docs.join(times, "doc_id").withColumn("use", F.explode(F.sequence(F.lit(1).cast("long"), F.col("count")))).select(docs.columns)
 
 
