@@ -234,6 +234,29 @@ def _close(a: str, b: str) -> Column:
     return (F.bit_count(low) <= 2) & (F.bit_count(F.shiftrightunsigned(low, 16)) <= 1) & (F.bit_count(F.shiftrightunsigned(differ, 32)) <= AHEAD)
 
 
+def _blocks(size: Column, percent: int) -> Column:
+    """The number of blocks in the band of a set of this size."""
+    first = size_bands(1 << 40).tolist()
+    return F.greatest(*(F.when(size >= a, (b - 1) * (100 - percent) // percent + 1) for a, b in zip(first, first[1:])), F.lit(1))
+
+
+def _closer(x: str, y: str, percent: int) -> Column:
+    """As `_close`, for classes whose sizes are known.
+
+    These bound the differences of a linked pair closer than its band does. From some
+    agreeing block on, the first n blocks never have more than n times their average.
+    """
+    differ = F.col(f"{x}near").bitwiseXOR(F.col(f"{y}near"))
+    low = differ.bitwiseAND(0xFFFFFFFF)
+    blocks = F.least(f"{x}blocks", f"{y}blocks")  # the pair belongs to the band of its smaller set
+    most = (F.col(f"{x}size") + F.col(f"{y}size")) * (100 - percent)
+
+    def within(bits: Column, n: int) -> Column:
+        return F.bit_count(bits) * blocks * (100 + percent) <= most * n
+
+    return within(F.shiftrightunsigned(low, 16), 2) & within(low, 3) & within(F.shiftrightunsigned(differ, 32), AHEAD + 1)
+
+
 def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """The group of near-identical documents that each document belongs to.
 
@@ -271,11 +294,11 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80,
 
     labelled = met.join(gathered.withColumnRenamed("node", "class"), "class", "left").withColumn("component", F.coalesce("component", "class"))
     apart = labelled.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low != high")
-    open_keys = labelled.join(apart.select("key"), "key", "left_semi").join(classes.select("class", "size", *PARITY), "class")
+    open_keys = labelled.join(apart.select("key"), "key", "left_semi").join(classes.select("class", "size", _blocks(F.col("size"), percent).alias("blocks"), *PARITY), "class")
     open_keys = stored(open_keys, folder, "apart")
     x, y = open_keys.alias("x"), open_keys.alias("y")
     met_apart = (F.col("x.key") == F.col("y.key")) & (F.col("x.class") < F.col("y.class")) & (F.col("x.component") != F.col("y.component"))
-    rest = x.join(y, met_apart & _close("x.near", "y.near") & _may_link("x.", "y.", percent)).select(F.col("x.class").alias("a"), F.col("y.class").alias("b")).distinct()
+    rest = x.join(y, met_apart & _closer("x.", "y.", percent) & _may_link("x.", "y.", percent)).select(F.col("x.class").alias("a"), F.col("y.class").alias("b")).distinct()
     links = first.unionByName(_links(rest, classes, docs, shingle_words, percent, f"{folder}/rest"))
     groups = connected_components(links, f"{folder}/groups")
 
