@@ -314,3 +314,14 @@ def test_sql_query_over_named_tables(spark, data_dir):
     )
     expected = log.groupBy("week_start").agg(F.countDistinct("log_id").alias("lines"))
     assert got.exceptAll(expected).count() == 0 and got.count() == expected.count()
+
+
+def test_long_export_fields(spark):
+    """Lines made up for the test: a quoted field of a million characters parses, and too many commas go to quarantine."""
+    long = 'say ""hi"", ' * 80_000 + "x" * 100_000
+    rest = ",mobile,news,10,5,1.5,2.5,0.5,0.1,3.0"
+    rows = [("f", 2, f'7,2024-01-01,"{long}"{rest}'), ("f", 3, "," * 20_000), ("f", 4, "8,2024-01-01," + "y" * 1_000_000 + rest), ("f", 5, '9,2024-01-01,"' + "z" * 9_000)]
+    got = {r.line_no: r for r in ingest.parse_export_lines(spark.createDataFrame(rows, "file_name string, line_no long, line string")).collect()}
+    assert (got[2].bad_reason, got[2].ad_unit) == (None, long.replace('""', '"'))
+    assert (got[4].bad_reason, len(got[4].ad_unit)) == (None, 1_000_000)
+    assert got[3].bad_reason == "field_count" and got[5].bad_reason == "malformed_quoting"

@@ -12,9 +12,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from yieldcast.operators import backtest as BT
 from yieldcast.operators import booking as B
+from yieldcast.operators import delivery as D
 from yieldcast.operators import forecast as FC
+from yieldcast.operators import history as H
 from yieldcast.operators import planning as P
+from yieldcast.operators import pricing as PR
 from yieldcast.operators import reports as R
 from yieldcast.operators import traffic as T
 from yieldcast.plans import presales, sql
@@ -28,6 +32,8 @@ CAMPAIGN_END = "2024-11-30"
 # Report cutoff used by the restatement job and the merge jobs' default split.
 LOG_CUTOFF = "2024-07-01 00:00:00"
 DEAL_CUTOFF = "2024-06-01 00:00:00"
+# Forecasts of weeks before this date set the measured reserve; later ones test it.
+RESERVE_UNTIL = "2024-01-01"
 
 
 def _log(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -388,6 +394,110 @@ def deal_feasibility(spark: SparkSession, data_dir: str) -> DataFrame:
     return P.deal_feasibility(_log(spark, data_dir), _deals(spark, data_dir), _mult(spark, data_dir))
 
 
+def _past_forecasts(spark: SparkSession, data_dir: str) -> DataFrame:
+    return BT.past_forecasts(_cell_series(spark, data_dir), R.CELL)
+
+
+def forecast_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Error and bias of past six-week forecasts per cell, and how often the 15% buffer would have failed."""
+    return BT.forecast_errors(_past_forecasts(spark, data_dir), R.CELL)
+
+
+def measured_reserve(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each cell's reserve from its forecast errors before 2024, tested beside the flat 15% on later weeks."""
+    return BT.measured_reserve(_past_forecasts(spark, data_dir), R.CELL, RESERVE_UNTIL)
+
+
+# Deals against past and coming supply -----------------------------------------
+
+
+def _usable_deals(spark: SparkSession, data_dir: str) -> DataFrame:
+    return ingest.usable_deals(_deals(spark, data_dir))
+
+
+def deal_delivery_risk(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per deal that has run: volume due, volume its audience could deliver beside other deals, revenue at risk."""
+    supply = stored(D.weekly_cell_supply(_log(spark, data_dir)), work_dir(spark, "delivery-risk"), "weekly_supply")
+    return D.deal_delivery_risk(supply, _usable_deals(spark, data_dir))
+
+
+def segment_availability(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Weekly plan per segment: what device deals leave, and whether it covers deals on any device."""
+    supply = D.committable_by_cell(_log(spark, data_dir), _mult(spark, data_dir))
+    return D.segment_availability(supply, _usable_deals(spark, data_dir))
+
+
+def forecast_deal_sheet(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each deal's weekly volume beside the site-wide plan of the week, also written as CSV."""
+    sheet = D.forecast_deal_sheet(_site_plan(spark, data_dir), _deals(spark, data_dir))
+    path = work_dir(spark, "forecast-deal-sheet")
+    csv_sink(sheet, path)
+    return csv_source(spark, path, sheet.schema)
+
+
+def deal_booking_run(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Books deals first come, first served; writes the decisions and what is left per segment and week."""
+    out, deals = work_dir(spark, "deal-booking"), _usable_deals(spark, data_dir)
+    supply = stored(D.committable_by_cell(_log(spark, data_dir), _mult(spark, data_dir)), out, "supply")
+    decisions = stored(D.book_deals(supply, deals), out, "decisions")
+    accepted = deals.join(decisions.filter("accepted").select("rfp_id"), "rfp_id", "left_semi")
+    left = D.segment_availability(supply, accepted)
+    stored(left.select("user_segment", "week_start", (F.col("committable") - F.col("device_need") - F.col("segment_need")).alias("supply_left")), out, "supply_left")
+    return decisions
+
+
+# Prices -----------------------------------------------------------------------
+
+
+def floor_clearance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of each ad unit's past sales met a floor at its mean weekly CPM, or at its P75."""
+    prices = stored(PR.weekly_prices(_log(spark, data_dir)), work_dir(spark, "floor-clearance"), "weekly_prices")
+    return PR.floor_clearance(prices)
+
+
+def deal_value_review(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each deal's revenue against its audience's open-auction revenue, with the fill rate that makes them equal."""
+    prices = stored(PR.weekly_prices(_log(spark, data_dir), R.CELL), work_dir(spark, "deal-value"), "weekly_prices")
+    return PR.deal_value_review(prices, _usable_deals(spark, data_dir))
+
+
+def price_response_grid(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Valid lines per device in bands of 5 INR and 5 sell-through points."""
+    return PR.price_response_grid(_log(spark, data_dir))
+
+
+def price_recommendation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per ad unit, the price within its past range that earns most per available impression."""
+    return PR.price_recommendation(_log(spark, data_dir))
+
+
+def weekend_pricing(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Weekend against weekday prices and sell-through, per ad unit and overall, with the gain of a 12% lower price."""
+    return PR.weekend_pricing(read_table(spark, data_dir, "daily_delivery"))
+
+
+def period_price_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Quarterly and overall price percentiles per ad unit, from stored weekly price summaries."""
+    sketches = stored(PR.price_sketches(_log(spark, data_dir)), work_dir(spark, "price-summaries"), "weekly")
+    return PR.period_price_percentiles(sketches)
+
+
+# History ----------------------------------------------------------------------
+
+
+def combined_weekly_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Weekly history of valid traffic on both ad servers together."""
+    lines = ingest.parse_export_lines(read_table(spark, data_dir, "log_export_lines"))
+    # stored, as a filter on parsed fields would otherwise parse every line again for each of them
+    parsed = stored(lines, work_dir(spark, "combined-history"), "parsed").filter("bad_reason IS NULL")
+    return H.combined_weekly_history(_log(spark, data_dir), parsed)
+
+
+def report_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The weekly report as it stood on the first of every month."""
+    return H.report_history(_log(spark, data_dir))
+
+
 # Pipelines ------------------------------------------------------------------
 
 

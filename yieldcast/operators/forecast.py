@@ -55,9 +55,14 @@ def weekly_series(history: DataFrame, keys: Sequence[str] = (), value: str = "av
     return per_key.select(*keys, y.alias("y"), "n_weeks", F.col("_table_last").alias("last_week"))
 
 
-def _fold(y: Column, alpha: Column, beta: Column, gamma: Column) -> Column:
+STATE = "struct<" + ", ".join(f"{c}: double" for c in ["l", "b", *(f"s{i}" for i in range(PERIOD)), "sse"]) + ">"
+
+
+def fold_weeks(y: Column, alpha: Column, beta: Column, gamma: Column, keep: bool = False) -> Column:
     """The recursion over array `y` from the standard start state.
 
+    With `keep`, the field `past` has the state after every value, oldest first.
+
     Start: level = mean of the first season, trend = (mean of the second season
     − level) / m, seasonal terms = first season − level. The accumulator keeps
     the last m seasonal terms oldest first, so no array is rewritten per step.
@@ -70,6 +75,7 @@ def _fold(y: Column, alpha: Column, beta: Column, gamma: Column) -> Column:
         ((second - first) / F.lit(float(m))).alias("b"),
         *[(y[i] - first).alias(f"s{i}") for i in range(m)],
         F.lit(0.0).alias("sse"),
+        *([F.array().cast(f"array<{STATE}>").alias("past")] if keep else []),
     )
 
     def step(acc: Column, yt: Column) -> Column:
@@ -78,13 +84,14 @@ def _fold(y: Column, alpha: Column, beta: Column, gamma: Column) -> Column:
         new_level = alpha * (yt - s_old) + (F.lit(1.0) - alpha) * (level + trend)
         new_trend = beta * (new_level - level) + (F.lit(1.0) - beta) * trend
         new_season = gamma * (yt - level - trend) + (F.lit(1.0) - gamma) * s_old
-        return F.struct(
+        state = [
             new_level.alias("l"),
             new_trend.alias("b"),
             *[acc[f"s{i + 1}"].alias(f"s{i}") for i in range(m - 1)],
             new_season.alias(f"s{m - 1}"),
             (acc["sse"] + err * err).alias("sse"),
-        )
+        ]
+        return F.struct(*state, F.concat(acc["past"], F.array(F.struct(*state))).alias("past")) if keep else F.struct(*state)
 
     return F.aggregate(y, init, step)
 
@@ -107,7 +114,7 @@ def holt_winters_smooth(
     cannot fail the job.
     """
     ok = F.col("n_weeks") >= 2 * PERIOD
-    state = _fold(F.col("y"), F.lit(float(alpha)), F.lit(float(beta)), F.lit(float(gamma)))
+    state = fold_weeks(F.col("y"), F.lit(float(alpha)), F.lit(float(beta)), F.lit(float(gamma)))
     folded = series.withColumn("_st", F.when(ok, state))
     return folded.select(*keys, "n_weeks", *_state_columns(F.col("_st"), ok))
 
@@ -132,6 +139,18 @@ def weight_grid(df: DataFrame, steps: int = 10) -> DataFrame:
     ).drop("_a", "_b", "_g")
 
 
+def spread_series(series: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The series dealt out over all cores by key.
+
+    The folds are CPU-bound, and few series may sit in one small partition after
+    aggregation. What is made from a series stays where it is: windows over its
+    keys need no further shuffle.
+    """
+    if not keys:
+        return series
+    return series.repartition(series.sparkSession.sparkContext.defaultParallelism, *keys)
+
+
 def holt_winters_grid_fit(series: DataFrame, keys: Sequence[str], steps: int = 10) -> DataFrame:
     """Per series, the grid weights with the least sse and that run's final state.
 
@@ -140,11 +159,8 @@ def holt_winters_grid_fit(series: DataFrame, keys: Sequence[str], steps: int = 1
     for the 0.1 grid), independent of the data volume.
     """
     ok = F.col("n_weeks") >= 2 * PERIOD
-    # The folds are CPU-bound and few series may sit in one small partition
-    # after aggregation, so candidates are spread over all cores first.
-    spread = series.sparkSession.sparkContext.defaultParallelism
-    cand = weight_grid(series, steps).repartition(spread, *keys, "alpha", "beta", "gamma")
-    cand = cand.withColumn("_st", F.when(ok, _fold(F.col("y"), F.col("alpha"), F.col("beta"), F.col("gamma"))))
+    cand = weight_grid(spread_series(series, keys), steps)
+    cand = cand.withColumn("_st", F.when(ok, fold_weeks(F.col("y"), F.col("alpha"), F.col("beta"), F.col("gamma"))))
     cand = cand.select(*keys, "alpha", "beta", "gamma", "_st")
     per_series = Window.partitionBy(*keys)
     cand = cand.withColumn("_min", F.min(F.col("_st.sse")).over(per_series))

@@ -270,13 +270,14 @@ def campaign_summary(plan: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
     of overbooked weeks.
 
     Weekly commitments are fractions of whole volumes. Their sum is rounded at
-    the fourth decimal first, which undoes the binary rounding of the fractions.
+    the fourth decimal first, which undoes the binary rounding of the fractions; the
+    net total is taken from that sum, so it does not depend on the order of weeks.
     """
-    net = F.col("committable_exact") - F.col("committed_exact")
+    committed = F.round(F.sum("committed_exact"), 4)
     return plan.groupBy(*keys).agg(
         F.sum("committable_exact").cast("long").alias("committable_total"),
-        F.round(F.sum("committed_exact"), 4).cast("long").alias("committed_total"),
-        F.sum(net).cast("long").alias("net_total"),
+        committed.cast("long").alias("committed_total"),
+        (F.sum("committable_exact") - committed).cast("long").alias("net_total"),
         F.count_if("overbooking_risk").alias("risk_weeks"),
     )
 

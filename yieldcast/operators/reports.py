@@ -298,16 +298,21 @@ def _elasticity_points(log: DataFrame) -> DataFrame:
     return valid_traffic(log).withColumns({"_x": F.when(rate.isNotNull(), F.col("cpm_inr")), "_y": rate * F.lit(100.0)})
 
 
+def correlation(y: Column, x: Column) -> Column:
+    """Pearson's r over pairs, null if either is constant."""
+    return F.try_divide(F.regr_sxy(y, x), F.sqrt(F.regr_sxx(y, x) * F.regr_syy(y, x)))
+
+
 def _line_fit(points: DataFrame, keys: Sequence[str]) -> DataFrame:
     x, y = F.col("_x"), F.col("_y")
-    r = F.try_divide(F.regr_sxy(y, x), F.sqrt(F.regr_sxx(y, x) * F.regr_syy(y, x)))
     return points.groupBy(*keys).agg(
         F.regr_slope(y, x).alias("slope"),
         F.regr_intercept(y, x).alias("intercept"),
-        r.alias("r"),
+        correlation(y, x).alias("r"),
         F.regr_count(y, x).alias("n"),
         F.min(x).alias("_lo"),
         F.max(x).alias("_hi"),
+        F.regr_avgx(y, x).alias("_mean"),
     )
 
 

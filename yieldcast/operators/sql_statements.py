@@ -502,7 +502,7 @@ FROM plan ORDER BY week_start"""
 
 CAMPAIGN_SUMMARY_SQL = _with_recursive(_CURRENT, _DEALS, _holt_winters_ctes([]), _UPLIFT, _PLAN) + """
 SELECT CAST(trunc(sum(committable_exact)) AS BIGINT) AS committable_total, CAST(trunc(round(sum(committed_exact), 4)) AS BIGINT) AS committed_total,
-       CAST(trunc(sum(committable_exact - committed_exact)) AS BIGINT) AS net_total,
+       CAST(trunc(sum(committable_exact) - round(sum(committed_exact), 4)) AS BIGINT) AS net_total,
        count(*) FILTER (WHERE committable_exact - committed_exact < 0) AS risk_weeks
 FROM plan"""
 
@@ -540,7 +540,7 @@ FROM cell_plan"""
 CELL_CAMPAIGN_SUMMARY_SQL = _with_recursive(_CURRENT, _DEALS, _holt_winters_ctes(_CELL_KEYS), _CELL_PLAN) + """
 SELECT user_segment, device_type, CAST(trunc(sum(committable_exact)) AS BIGINT) AS committable_total,
        CAST(trunc(round(sum(committed_exact), 4)) AS BIGINT) AS committed_total,
-       CAST(trunc(sum(committable_exact - committed_exact)) AS BIGINT) AS net_total,
+       CAST(trunc(sum(committable_exact) - round(sum(committed_exact), 4)) AS BIGINT) AS net_total,
        count(*) FILTER (WHERE committable_exact - committed_exact < 0) AS risk_weeks
 FROM cell_plan GROUP BY user_segment, device_type"""
 
@@ -613,7 +613,7 @@ week_pct AS (
 PRESALES_REPORT_HEADLINES_SQL = _with_recursive(_CURRENT, _DEALS, _holt_winters_ctes([]), _UPLIFT, _PLAN, _SCENARIOS, _WEEK_PCT_TOP) + """,
 summary AS (
   SELECT CAST(trunc(sum(committable_exact)) AS BIGINT) AS committable_total, CAST(trunc(round(sum(committed_exact), 4)) AS BIGINT) AS committed_total,
-         CAST(trunc(sum(committable_exact - committed_exact)) AS BIGINT) AS net_total,
+         CAST(trunc(sum(committable_exact) - round(sum(committed_exact), 4)) AS BIGINT) AS net_total,
          count(*) FILTER (WHERE committable_exact - committed_exact < 0) AS risk_weeks
   FROM plan
 )

@@ -82,12 +82,30 @@ EXPORT_LINE_SCHEMA = T.StructType(
     ]
 )
 
+DAILY_SCHEMA = T.StructType(
+    [
+        T.StructField("line_id", T.LongType()),
+        T.StructField("delivery_date", T.DateType()),
+        T.StructField("ad_unit", T.StringType()),
+        T.StructField("device_type", T.StringType()),
+        T.StructField("user_segment", T.StringType()),
+        T.StructField("impressions_available", T.LongType()),
+        T.StructField("impressions_served", T.LongType()),
+        T.StructField("revenue_inr", T.DoubleType()),
+        T.StructField("cpm_inr", T.DoubleType()),
+        T.StructField("ctr_simulated", T.DoubleType()),
+        T.StructField("imp_velocity_per_hr", T.DoubleType()),
+        T.StructField("loaded_at", T.TimestampNTZType()),
+    ]
+)
+
 SCHEMAS = {
     "inventory_log": LOG_SCHEMA,
     "rfp_commitments": DEAL_SCHEMA,
     "event_multipliers": MULTIPLIER_SCHEMA,
     "fill_scenarios": SCENARIO_SCHEMA,
     "log_export_lines": EXPORT_LINE_SCHEMA,
+    "daily_delivery": DAILY_SCHEMA,
 }
 
 
