@@ -35,7 +35,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from yieldcast.llm.components import connected_components
-from yieldcast.llm.texts import mix, shingle_sets
+from yieldcast.llm.texts import mix, shingle_sets, small
 from yieldcast.session import ship_package, stored, work_dir
 
 #: Ratio between the ends of a band of set sizes.
@@ -114,7 +114,7 @@ def whole_sketch(s: np.ndarray) -> list[int]:
 
 def _digests(size: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in small(batches):
             rows = [(len(s), *(set_digest(s) if len(s) else (0, 0)), *whole_sketch(s)) for s in shingle_sets(batch["text"], size)]
             columns = np.array(rows, dtype=np.int64).reshape(-1, 3 + len(PARITY)).T
             yield pa.RecordBatch.from_arrays([batch["doc_id"], *(pa.array(c) for c in columns)], ["doc_id", "n_shingles", "class", "class_check", *PARITY])
@@ -126,7 +126,7 @@ def _sketches(size: int, percent: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen: set[int] = set()  # copies within a task send one row per block
         first = size_bands(1 << 40)
-        for batch in batches:
+        for batch in small(batches):
             keys, nears, owners, waiting = [], [], [], 0
             for s in shingle_sets(batch["text"], size):
                 if not len(s) or (own := set_digest(s)[0]) in seen:
@@ -179,7 +179,7 @@ def _meetings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def _sets(size: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in small(batches):
             sets = [s for s in shingle_sets(batch["text"], size) if len(s)]
             owners = pa.array([set_digest(s)[0] for s in sets], pa.int64())
             yield pa.RecordBatch.from_arrays([owners, pa.array([s.tobytes() for s in sets], pa.binary())], ["class", "shingles"])

@@ -23,7 +23,7 @@ from yieldcast.session import ship_package, stored, work_dir
 #: Pieces of one length that are ranked together.
 RANKED = 500_000
 #: Bytes of text that are encoded at once.
-AT_ONCE = 8 << 20
+AT_ONCE = 4 << 20
 
 
 def _pieces(spec, size: int, end_id: int):

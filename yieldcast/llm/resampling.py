@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from yieldcast.llm.texts import WORDS_AND_SIGNS, mix, word_hashes
+from yieldcast.llm.texts import WORDS_AND_SIGNS, mix, small, word_hashes
 from yieldcast.session import ship_package, stored, work_dir
 
 #: Hash buckets of the models, 2 to this power.
@@ -38,7 +38,7 @@ def features(words: np.ndarray) -> np.ndarray:
 def _counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """How often each bucket occurs in all texts of a task, and in its good ones."""
     total = np.zeros((2, 1 << BITS), dtype=np.int64)
-    for batch in batches:
+    for batch in small(batches):
         words, bounds = word_hashes(batch["text"], WORDS_AND_SIGNS)
         good = np.array(batch["good"].fill_null(False))
         for a, b, is_good in zip(bounds[:-1].tolist(), bounds[1:].tolist(), good):
@@ -54,7 +54,7 @@ def _counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def _weights(ratios: np.ndarray):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in small(batches):
             words, bounds = word_hashes(batch["text"], WORDS_AND_SIGNS)
             means = [float(ratios[features(words[a:b])].mean()) if b > a else 0.0 for a, b in zip(bounds[:-1].tolist(), bounds[1:].tolist())]
             yield pa.RecordBatch.from_arrays([batch["doc_id"], pa.array(means, pa.float64())], ["doc_id", "log_weight"])

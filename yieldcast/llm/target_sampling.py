@@ -20,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from yieldcast.llm.texts import LOWER, spans, utf8, word_bounds
+from yieldcast.llm.texts import LOWER, small, spans, utf8, word_bounds
 from yieldcast.session import ship_package, stored, work_dir
 
 #: Bytes that make words: digits, letters, and everything beyond ASCII.
@@ -90,7 +90,7 @@ def features(column: pa.Array, buckets: int) -> Iterator[tuple[np.ndarray, np.nd
 def _counts(buckets: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros(buckets, dtype=np.int64)
-        for batch in batches:
+        for batch in small(batches):
             for found, _ in features(batch["text"], buckets):
                 total += np.bincount(found, minlength=buckets)
         seen = np.flatnonzero(total)
@@ -101,7 +101,7 @@ def _counts(buckets: int):
 
 def _weights(gains: np.ndarray):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in small(batches):
             n, words, total = (np.zeros(len(batch), dtype=np.int64) for _ in range(3))
             for k, (found, row) in enumerate(features(batch["text"], len(gains))):
                 here = np.bincount(row, minlength=len(batch))

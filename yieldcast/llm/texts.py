@@ -73,6 +73,14 @@ def utf8(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return raw[bounds[0] : bounds[-1]], bounds - bounds[0]
 
 
+def small(batches: Iterator[pa.RecordBatch], column: str = "text", most: int = 4 << 20) -> Iterator[pa.RecordBatch]:
+    """The same rows in batches of about `most` bytes of text, so that what is made of them stays small; a longer text is alone."""
+    for batch in batches:
+        rows = max(1, len(batch) * most // (most + batch[column].nbytes))
+        for at in range(0, max(1, len(batch)), rows):
+            yield batch.slice(at, rows)
+
+
 def spans(raw: np.ndarray) -> Iterator[tuple[int, int]]:
     """Consecutive spans of about SPAN bytes that end right after white space."""
     at = 0
