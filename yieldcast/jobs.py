@@ -20,10 +20,11 @@ from yieldcast.operators import history as H
 from yieldcast.operators import planning as P
 from yieldcast.operators import pricing as PR
 from yieldcast.operators import reports as R
+from yieldcast.operators import summary as S
 from yieldcast.operators import traffic as T
 from yieldcast.plans import presales, sql
 from yieldcast.session import stored, work_dir
-from yieldcast.sources import ingest
+from yieldcast.sources import ingest, summary_table
 from yieldcast.sources.tables import csv_sink, csv_source, read_table, table_path
 from yieldcast.streaming import log_stream
 
@@ -599,6 +600,28 @@ def commitments_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     return _merge_in_batches(spark, root, _deals(spark, data_dir), "updated_at", DEAL_CUTOFF, ingest.merge_deal_batch)
 
 
+def report_table_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Keeps a weekly summary current: a first load up to the report cutoff, then one per month.
+
+    Every later load changes only the groups of its own lines. Reports add up this table
+    instead of reading the log.
+    """
+    root = work_dir(spark, "weekly-summary")
+    log = _log(spark, data_dir)
+    cutoff = F.to_timestamp_ntz(F.lit(LOG_CUTOFF))
+    summary_table.refresh_summary(spark, root, log.filter(F.col("loaded_at") < cutoff))
+    later = log.filter(F.col("loaded_at") >= cutoff)
+    months = later.select(F.trunc("loaded_at", "month").alias("month")).distinct().orderBy("month").collect()
+    for (month,) in months:
+        start = F.lit(month).cast("timestamp_ntz")
+        end = F.add_months(F.lit(month), 1).cast("timestamp_ntz")
+        summary_table.refresh_summary(spark, root, later.filter((F.col("loaded_at") >= start) & (F.col("loaded_at") < end)))
+    return summary_table.read_summary(spark, root).select(
+        *S.KEYS, "line_count", "avail", "served", F.col("revenue").cast("double").alias("revenue"),
+        *[c for m in ("cpm", "rate", "ctr") for c in (F.col(f"{m}_sum").cast("double").alias(f"{m}_sum"), f"{m}_lines")],
+    )
+
+
 def result_csv_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """Writes the weekly history as CSV and reads it back."""
     path = work_dir(spark, "weekly-history-csv")

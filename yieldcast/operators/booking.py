@@ -60,7 +60,12 @@ def overbooking_check(
 
 def rfp_match(log: DataFrame, deals: DataFrame, healthy: float = HEALTHY_PCT) -> DataFrame:
     """Marks each cell with the deals that target it and tiers it rfp / healthy / other."""
-    cells = segment_analysis(log).select(*CELL, "avg_str_pct")
+    return matched_cells(segment_analysis(log), deals, healthy)
+
+
+def matched_cells(cells: DataFrame, deals: DataFrame, healthy: float = HEALTHY_PCT) -> DataFrame:
+    """`rfp_match` for cells from `segment_analysis`."""
+    cells = cells.select(*CELL, "avg_str_pct")
     ids = current_deals(deals).groupBy(*TARGET).agg(F.collect_set("rfp_id").alias("_ids"))
     joined = cells.join(ids, _targets_cell(ids), "left")
     matched = F.col("_ids").isNotNull() & (F.size("_ids") > 0)
@@ -72,7 +77,11 @@ def rfp_match(log: DataFrame, deals: DataFrame, healthy: float = HEALTHY_PCT) ->
 def segment_revenue_estimate(log: DataFrame) -> DataFrame:
     """Per cell: supply × rounded mean row sell-through × rounded mean CPM / 1000,
     truncated toward zero. An estimate, not the summed reported revenue."""
-    cells = segment_analysis(log)
+    return estimated_revenue(segment_analysis(log))
+
+
+def estimated_revenue(cells: DataFrame) -> DataFrame:
+    """`segment_revenue_estimate` for cells from `segment_analysis`."""
     # whole numbers of the rounded means' last digits, so that truncation is exact
     est = F.expr(
         "(CAST(total_avail AS DECIMAL(18, 0)) * CAST(avg_str_pct AS DECIMAL(8, 3)) * CAST(avg_cpm AS DECIMAL(10, 3))) DIV 100000"

@@ -134,11 +134,14 @@ def log_summary(log: DataFrame) -> DataFrame:
 
 def ivt_share(log: DataFrame) -> DataFrame:
     """Valid and flagged line counts and percentages; both classes always present."""
-    cur = flagged_current(log)
-    totals = cur.agg(
+    return class_shares(flagged_current(log).agg(
         F.count_if(F.col("is_ivt_flag") == 0).alias("valid"),
         F.count_if(F.col("is_ivt_flag") == 1).alias("flagged"),
-    )
+    ))
+
+
+def class_shares(totals: DataFrame) -> DataFrame:
+    """A row per traffic class from one row with the counts `valid` and `flagged`."""
     total = F.col("valid") + F.col("flagged")
     classes = F.array(
         *[
@@ -157,8 +160,13 @@ def ivt_rate_by_unit(log: DataFrame, by: str = "ad_unit") -> DataFrame:
         F.count_if(F.col("is_ivt_flag") == 0).alias("valid_rows"),
         F.count_if(F.col("is_ivt_flag") == 1).alias("flagged_rows"),
     )
+    return with_ivt_rate(agg)
+
+
+def with_ivt_rate(counts: DataFrame) -> DataFrame:
+    """Add the flagged share of `valid_rows` and `flagged_rows` in percent."""
     rate = ratio(F.col("flagged_rows") * F.lit(100), F.col("valid_rows") + F.col("flagged_rows"))
-    return agg.withColumn("ivt_rate_pct", F.coalesce(rate, F.lit(0.0)))
+    return counts.withColumn("ivt_rate_pct", F.coalesce(rate, F.lit(0.0)))
 
 
 def ivt_rule_breakdown(log: DataFrame) -> DataFrame:
@@ -237,12 +245,21 @@ def sell_through_by_week(log: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
     agg = valid_traffic(log).groupBy(*keys, "week_start").agg(
         F.sum("impressions_served").alias("_served"), F.sum("impressions_available").alias("_avail")
     )
-    return agg.select(*keys, "week_start", ratio(F.col("_served") * F.lit(100), F.col("_avail")).alias("sell_through_pct"))
+    return weekly_pct(agg, "_served", "_avail", keys)
+
+
+def weekly_pct(weeks: DataFrame, served: str = "served", avail: str = "avail", keys: Sequence[str] = ()) -> DataFrame:
+    """Sell-through percentage of weekly rows that have their sums."""
+    return weeks.select(*keys, "week_start", ratio(F.col(served) * F.lit(100), F.col(avail)).alias("sell_through_pct"))
 
 
 def sell_through_bands(log: DataFrame, healthy: float = HEALTHY_PCT, watch: float = WATCH_PCT) -> DataFrame:
     """Each week's sell-through % graded healthy (≥ 78), watch (≥ 65) or low."""
-    weeks = sell_through_by_week(log)
+    return graded_weeks(sell_through_by_week(log), healthy, watch)
+
+
+def graded_weeks(weeks: DataFrame, healthy: float = HEALTHY_PCT, watch: float = WATCH_PCT) -> DataFrame:
+    """Add each week's grade to its sell-through %."""
     pct = F.col("sell_through_pct")
     band = F.when(pct >= healthy, "healthy").when(pct >= watch, "watch").when(pct.isNotNull(), "low")
     return weeks.withColumn("band", band)
@@ -250,7 +267,11 @@ def sell_through_bands(log: DataFrame, healthy: float = HEALTHY_PCT, watch: floa
 
 def sell_through_kpis(log: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
     """Mean, peak and lowest weekly sell-through % (values, not dates)."""
-    weeks = sell_through_by_week(log, keys)
+    return weekly_extremes(sell_through_by_week(log, keys), keys)
+
+
+def weekly_extremes(weeks: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
+    """Mean, highest and lowest of weekly sell-through %."""
     pct = F.col("sell_through_pct")
     return weeks.groupBy(*keys).agg(
         F.avg(pct).alias("mean_pct"), F.max(pct).alias("peak_pct"), F.min(pct).alias("lowest_pct")
@@ -258,12 +279,16 @@ def sell_through_kpis(log: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
 
 
 def sell_through_trend(log: DataFrame, keys: Sequence[str] = (), target: float = HEALTHY_PCT) -> DataFrame:
-    """Each week's sell-through % beside the mean over all weeks and the target.
+    """Each week's sell-through % beside the mean over all weeks and the target."""
+    return weeks_and_target(sell_through_by_week(log, keys), keys, target)
+
+
+def weeks_and_target(weeks: DataFrame, keys: Sequence[str] = (), target: float = HEALTHY_PCT) -> DataFrame:
+    """Add the mean over all weeks and the target to weekly sell-through %.
 
     The mean is a window over weekly rows only (one per week and key), so
     its partition is bounded by the calendar, not by the log.
     """
-    weeks = sell_through_by_week(log, keys)
     mean = F.avg("sell_through_pct").over(Window.partitionBy(*keys))
     return weeks.select(
         *keys, "week_start", "sell_through_pct", mean.alias("mean_pct"), F.lit(float(target)).alias("target_pct")
@@ -319,7 +344,12 @@ def _line_fit(points: DataFrame, keys: Sequence[str]) -> DataFrame:
 def price_elasticity(log: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
     """Least squares of row sell-through % on CPM over all valid lines: slope,
     intercept, Pearson r and the number of points. No sample is taken."""
-    return _line_fit(_elasticity_points(log), keys).select(*keys, "slope", "intercept", "r", "n")
+    return fitted_line(log, keys).select(*keys, "slope", "intercept", "r", "n")
+
+
+def fitted_line(log: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
+    """price_elasticity with the range of prices that it was fitted on."""
+    return _line_fit(_elasticity_points(log), keys)
 
 
 def unit_price_elasticity(log: DataFrame) -> DataFrame:
@@ -329,7 +359,12 @@ def unit_price_elasticity(log: DataFrame) -> DataFrame:
 
 def elasticity_trend_line(log: DataFrame, keys: Sequence[str] = (), points: int = 100) -> DataFrame:
     """The fitted line at `points` evenly spaced prices from the lowest to the highest CPM."""
-    fit = _line_fit(_elasticity_points(log), keys).filter(F.col("n") > 0)
+    return line_points(fitted_line(log, keys), keys, points)
+
+
+def line_points(line: DataFrame, keys: Sequence[str] = (), points: int = 100) -> DataFrame:
+    """Evenly spaced points of a line from `fitted_line`; none where nothing was fitted."""
+    fit = line.filter(F.col("n") > 0)
     step = F.explode(F.sequence(F.lit(0), F.lit(points - 1))).alias("point")
     grid = fit.select(*keys, "slope", "intercept", "_lo", "_hi", step)
     price = F.col("_lo") + F.col("point") * (F.col("_hi") - F.col("_lo")) / F.lit(float(points - 1))

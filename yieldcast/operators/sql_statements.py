@@ -766,7 +766,20 @@ UNION ALL SELECT 'ivt_share', 2
 UNION ALL SELECT 'ivt_rate_by_unit', count(DISTINCT ad_unit) FROM cur"""
 
 # Query name → statement, for every query with a DuckDB statement.
+REPORT_TABLE_REFRESH_SQL = _with(_CURRENT) + """
+SELECT week_start, ad_unit, device_type, user_segment,
+  CAST(ctr_rule OR velocity_rule OR unbillable_rule AS INTEGER) AS is_ivt_flag,
+  count(*) AS line_count,
+  CAST(sum(impressions_available) AS BIGINT) AS avail,
+  CAST(sum(impressions_served) AS BIGINT) AS served,
+  sum(revenue_inr) AS revenue,
+  sum(cpm_inr) AS cpm_sum, count(cpm_inr) AS cpm_lines,
+  sum(sell_through_rate) AS rate_sum, count(sell_through_rate) AS rate_lines,
+  sum(ctr_simulated) AS ctr_sum, count(ctr_simulated) AS ctr_lines
+FROM flagged GROUP BY ALL"""
+
 STATEMENTS = {
+    "report_table_refresh": REPORT_TABLE_REFRESH_SQL,
     "flag_invalid_traffic": FLAG_INVALID_TRAFFIC_SQL,
     "valid_traffic": VALID_TRAFFIC_SQL,
     "campaign_window": CAMPAIGN_WINDOW_SQL,

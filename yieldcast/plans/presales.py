@@ -1,19 +1,20 @@
 """End-to-end jobs: the pre-sales report, the forecasting run and chart data.
 
-Each job writes the weekly history first, a row per week, and builds the plan,
-benchmarks and scenarios from the stored tables. The report and the charts also
-persist the current rows of the log for their line-level sections.
+Each job writes small aggregates of the log first and builds the plan, benchmarks,
+scenarios and sections from the stored tables. The report reads the log once, for its
+weekly summary; the charts read it again only for the price sample and the price line,
+which need single lines. No job keeps lines in memory.
 """
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from yieldcast.operators import booking as B
 from yieldcast.operators import planning as P
 from yieldcast.operators import reports as R
+from yieldcast.operators import summary as S
 from yieldcast.operators import traffic as T
 from yieldcast.sources.tables import table_sink
 
@@ -21,11 +22,6 @@ from yieldcast.sources.tables import table_sink
 BASE_SCENARIO_PREFIX = "Base"
 
 
-def shared_current_log(log: DataFrame) -> DataFrame:
-    """Current rows of the log, persisted for several sections."""
-    return T.current_rows(log).persist(StorageLevel.MEMORY_AND_DISK)
-
-
 def deal_weeks(deals: DataFrame, first_week: str = P.DEFAULT_FIRST_WEEK) -> DataFrame:
     """Each deal's committed impressions per forecast week, in the weeks it is active."""
     return P.spread_commitments(deals, first_week).filter("active").select("rfp_id", "week_start", "target_segment", "target_device", "weekly_committed")
@@ -74,37 +70,34 @@ def run_presales_report(
     computed from the written tables.
 
     Sections are written in dependency order and later ones are built from
-    the stored earlier ones (history → plan → summary → scenarios → verdicts;
-    history → benchmarks), so no section recomputes another.
+    the stored earlier ones (weekly summary → history → plan → totals → scenarios → verdicts;
+    history → benchmarks; weekly summary → audience), so no section recomputes another.
     """
     spark = log.sparkSession
-    current = shared_current_log(log)
     out = out_dir.rstrip("/")
 
     def store(name: str, df: DataFrame) -> DataFrame:
         table_sink(df, f"{out}/{name}")
         return spark.read.parquet(f"{out}/{name}")
 
-    try:
-        history = store("weekly_history", R.weekly_history(current))
-        plan = store("forecast_plan", P.availability_plan(history, deals, multipliers, weights, first_week))
-        store("deal_weeks", deal_weeks(deals, first_week))
-        bands = R.sell_through_bands(current)
-        store("sell_through_weekly", history.join(bands, "week_start", "left"))
-        kpis = store("sell_through_kpis", R.sell_through_kpis(current))
-        estimate = B.segment_revenue_estimate(current)
-        match = B.rfp_match(current, deals).select(
-            F.col("user_segment").alias("_seg"), F.col("device_type").alias("_dev"), "rfp_match", "tier"
-        )
-        same_cell = F.col("user_segment").eqNullSafe(F.col("_seg")) & F.col("device_type").eqNullSafe(F.col("_dev"))
-        store(
-            "audience",
-            estimate.join(match, same_cell, "left")
-            .drop("_seg", "_dev")
-            .withColumns({"segment_label": B.label("user_segment"), "device_label": B.label("device_type")}),
-        )
-    finally:
-        current.unpersist()
+    totals = store("weekly_summary", S.weekly_summary(log))
+    history = store("weekly_history", S.history(totals))
+    plan = store("forecast_plan", P.availability_plan(history, deals, multipliers, weights, first_week))
+    store("deal_weeks", deal_weeks(deals, first_week))
+    weeks = R.weekly_pct(history)
+    store("sell_through_weekly", history.join(R.graded_weeks(weeks), "week_start", "left"))
+    kpis = store("sell_through_kpis", R.weekly_extremes(weeks))
+    cells = S.segments(totals)
+    match = B.matched_cells(cells, deals).select(
+        F.col("user_segment").alias("_seg"), F.col("device_type").alias("_dev"), "rfp_match", "tier"
+    )
+    same_cell = F.col("user_segment").eqNullSafe(F.col("_seg")) & F.col("device_type").eqNullSafe(F.col("_dev"))
+    store(
+        "audience",
+        B.estimated_revenue(cells).join(match, same_cell, "left")
+        .drop("_seg", "_dev")
+        .withColumns({"segment_label": B.label("user_segment"), "device_label": B.label("device_type")}),
+    )
     summary = store("forecast_summary", P.campaign_summary(plan))
     bench = store("pricing_benchmarks", R.pricing_benchmarks(history))
     deal_rows = store("deal_scenarios", P.deal_scenarios(summary, bench, scenarios))
@@ -137,11 +130,13 @@ def run_forecast_job(
         written[name] = spark.read.parquet(path)
         return written[name]
 
-    history = store("weekly_history", R.weekly_history(log))
+    table_sink(S.weekly_summary(log), f"{out_dir}/_summary")
+    totals = spark.read.parquet(f"{out_dir}/_summary")
+    history = store("weekly_history", S.history(totals))
     plan = store("forecast_plan", P.availability_plan(history, deals, multipliers, "estimated", first_week))
     store("deal_weeks", deal_weeks(deals, first_week))
     store("deal_scenarios", P.deal_scenarios(P.campaign_summary(plan), R.pricing_benchmarks(history), scenarios))
-    store("segment_analysis", R.segment_analysis(log))
+    store("segment_analysis", S.segments(totals))
     return written
 
 
@@ -156,32 +151,33 @@ def run_chart_datasets(
 ) -> DataFrame:
     """Write every chart dataset under `out_dir`; returns (dataset, rows) read back.
 
-    The weekly history and the plan are written first, and the forecast and
-    deal charts are built from them, so each is computed once.
+    The weekly summary, the plan and the price line are written first, and the charts
+    are built from them, so each is computed once.
     """
     spark = log.sparkSession
     out = out_dir.rstrip("/")
-    current = shared_current_log(log)
-    try:
-        table_sink(R.weekly_history(current), f"{out}/_history")
-        history = spark.read.parquet(f"{out}/_history")
-        table_sink(P.availability_plan(history, deals, multipliers, weights, first_week), f"{out}/_plan")
-        plan = spark.read.parquet(f"{out}/_plan")
-        scen = P.deal_scenarios(P.campaign_summary(plan), R.pricing_benchmarks(history), scenarios)
-        tables = {
-            "trend": R.sell_through_trend(current),
-            "elasticity_sample": T.sample_rows(current).select("log_id", "device_type", "cpm_inr", "sell_through_rate"),
-            "elasticity_fit": R.price_elasticity(current),
-            "elasticity_line": R.elasticity_trend_line(current),
-            "forecast_vs_commitments": P.forecast_vs_commitments(plan),
-            "deal_comparison": P.deal_comparison(scen),
-            "cpm_matrix": R.cpm_pivot(current).withColumn("segment_label", B.label("user_segment")),
-            "ivt_share": R.ivt_share(current),
-            "ivt_rate_by_unit": R.ivt_rate_by_unit(current),
-        }
-        paths = write_tables(tables, out)
-    finally:
-        current.unpersist()
+    table_sink(S.weekly_summary(log), f"{out}/_summary")
+    totals = spark.read.parquet(f"{out}/_summary")
+    table_sink(S.history(totals), f"{out}/_history")
+    history = spark.read.parquet(f"{out}/_history")
+    table_sink(P.availability_plan(history, deals, multipliers, weights, first_week), f"{out}/_plan")
+    plan = spark.read.parquet(f"{out}/_plan")
+    table_sink(R.fitted_line(log), f"{out}/_line")
+    line = spark.read.parquet(f"{out}/_line")
+    scen = P.deal_scenarios(P.campaign_summary(plan), R.pricing_benchmarks(history), scenarios)
+    by_unit = S.traffic_classes(totals, ["ad_unit"]).withColumnsRenamed({"valid": "valid_rows", "flagged": "flagged_rows"})
+    tables = {
+        "trend": R.weeks_and_target(R.weekly_pct(history)),
+        "elasticity_sample": T.sample_rows(log).select("log_id", "device_type", "cpm_inr", "sell_through_rate"),
+        "elasticity_fit": line.select("slope", "intercept", "r", "n"),
+        "elasticity_line": R.line_points(line),
+        "forecast_vs_commitments": P.forecast_vs_commitments(plan),
+        "deal_comparison": P.deal_comparison(scen),
+        "cpm_matrix": S.cpm_matrix(totals).withColumn("segment_label", B.label("user_segment")),
+        "ivt_share": R.class_shares(S.traffic_classes(totals)),
+        "ivt_rate_by_unit": R.with_ivt_rate(by_unit),
+    }
+    paths = write_tables(tables, out)
     counts = [
         spark.read.parquet(path).agg(F.count(F.lit(1)).alias("rows")).select(F.lit(name).alias("dataset"), "rows")
         for name, path in paths.items()
