@@ -4,7 +4,9 @@ from __future__ import annotations
 
 import random
 
-from yieldcast.llm.licences import TEMPLATES, find_licences
+import numpy as np
+
+from yieldcast.llm.licences import TEMPLATES, align, find_licences
 
 
 def test_every_template_is_found_where_it_stands(spark):
@@ -54,3 +56,36 @@ def test_versions_and_variants_are_told_apart(spark):
     ]
     docs = spark.createDataFrame([(i, f"some words {text} and more") for i, (_, text) in enumerate(rows)], "doc_id long, text string")
     assert sorted((x.doc_id, x.licence) for x in find_licences(docs).collect()) == [(i, name) for i, (name, _) in enumerate(rows) if name]
+
+
+def test_notices_that_stand_close_together(spark):
+    mit, apache, gpl2, gpl3 = (next(text for name, text in TEMPLATES if name == n) for n in ("MIT", "Apache-2.0", "GPL-2.0", "GPL-3.0"))
+    long = TEMPLATES[1][1]
+    rows = [(1, " ".join([mit] * 1000)), (2, f"{mit} {apache} " * 50), (3, f"{gpl2} {gpl3} {gpl2}"), (4, " ".join([long] * 5)), (5, f"{mit} x {mit} x y {mit}")]
+    got = find_licences(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    found = {i: [x.licence for x in sorted((x for x in got if x.doc_id == i), key=lambda x: x.start)] for i, _ in rows}
+    assert found == {1: ["MIT"] * 1000, 2: ["MIT", "Apache-2.0"] * 50, 3: ["GPL-2.0", "GPL-3.0", "GPL-2.0"], 4: ["MIT"] * 5, 5: ["MIT"] * 3}
+    assert all(x.coverage == 1 for x in got)
+
+
+def test_alignment_equals_trying_every_passage():
+    """The band is wider than these words, so the best passage is the best common subsequence of any."""
+    def common(a, b):
+        row = [0] * (len(b) + 1)
+        for x in a:
+            new = [0]
+            for j, y in enumerate(b):
+                new.append(row[j] + 1 if x == y else max(new[-1], row[j + 1]))
+            row = new
+        return row[-1]
+
+    r = random.Random(4)
+    for _ in range(300):
+        words, template = ([r.randint(0, 5) for _ in range(r.randint(1, 9))] for _ in range(2))
+        n, first, last = align(np.array(words), np.array(template), 0)
+        scores = [2 * common(words[a : b + 1], template) - (b - a + 1) for a in range(len(words)) for b in range(a, len(words))]
+        if n:
+            assert 2 * n - (last - first + 1) == max(scores)
+            assert common(words[first : last + 1], template) == n
+        else:
+            assert not set(words) & set(template)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime
 import random
 import re
 
@@ -64,6 +65,25 @@ def test_neighbours_do_not_hide_a_number(before, value, after):
     assert value not in new
 
 
+def test_a_date_has_one_pseudonym_in_all_notations():
+    seen = set()
+    for n in range(0, 73_000, 37):
+        day = datetime.date(1900, 1, 1) + datetime.timedelta(n)
+        y, m, d = day.year, day.month, day.day
+        notations = [f"{y}-{m:02d}-{d:02d}", f"{d:02d}.{m:02d}.{y}", f"{d}.{m}.{y}", f"{m}/{d}/{y}", f"{m:02d}/{d:02d}/{y}"]
+        if d > 12:
+            notations.append(f"{d}/{m}/{y}")
+        new = [pseudonymise(v, KEY)[0] for v in notations]
+        iso = new[0]
+        y2, m2, d2 = (int(x) for x in iso.split("-"))
+        assert new[1:5] == [f"{d2:02d}.{m2:02d}.{y2}", f"{d2}.{m2}.{y2}", f"{m2}/{d2}/{y2}", f"{m2:02d}/{d2:02d}/{y2}"]
+        assert new[5:] == [f"{d2}/{m2}/{y2}"][: len(new) - 5]
+        assert [len(v) for v in new] == [len(v) for v in notations]
+        assert [pseudonymise(v, KEY, back=True)[0] for v in new] == notations
+        seen.add(iso)
+    assert len(seen) == len(range(0, 73_000, 37))
+
+
 def test_numbers_side_by_side():
     values = ["212-555-0147", "4111 1111 1111 1111", "5500 0000 0000 0004"]  # invented
     assert pseudonymise(" ".join(values), KEY) == (" ".join(pseudonymise(v, KEY)[0] for v in values), ["phone", "card", "card"])
@@ -75,4 +95,5 @@ def test_documents(spark):
     got = pseudonymised(spark.createDataFrame([(i, t, "f") for i, t in rows], "doc_id long, text string, forms string"), KEY).collect()
     assert [len(x.forms) for x in got][:6] == [0, 0, 0, 1, 1, 3]
     assert [x.text for x in got][:3] == [None, "", "clean text"]
+    assert pseudonymised(spark.createDataFrame([], "doc_id long, text string"), KEY).collect() == []
     assert got[3].text[-12:] == got[4].text[-12:] != "212-555-0147"

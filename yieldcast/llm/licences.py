@@ -201,17 +201,25 @@ class TemplateIndex:
         for t, shifts in near.items():
             template = self.words[t]
             for shift in shifts:
-                low = max(0, shift * BAND - BAND)
-                near_words = words[low : shift * BAND + len(template) + 3 * BAND]
-                if np.isin(template, near_words).sum() < least * len(template):
-                    continue
-                n, first, last = align(near_words, template, shift * BAND + BAND // 2 - low)
-                coverage = n / max(len(template), last - first + 1)
-                if n and coverage >= least and self._told(near_words[first : last + 1]) == self.told[t]:
-                    found.add((t, n, coverage, low + first, low + last))
+                # what an alignment leaves on its two sides may hold further notices
+                stretches = [(max(0, shift * BAND - BAND), min(len(words), shift * BAND + len(template) + 3 * BAND))]
+                while stretches:
+                    low, high = stretches.pop()
+                    near_words = words[low:high]
+                    if high - low < least * len(template) or np.isin(template, near_words).sum() < least * len(template):
+                        continue
+                    n, first, last = align(near_words, template, shift * BAND + BAND // 2 - low)
+                    coverage = n / max(len(template), last - first + 1)
+                    if not n or coverage < least:
+                        continue
+                    if self._told(near_words[first : last + 1]) == self.told[t]:
+                        found.add((t, n, coverage, low + first, low + last))
+                    stretches += [(low, low + first), (low + last + 1, high)]
         best: list[tuple[int, int, float, int, int]] = []
+        taken = np.zeros(len(words), bool)
         for m in sorted(found, key=lambda m: (-m[1] * m[2], m[3], m[0])):
-            if all(m[4] < b[3] or m[3] > b[4] for b in best):
+            if not taken[m[3] : m[4] + 1].any():
+                taken[m[3] : m[4] + 1] = True
                 best.append(m)
         return sorted(best, key=lambda m: m[3])
 

@@ -11,8 +11,11 @@ values. Only the holder of the key can reverse it.
 from __future__ import annotations
 
 import datetime
+import functools
 import hashlib
 import re
+from bisect import bisect_left
+from collections import defaultdict
 from collections.abc import Iterator
 
 import pyarrow as pa
@@ -120,30 +123,41 @@ def _iban(value: str, key: bytes, back: bool) -> str | None:
     return _fill(value, f"{bare[:2]}{98 - _iban_rest(bare[:2] + '00' + account):02d}{account}")
 
 
+def _kind_of_day(day: datetime.date) -> tuple[bool, int]:
+    """What a date's notation shows of it: how many digits month and day need, and whether the day can be a month."""
+    return day.month > 9, (day.day > 9) + (day.day > 12)
+
+
+@functools.cache
+def _days() -> dict[tuple[bool, int], list[int]]:
+    """All days from 1900 to 2099 by kind."""
+    kinds = defaultdict(list)
+    for day in range(FIRST_DAY, LAST_DAY + 1):
+        kinds[_kind_of_day(datetime.date.fromordinal(day))].append(day)
+    return kinds
+
+
 def _date(value: str, key: bytes, back: bool) -> str | None:
-    """Dates of 1900 to 2099. With slashes the month comes first if it can; other dates keep a day after the 12th."""
-    a, b, c = (int(x) for x in re.split("[-./]", value))
-    year, month, day = (a, b, c) if "-" in value else (c, b, a)
-    month_first = "/" in value and a <= 12
-    if month_first:
-        month, day = a, b
+    """Dates of 1900 to 2099. With slashes the month comes first if it can.
+
+    A date has the same pseudonym in every notation. Days are permuted among those that
+    need as many digits, so 1/2/2020 stays as short as it is and reads the same way round.
+    """
+    parts = re.split("[-./]", value)
+    order = "ymd" if "-" in value else "mdy" if "/" in value and int(parts[0]) <= 12 else "dmy"
+    given = dict(zip(order, map(int, parts)))
     try:
-        x = datetime.date(year, month, day).toordinal() - FIRST_DAY
+        day = datetime.date(given["y"], given["m"], given["d"])
     except ValueError:
         return None
-    if not 0 <= x <= LAST_DAY - FIRST_DAY:
+    kind = _kind_of_day(day)
+    days = _days()[kind]
+    if not FIRST_DAY <= day.toordinal() <= LAST_DAY:
         return None
-    form = "date" + ("-" if "-" in value else "m/" if month_first else "d/" if "/" in value else ".")
-    while True:
-        x = permuted(x, LAST_DAY - FIRST_DAY + 1, key, form, back)
-        d = datetime.date.fromordinal(x + FIRST_DAY)
-        if form != "date" + "d/" or d.day > 12:
-            break
-    if "-" in value:
-        return d.isoformat()
-    first, second = (d.month, d.day) if month_first else (d.day, d.month)
-    sign = "/" if "/" in value else "."
-    return f"{first:02d}{sign}{second:02d}{sign}{d.year}"
+    x = permuted(bisect_left(days, day.toordinal()), len(days), key, f"date{kind}", back)
+    new = datetime.date.fromordinal(days[x])
+    numbers = {"y": new.year, "m": new.month, "d": new.day}
+    return _fill(value, "".join(f"{numbers[c]:0{len(part)}d}" for c, part in zip(order, parts)))
 
 
 def _ip(value: str, key: bytes, back: bool) -> str | None:
