@@ -7,6 +7,7 @@ import datetime as dt
 import os
 import re
 import tempfile
+from pathlib import Path
 
 import duckdb
 import pytest
@@ -163,6 +164,29 @@ def test_merge_same_for_any_split_and_repeat(spark, data_dir, scratch, cutoff):
     assert merged.exceptAll(expected).count() == 0
 
 
+def test_a_small_batch_does_not_rewrite_the_stored_log(spark, data_dir, scratch):
+    log = read_table(spark, data_dir, "inventory_log")
+    root = f"{scratch}/merge"
+    ingest.merge_log_batch(spark, root, log.filter("log_id % 50 > 0"))
+    before = {p: p.stat().st_mtime_ns for p in Path(root).rglob("*.parquet")}
+    small = log.filter("log_id % 50 = 0")
+    merged = ingest.merge_log_batch(spark, root, small)
+    after = {p: p.stat().st_mtime_ns for p in Path(root).rglob("*.parquet")}
+    new = [str(p) for p in after if p not in before]
+    assert before.items() <= after.items()
+    assert spark.read.parquet(*new).count() == T.current_rows(small).count()
+    assert merged.exceptAll(T.current_rows(log)).count() == 0 and merged.count() == T.current_rows(log).count()
+
+
+def test_the_merged_table_is_written_in_full_now_and_then(spark, scratch):
+    root = f"{scratch}/merge"
+    for n in range(1, 8):  # made up for the test: key 0 changes in every batch, and a batch comes late
+        batch = spark.createDataFrame([(0, n if n != 5 else 0), (n, n)], "id int, at int")
+        merged = ingest.merge_latest(spark, root, batch, "id", "at", ["id", "at"], full_after=3)
+        assert {tuple(r) for r in merged.collect()} == {(0, n if n != 5 else 4)} | {(k, k) for k in range(1, n + 1)}
+    assert ingest.committed_versions(spark, f"{root}/full") == [3, 6]
+
+
 def test_merges_and_streams_do_not_need_success_files(spark, data_dir, scratch):
     conf = spark.sparkContext._jsc.hadoopConfiguration()
     conf.set("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false")
@@ -170,7 +194,7 @@ def test_merges_and_streams_do_not_need_success_files(spark, data_dir, scratch):
         log = read_table(spark, data_dir, "inventory_log")
         root, src = f"{scratch}/merge", f"{scratch}/src"
         ingest.merge_log_batch(spark, root, log.filter("log_id % 2 = 0"))
-        log.limit(5).write.parquet(f"{root}/v={2:08d}")  # a write that broke off before it was complete
+        log.limit(5).write.parquet(f"{root}/batches/v={2:08d}")  # a write that broke off before it was complete
         assert ingest.merge_log_batch(spark, root, log.filter("log_id % 2 = 1")).count() == T.current_rows(log).count()
         log.write.parquet(f"{src}/a")
         log.write.parquet(f"{src}/b")  # the same rows loaded again

@@ -45,7 +45,7 @@ def test_only_the_estimated_fit_runs_python(spark):
 
 
 def test_forecasts_and_elasticity_read_the_log_once(spark):
-    for name in ["cell_supply_forecast", "unit_supply_forecast", "unit_price_elasticity"]:
+    for name in ["cell_supply_forecast", "unit_supply_forecast", "unit_price_elasticity", "weekly_restatement"]:
         plan = getattr(jobs, name)(spark, data_dir())._jdf.queryExecution().optimizedPlan().toString()
         assert plan.count("Relation [") == 1, name
 

@@ -454,27 +454,28 @@ def weekly_restatement(log: DataFrame, cutoff: str) -> DataFrame:
     """How each week's valid served impressions and revenue changed through lines
     loaded at or after `cutoff`.
 
-    The as-of view is the current-version pass over rows loaded before the
-    cutoff, the final view the same pass over all rows; each keeps Spark's
-    map-side group limit, so a line loaded many times never crowds one task.
-    The two weekly aggregates (one row per week) are joined on the week.
+    The log is read once. Of each line, the latest row on either side of the cutoff is
+    kept, by a window whose map-side group limit leaves two rows per line and task.
+    The early one makes the as-of view, and the later of the two the final view.
     """
-    cut = F.to_timestamp_ntz(F.lit(cutoff))
-
-    def weekly(view: DataFrame, suffix: str) -> DataFrame:
-        return view.groupBy("week_start").agg(
-            F.coalesce(F.sum("impressions_served"), F.lit(0)).cast("long").alias(f"served_{suffix}"),
-            F.coalesce(F.sum(as_decimal("revenue_inr")), F.lit(0)).alias(f"_rev_{suffix}"),
-        )
-
-    as_of = weekly(valid_traffic(log.filter(F.col("loaded_at") < cut)), "as_of")
-    final = weekly(valid_traffic(log), "final")
-    both = as_of.join(final, "week_start", "full_outer")
-    zero = F.lit(0)
-    served_as_of = F.coalesce("served_as_of", zero).cast("long")
-    served_final = F.coalesce("served_final", zero).cast("long")
-    rev_as_of = F.coalesce(F.col("_rev_as_of"), zero.cast("decimal(38,8)"))
-    rev_final = F.coalesce(F.col("_rev_final"), zero.cast("decimal(38,8)"))
+    early = F.col("loaded_at") < F.to_timestamp_ntz(F.lit(cutoff))
+    side = Window.partitionBy("log_id", "_early").orderBy(F.col("loaded_at").desc())
+    newest = log.withColumn("_early", early).withColumn("_n", F.row_number().over(side)).filter("_n = 1")
+    following = F.lead("loaded_at").over(Window.partitionBy("log_id").orderBy("loaded_at"))
+    valid = newest.withColumn("_last", following.isNull()).filter((F.col("_early") | F.col("_last")) & ~rules.is_flagged())
+
+    def total(value: Column, view: str) -> Column:
+        return F.coalesce(F.sum(F.when(F.col(view), value)), F.lit(0))
+
+    served, revenue = F.col("impressions_served"), as_decimal("revenue_inr")
+    both = valid.groupBy("week_start").agg(
+        total(served, "_early").cast("long").alias("served_as_of"),
+        total(served, "_last").cast("long").alias("served_final"),
+        total(revenue, "_early").alias("_rev_as_of"),
+        total(revenue, "_last").alias("_rev_final"),
+    )
+    served_as_of, served_final = F.col("served_as_of"), F.col("served_final")
+    rev_as_of, rev_final = F.col("_rev_as_of"), F.col("_rev_final")
     return both.select(
         "week_start",
         served_as_of.alias("served_as_of"),
