@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from yieldcast.operators import reports as R
 from yieldcast.operators import traffic as T
+from yieldcast.plans.sql import sql_query
 from yieldcast.sources import ingest
 from yieldcast.sources.tables import csv_sink, csv_source, read_table
 from yieldcast.streaming import log_stream
@@ -328,8 +329,6 @@ def test_run_counts_table(spark, data_dir, scratch):
 
 
 def test_sql_query_over_named_tables(spark, data_dir):
-    from yieldcast.plans.sql import sql_query
-
     log = read_table(spark, data_dir, "inventory_log")
     got = sql_query(
         spark,
@@ -349,3 +348,32 @@ def test_long_export_fields(spark):
     assert (got[2].bad_reason, got[2].ad_unit) == (None, long.replace('""', '"'))
     assert (got[4].bad_reason, len(got[4].ad_unit)) == (None, 1_000_000)
     assert got[3].bad_reason == "field_count" and got[5].bad_reason == "malformed_quoting"
+
+
+def test_sql_query_leaves_the_session_views_alone(spark):
+    spark.range(3).createOrReplaceTempView("kept_view")
+    got = sql_query(spark, "SELECT count(*) AS n FROM kept_view JOIN passing_view USING (id)", kept_view=spark.range(5), passing_view=spark.range(9))
+    assert not spark.catalog.tableExists("passing_view")
+    assert spark.table("kept_view").count() == 3
+    assert got.first().n == 5
+    with pytest.raises(Exception, match="no_such_column"):
+        sql_query(spark, "SELECT no_such_column FROM passing_view", passing_view=spark.range(1))
+    assert not spark.catalog.tableExists("passing_view")
+    spark.catalog.dropTempView("kept_view")
+
+
+def test_stream_state_is_reduced_to_current_versions_now_and_then(spark, data_dir, scratch):
+    log = read_table(spark, data_dir, "inventory_log").limit(4000).persist()
+    parts = [log.where(f"pmod(hash(log_id, loaded_at), 7) = {i}") for i in range(7)]
+
+    def changes(store: str, full_after: int) -> list[set]:
+        found = []
+        for i in [0, 1, 2, 3, 3, 4, 5, 5, 6]:  # batches 3 and 5 are replayed
+            found.append({tuple(r) for r in log_stream.batch_changes(spark, parts[i], i, store, full_after).collect()})
+        return found
+
+    assert changes(f"{scratch}/often", 2) == changes(f"{scratch}/never", 1000)
+    current = spark.read.parquet(f"{scratch}/often-current/v=00000005")
+    assert current.count() == current.select("log_id").distinct().count()
+    assert not (Path(scratch) / "never-current").exists()
+    log.unpersist()

@@ -43,11 +43,22 @@ LEFT JOIN demand d ON d.target_segment = s.user_segment AND d.target_device = s.
 
 
 def sql_query(spark: SparkSession, text: str, **tables: DataFrame) -> DataFrame:
-    """Run `text` in Spark's SQL dialect with each keyword argument registered
-    as a session temporary view of that name. The statement is analysed
-    before returning, so its plan refers to the DataFrames themselves."""
-    for name, df in tables.items():
-        df.createOrReplaceTempView(name)
-    result = spark.sql(text)
-    result.schema
+    """Run `text` in Spark's SQL dialect with each keyword argument as a table of that name.
+
+    The names hold for this statement only: it is analysed before returning, so its plan
+    refers to the DataFrames themselves, and temporary views of the session that had
+    these names are there again afterwards.
+    """
+    catalog = spark.catalog
+    hidden = {name: spark.table(name) for name in tables if catalog.tableExists(name) and catalog.getTable(name).isTemporary}
+    try:
+        for name, df in tables.items():
+            df.createOrReplaceTempView(name)
+        result = spark.sql(text)
+        result.schema
+    finally:
+        for name in tables:
+            catalog.dropTempView(name)
+        for name, df in hidden.items():
+            df.createOrReplaceTempView(name)
     return result

@@ -101,7 +101,7 @@ _CHANGE_COLUMNS = [
 ]
 
 
-def batch_changes(spark: SparkSession, batch: DataFrame, batch_id: int, store: str) -> DataFrame:
+def batch_changes(spark: SparkSession, batch: DataFrame, batch_id: int, store: str, full_after: int = 20) -> DataFrame:
     """Signed changes of each line's current version caused by one micro-batch.
 
     `store` holds every version that became current, partitioned by the
@@ -111,14 +111,20 @@ def batch_changes(spark: SparkSession, batch: DataFrame, batch_id: int, store: s
     (if any) and itself with +1. Older versions and exact repeats yield
     nothing. The batch's accepted versions are written to its own partition
     with overwrite, and earlier state is read from earlier partitions only, so
-    replaying a batch gives the same changes.
+    replaying a batch gives the same changes. After `full_after` batches the current
+    versions alone are written beside `store`, and later batches start from them, so
+    that replaced versions and small files are not read for ever.
     """
     rows = batch.select(*[rules.ivt_flag().alias(c) if c == "flagged" else F.col(c) for c in _CHANGE_COLUMNS])
     newest = latest_version(rows, "log_id", "loaded_at")
     earlier = None
+    full_root = f"{store}-current"
+    full = max((v for v in committed_versions(spark, full_root) if v < batch_id), default=-1)
     if _path_exists(spark, store):
         stored = spark.read.parquet(store)
-        earlier = stored.filter(F.col("batch_id") < batch_id).drop("batch_id")
+        earlier = stored.filter((F.col("batch_id") > full) & (F.col("batch_id") < batch_id)).drop("batch_id")
+        if full >= 0:
+            earlier = earlier.unionByName(spark.read.parquet(f"{full_root}/v={full:08d}"))
     if earlier is None:
         accepted = newest
         retracted = None
@@ -133,6 +139,9 @@ def batch_changes(spark: SparkSession, batch: DataFrame, batch_id: int, store: s
         retracted = prior.join(accepted.select("log_id"), "log_id", "left_semi")
     accepted.write.mode("overwrite").parquet(f"{store}/batch_id={batch_id}")
     accepted = spark.read.parquet(f"{store}/batch_id={batch_id}")
+    if batch_id - full >= full_after:
+        current = accepted if earlier is None else earlier.unionByName(accepted)
+        write_version(spark, full_root, batch_id, latest_version(current, "log_id", "loaded_at"))
     changes = accepted.withColumn("sign", F.lit(1))
     if retracted is not None:
         changes = changes.unionByName(retracted.withColumn("sign", F.lit(-1)))
