@@ -90,3 +90,30 @@ def test_an_empty_load_changes_nothing(spark):
     assert refresh_summary(spark, root, log)
     assert not refresh_summary(spark, root, log.limit(0))
     assert read_summary(spark, root).count() == S.weekly_summary(log).count()
+
+
+def test_a_load_does_not_shuffle_the_stored_lines(spark, monkeypatch):
+    root = tempfile.mkdtemp(prefix="summary-test-")
+    log = spark.createDataFrame(ROWS, LOG_SCHEMA)
+    refresh_summary(spark, root, log.filter(F.dayofmonth("loaded_at") == 1))
+    plans, write = [], type(log).write.fget
+
+    def noted(df):
+        plans.append(df._jdf.queryExecution().executedPlan().toString())
+        return write(df)
+
+    monkeypatch.setattr(type(log), "write", property(noted))
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")  # as for a load too large to broadcast
+    try:
+        refresh_summary(spark, root, log)
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+    nodes = [(len(text) - len(text.lstrip(" :+-")), text) for text in plans[0].splitlines()]
+    scan = next(i for i, (_, text) in enumerate(nodes) if "FileScan" in text)
+    depth = nodes[scan][0]
+    for indent, text in reversed(nodes[:scan]):
+        if indent < depth:
+            depth = indent
+            assert "Exchange" not in text
+    assert depth == 0
