@@ -53,3 +53,9 @@ def test_forecasts_and_elasticity_read_the_log_once(spark):
 def test_scenarios_start_from_the_stored_weekly_history(spark):
     plan = jobs.deal_scenarios(spark, data_dir())._jdf.queryExecution().optimizedPlan().toString()
     assert "log_id" not in plan
+
+
+def test_quality_report_keeps_no_hash_table_of_lines(spark):
+    plan = plan_of(jobs.log_quality_report(spark, data_dir()))
+    keys = [text.split("]")[0] for text in plan.split("Aggregate(keys=[")[1:]]
+    assert keys and not any("log_id" in k for k in keys)

@@ -126,6 +126,15 @@ def test_results_ignore_partitioning_and_order(spark):
         assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
 
 
+def test_quality_report_counts_repeats_and_corrections_per_week(spark):
+    line = ("u1", "mobile", "seg_a", 1000, 800, 80.0, 100.0, 0.8, 0.02, 100.0)
+    # line 1: three versions, one of them stored three times; line 2: a repeat; line 3: a version in each week
+    loads = [(1, W1, 9), (1, W1, 12), (1, W1, 12), (1, W1, 12), (1, W1, 15), (2, W1, 9), (2, W1, 9), (3, W1, 9), (3, W2, 20)]
+    log = spark.createDataFrame([(i, week, *line, ts(day)) for i, week, day in loads], LOG_SCHEMA)
+    got = {r["week_start"]: (r["raw_rows"], r["exact_repeats"], r["corrected_lines"]) for r in R.log_quality_report(log).collect()}
+    assert got == {W1: (8, 3, 1), W2: (1, 0, 0)}
+
+
 def test_valid_plus_flagged_is_all(log):
     share = {r["line_class"]: r["row_count"] for r in R.ivt_share(log).collect()}
     assert share["valid"] + share["flagged"] == T.current_rows(log).count()

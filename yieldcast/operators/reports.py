@@ -411,9 +411,9 @@ def log_quality_report(log: DataFrame, lag_days: int = 21) -> DataFrame:
     corrected lines, late loads, value-rule breaks and null counts.
 
     Rows equal in (log_id, loaded_at) are identical, so distinct rows are
-    distinct (log_id, loaded_at) pairs. One aggregation per (week, line) with
-    a distinct count, which Spark plans with a single shuffle, then a small
-    one per week.
+    distinct (log_id, loaded_at) pairs. They are counted on sorted rows of three
+    columns, as a hash table of lines would take several times the memory. All
+    other counts need a row per week and task.
     """
     measures = [
         "impressions_served",
@@ -427,26 +427,35 @@ def log_quality_report(log: DataFrame, lag_days: int = 21) -> DataFrame:
     any_null = F.lit(False)
     for m in measures:
         any_null = any_null | F.col(m).isNull()
-    per_line = log.groupBy("week_start", "log_id").agg(
-        F.count(F.lit(1)).alias("rows"),
-        F.count_distinct("loaded_at").alias("versions"),
-        F.count_if(F.col("loaded_at") >= late_from).alias("late"),
-        F.count_if(F.col("impressions_served") > F.col("impressions_available")).alias("over"),
-        F.count_if(F.col("impressions_available") == 0).alias("zero"),
-        F.count_if(F.col("user_segment").isNull()).alias("nseg"),
-        F.count_if(F.col("device_type").isNull()).alias("ndev"),
-        F.count_if(any_null).alias("nmeas"),
+    counts = {
+        "raw_rows": F.count(F.lit(1)),
+        "late_rows": F.count_if(F.col("loaded_at") >= late_from),
+        "served_over_available": F.count_if(F.col("impressions_served") > F.col("impressions_available")),
+        "zero_supply": F.count_if(F.col("impressions_available") == 0),
+        "null_segment": F.count_if(F.col("user_segment").isNull()),
+        "null_device": F.count_if(F.col("device_type").isNull()),
+        "null_measures": F.count_if(any_null),
+    }
+    rows = log.groupBy("week_start").agg(*[c.alias(name) for name, c in counts.items()])
+
+    loaded, before, first = F.col("loaded_at"), F.col("_before"), F.col("_first")
+    line = Window.partitionBy("week_start", "log_id").orderBy(F.col("loaded_at").asc_nulls_last())
+    sorted_rows = log.select("week_start", "log_id", "loaded_at").select(
+        "week_start", "loaded_at", F.lag("loaded_at").over(line).alias("_before"), F.first("loaded_at").over(line).alias("_first")
     )
-    return per_line.groupBy("week_start").agg(
-        F.sum("rows").cast("long").alias("raw_rows"),
-        (F.sum("rows") - F.sum("versions")).cast("long").alias("exact_repeats"),
-        F.count_if(F.col("versions") > 1).alias("corrected_lines"),
-        F.sum("late").cast("long").alias("late_rows"),
-        F.sum("over").cast("long").alias("served_over_available"),
-        F.sum("zero").cast("long").alias("zero_supply"),
-        F.sum("nseg").cast("long").alias("null_segment"),
-        F.sum("ndev").cast("long").alias("null_device"),
-        F.sum("nmeas").cast("long").alias("null_measures"),
+    lines = sorted_rows.groupBy("week_start").agg(
+        F.count_if(loaded.isNotNull() & (before.isNull() | (loaded != before))).alias("versions"),
+        F.count_if((before == first) & (loaded != before)).alias("corrected_lines"),
+    )
+    both = rows.unionByName(lines, allowMissingColumns=True).groupBy("week_start").agg(
+        *[F.sum(name).alias(name) for name in [*counts, "versions", "corrected_lines"]]
+    )
+    return both.select(
+        "week_start",
+        "raw_rows",
+        (F.col("raw_rows") - F.col("versions")).alias("exact_repeats"),
+        "corrected_lines",
+        *list(counts)[1:],
     )
 
 
